@@ -27,6 +27,10 @@ from seqflow.operators.custom import (KeyedContext, KeyedProcessFunction,
                                       two_input_process, window_apply)
 from seqflow.operators.ordered import DEFAULT_BLOCKING, Blocking
 from seqflow.plans import inputs
+from seqflow.plans.alerts import RISING_TEMPERATURE_ALERTS_SQL
+from seqflow.plans.control import FIRE_ALERTS_SQL
+from seqflow.plans.rolling import ROLLING_MAX_READING_SQL
+from seqflow.plans.sql_common import CELSIUS, VALID_READINGS, window_end
 from seqflow.sources import tables as t
 
 
@@ -134,3 +138,16 @@ def custom_two_input_function(spark: SparkSession, root: str,
     stats = raw.select("seq").unionByName(raw_smoke.select("seq"))
     return two_input_process(rows, t.smoke_levels(raw_smoke), ["level"], fire_rule, FIRE_SCHEMA,
                              stats=stats, dedup_readings=True, blocking=blocking)
+
+
+# Reference statements: each callback job returns what its built-in twin does.
+CUSTOM_ROLLING_FOLD_SQL = ROLLING_MAX_READING_SQL
+CUSTOM_KEYED_PROCESS_FUNCTION_SQL = RISING_TEMPERATURE_ALERTS_SQL
+CUSTOM_TWO_INPUT_FUNCTION_SQL = FIRE_ALERTS_SQL
+CUSTOM_WINDOW_FUNCTION_SQL = f"""
+WITH {VALID_READINGS}
+SELECT sensor_id, {window_end('ts_ms', 10000)} - 10000 AS window_start_ms,
+       {window_end('ts_ms', 10000)} AS window_end_ms, count(*) AS cnt,
+       min(temperature) AS min_f, max(temperature) AS max_f, avg({CELSIUS}) AS avg_celsius
+FROM valid GROUP BY 1, 2, 3
+"""
