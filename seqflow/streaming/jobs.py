@@ -17,10 +17,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqflow.functions.columns import fahrenheit_to_celsius, freezing_message
+from seqflow.functions.columns import (fahrenheit_to_celsius, freezing_message,
+                                      late_reading_message)
+from seqflow.operators.lateness import ON_TIME, classify_lateness, on_time_counts
 from seqflow.plans.transforms import id_token_rows
 from seqflow.sources import tables as t
 from seqflow.streaming import sinks
+from seqflow.streaming.watermarks import BatchWatermark
 
 # The shipped jobs checkpoint every 10 seconds; live runs trigger at that pace.
 CHECKPOINT_INTERVAL = "10 seconds"
@@ -107,38 +110,118 @@ def freezing_alarms_stream(spark: SparkSession, root: str) -> DataFrame:
     return sinks.read_table(spark, tables["freezing"]).select("seq", "sensor_id", "message")
 
 
-# ------------------------------------------------------ windowed average
+# ------------------------------------------------ event-time late data
+
+def _with_batch_watermark(batch: DataFrame, batch_id: int, mark: BatchWatermark) -> DataFrame:
+    return batch.withColumn("wm_ms", mark.before(batch.sparkSession, batch_id))
+
 
 def build_window_avg_celsius(raw: DataFrame, out: str, size_ms: int = 1000,
                              delay_ms: int = 5000):
-    """Per-sensor °C means per window under an event-time watermark.
-
-    Spark's watermark after a micro-batch is the highest event time seen so
-    far minus the delay, and it drops a row whose window end is at or below
-    the watermark of the earlier batches. Declaring the delay one
-    millisecond shorter makes that test ``wm >= end - 1``, the rule of the
-    batch job. Windows are upserted each batch (update mode), so the table
-    also holds the windows still open when the feed is drained.
+    """Per-sensor °C means per window, dropping readings too late for the
+    watermark of the earlier micro-batches (:mod:`.watermarks`).
+
+    Each micro-batch appends per-window partial sums and counts of its
+    counted readings; the table's averages are the merged partials, so a
+    window is final once the watermark passes its end, and windows still
+    open when the feed is drained are included.
     """
-    readings = (_valid_distinct_readings(raw)
-                .withColumn("event_time", F.timestamp_millis("ts_ms"))
-                .withWatermark("event_time", f"{delay_ms - 1} milliseconds"))
-    agg = (readings.groupBy("sensor_id", F.window("event_time", f"{size_ms} milliseconds").alias("w"))
-           .agg(F.avg(fahrenheit_to_celsius("temperature")).alias("avg_celsius"))
-           .select("sensor_id", F.unix_millis(F.col("w.end")).alias("window_end_ms"), "avg_celsius"))
-    table = f"{out}/windows"
-    writer = (agg.writeStream.outputMode("update")
-              .foreachBatch(lambda b, i: sinks.write_batch(b, table, i))
+    readings = _valid_distinct_readings(raw).select("seq", "sensor_id", "ts_ms", "temperature")
+    mark = BatchWatermark(f"{out}/_watermark", delay_ms)
+    table = f"{out}/partials"
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            counted = classify_lateness(_with_batch_watermark(batch, batch_id, mark), size_ms, 0) \
+                .filter(F.col("status") == F.lit(ON_TIME))
+            partial = counted.groupBy("sensor_id", "window_end_ms").agg(
+                F.sum(fahrenheit_to_celsius("temperature")).alias("sum_c"),
+                F.count(F.lit(1)).alias("n"))
+            sinks.write_batch(partial, table, batch_id)
+            mark.record(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = (readings.writeStream.foreachBatch(run)
               .option("checkpointLocation", f"{out}/_checkpoint"))
     return writer, table
 
 
+def read_window_averages(spark: SparkSession, table: str) -> DataFrame:
+    return (spark.read.parquet(table).groupBy("sensor_id", "window_end_ms")
+            .agg((F.sum("sum_c") / F.sum("n")).alias("avg_celsius")))
+
+
 def window_avg_celsius_stream(spark: SparkSession, root: str) -> DataFrame:
     out = sinks.run_folder(spark, "window_avg_celsius")
     writer, table = build_window_avg_celsius(stream_source(spark, root, t.READINGS), out)
     sinks.run_until_drained(writer)
-    return sinks.read_upsert_table(spark, table, ["sensor_id", "window_end_ms"]) \
-        .select("sensor_id", "window_end_ms", "avg_celsius")
+    return read_window_averages(spark, table)
+
+
+def build_window_counts_on_time(raw: DataFrame, out: str, size_ms: int = 10000,
+                                delay_ms: int = 5000):
+    """On-time counts per sensor and window, with readings for closed windows
+    diverted to a late side output; every reading lands in exactly one."""
+    readings = _valid_distinct_readings(raw).select("seq", "sensor_id", "ts_ms")
+    mark = BatchWatermark(f"{out}/_watermark", delay_ms)
+    tables = {"counts": f"{out}/counts", "late": f"{out}/late"}
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            cls = classify_lateness(_with_batch_watermark(batch, batch_id, mark), size_ms, 0).persist()
+            sinks.write_batch(on_time_counts(cls), tables["counts"], batch_id)
+            sinks.write_batch(cls.filter(F.col("status") != F.lit(ON_TIME)).select(
+                "seq", "sensor_id", "window_end_ms",
+                late_reading_message("sensor_id").alias("message")), tables["late"], batch_id)
+            cls.unpersist()
+            mark.record(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = (readings.writeStream.foreachBatch(run)
+              .option("checkpointLocation", f"{out}/_checkpoint"))
+    return writer, tables
+
+
+def window_counts_on_time_stream(spark: SparkSession, root: str) -> DataFrame:
+    out = sinks.run_folder(spark, "window_counts_on_time")
+    writer, tables = build_window_counts_on_time(stream_source(spark, root, t.READINGS), out)
+    sinks.run_until_drained(writer)
+    return (spark.read.parquet(tables["counts"]).groupBy("sensor_id", "window_end_ms")
+            .agg(F.sum("cnt").alias("cnt")))
+
+
+def build_late_reading_tap(raw: DataFrame, out: str, delay_ms: int = 5000):
+    """Every reading to the main output; readings behind the watermark of the
+    earlier micro-batches also to the late output."""
+    readings = _valid_distinct_readings(raw).select("seq", "sensor_id", "ts_ms", "temperature")
+    mark = BatchWatermark(f"{out}/_watermark", delay_ms)
+    tables = {"main": f"{out}/main", "late": f"{out}/late"}
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            wm = _with_batch_watermark(batch, batch_id, mark)
+            sinks.write_batch(batch, tables["main"], batch_id)
+            sinks.write_batch(wm.filter(F.col("wm_ms").isNotNull() & (F.col("ts_ms") < F.col("wm_ms"))),
+                              tables["late"], batch_id)
+            mark.record(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = (readings.writeStream.foreachBatch(run)
+              .option("checkpointLocation", f"{out}/_checkpoint"))
+    return writer, tables
+
+
+def late_reading_tap_stream(spark: SparkSession, root: str) -> DataFrame:
+    out = sinks.run_folder(spark, "late_reading_tap")
+    writer, tables = build_late_reading_tap(stream_source(spark, root, t.READINGS), out)
+    sinks.run_until_drained(writer)
+    return sinks.read_table(spark, tables["late"]).select("seq", "sensor_id", "ts_ms", "temperature", "wm_ms")
 
 
 # ---------------------------------------------------- account alert sink
@@ -169,5 +252,7 @@ __all__ = [
     "CHECKPOINT_INTERVAL", "stream_source", "build_reading_ingest",
     "ingest_sensor_readings_stream", "build_sensor_id_tokens", "sensor_id_tokens_stream",
     "build_freezing_monitor", "freezing_alarms_stream", "build_window_avg_celsius",
-    "window_avg_celsius_stream", "build_account_alert_sink", "account_alert_sink",
+    "window_avg_celsius_stream", "read_window_averages", "build_window_counts_on_time",
+    "window_counts_on_time_stream", "build_late_reading_tap", "late_reading_tap_stream",
+    "build_account_alert_sink", "account_alert_sink",
 ]
