@@ -39,6 +39,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = "_block"
+KEY = "_key"
 
 
 @dataclass(frozen=True)
@@ -111,9 +112,15 @@ def ordered_prefix(df: DataFrame, order_col: str, prefixes: Sequence[Prefix],
     and collapsed to one inside the same shuffle the scan needs anyway.
     """
     keys = list(keys)
-    part = keys + [BLOCK]
     stats = stats if stats is not None else df
     d = df.withColumn(BLOCK, block_column(order_col, stats, blocking))
+    # The keys travel as one struct: struct equality matches null fields, so a
+    # null key keeps its carry under a plain equi-join, and the window, the
+    # summary and the join all use the same hash partitioning.
+    if keys:
+        d = d.withColumn(KEY, F.struct(*[F.col(k) for k in keys]))
+    key_cols = [KEY] if keys else []
+    part = key_cols + [BLOCK]
     blocked = d
     order = F.col(order_col).desc() if descending else F.col(order_col).asc()
     w = Window.partitionBy(*part).orderBy(order)
@@ -132,7 +139,7 @@ def ordered_prefix(df: DataFrame, order_col: str, prefixes: Sequence[Prefix],
     summary = summary_src.groupBy(*part).agg(
         *[_AGG[p.kind](p.expr).alias(f"_b{i}") for i, p in enumerate(prefixes)])
     block_order = F.col(BLOCK).desc() if descending else F.col(BLOCK).asc()
-    wb = (Window.partitionBy(*keys) if keys else Window).orderBy(block_order) \
+    wb = (Window.partitionBy(*key_cols) if keys else Window).orderBy(block_order) \
         .rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
         *part, *[_MERGE[p.kind](F.col(f"_b{i}")).over(wb).alias(f"_c{i}")
@@ -152,7 +159,7 @@ def ordered_prefix(df: DataFrame, order_col: str, prefixes: Sequence[Prefix],
     out = joined
     for i, p in enumerate(prefixes):
         out = out.withColumn(p.name, _combine(p.kind, F.col(f"_l{i}"), F.col(f"_c{i}")))
-    drop = [BLOCK] + [f"_l{i}" for i in range(len(prefixes))] + [f"_c{i}" for i in range(len(prefixes))]
+    drop = [BLOCK, KEY] + [f"_l{i}" for i in range(len(prefixes))] + [f"_c{i}" for i in range(len(prefixes))]
     return out.drop(*drop)
 
 

@@ -17,12 +17,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqflow.functions.columns import (fahrenheit_to_celsius, freezing_message,
-                                      late_reading_message)
+from seqflow.functions.columns import (array_text, fahrenheit_to_celsius, freezing_message,
+                                      late_reading_message, rising_message)
 from seqflow.operators.lateness import ON_TIME, classify_lateness, on_time_counts
 from seqflow.plans.transforms import id_token_rows
 from seqflow.sources import tables as t
-from seqflow.streaming import sinks
+from seqflow.streaming import sinks, stateful
 from seqflow.streaming.watermarks import BatchWatermark
 
 # The shipped jobs checkpoint every 10 seconds; live runs trigger at that pace.
@@ -224,6 +224,107 @@ def late_reading_tap_stream(spark: SparkSession, root: str) -> DataFrame:
     return sinks.read_table(spark, tables["late"]).select("seq", "sensor_id", "ts_ms", "temperature", "wm_ms")
 
 
+# ------------------------------------------------------ keyed state jobs
+
+def _stateful_sink(result: DataFrame, out: str, name: str):
+    table = f"{out}/{name}"
+    writer = (result.writeStream.outputMode("append")
+              .foreachBatch(lambda b, i: sinks.write_batch(b, table, i))
+              .option("checkpointLocation", f"{out}/_checkpoint"))
+    return writer, table
+
+
+def build_rolling_max(raw: DataFrame, out: str):
+    """One output per reading with the sensor's hottest reading so far; the
+    best reading per sensor is kept in the state store."""
+    readings = t.valid_reading_rows(raw).select("seq", "sensor_id", "ts_ms", "temperature")
+    result = readings.groupBy("sensor_id").transformWithStateInPandas(
+        statefulProcessor=stateful.RollingMax(), outputStructType=stateful.ROLLING_MAX_OUT,
+        outputMode="Append", timeMode="None")
+    return _stateful_sink(result, out, "rolling_max")
+
+
+def rolling_max_reading_stream(spark: SparkSession, root: str) -> DataFrame:
+    stateful.use_rocksdb_state(spark)
+    out = sinks.run_folder(spark, "rolling_max_reading")
+    writer, table = build_rolling_max(stream_source(spark, root, t.READINGS), out)
+    sinks.run_until_drained(writer)
+    return sinks.read_table(spark, table).select(*stateful.ROLLING_MAX_OUT.names)
+
+
+def build_rolling_sum_triples(raw: DataFrame, out: str):
+    """Keyed 64-bit running sums of element 1, totals kept in state."""
+    triples = t.usable_triples(raw)
+    result = triples.groupBy("key").transformWithStateInPandas(
+        statefulProcessor=stateful.RollingSum(), outputStructType=stateful.ROLLING_SUM_OUT,
+        outputMode="Append", timeMode="None")
+    out_vals = F.transform(
+        F.col("first_vals"),
+        lambda x, i: F.when(i == 1, F.col("running_sum")).otherwise(x.cast("long")))
+    shaped = (result.withColumn("out_vals", out_vals)
+              .select("seq", "key", "running_sum", "out_vals", array_text("out_vals").alias("text")))
+    return _stateful_sink(shaped, out, "rolling_sum")
+
+
+def rolling_sum_triples_stream(spark: SparkSession, root: str) -> DataFrame:
+    stateful.use_rocksdb_state(spark)
+    out = sinks.run_folder(spark, "rolling_sum_triples")
+    writer, table = build_rolling_sum_triples(stream_source(spark, root, t.TRIPLES), out)
+    sinks.run_until_drained(writer)
+    return sinks.read_table(spark, table).select("seq", "key", "running_sum", "out_vals", "text")
+
+
+def build_fire_alerts(raw_readings: DataFrame, raw_smoke: DataFrame, out: str, buckets: int = 64):
+    """Readings merged with the smoke stream in seq order. The level is kept
+    per bucket in state; every smoke row is copied to each bucket, and
+    readings spread over buckets by seq, so a hot sensor does not pile up."""
+    readings = t.valid_reading_rows(raw_readings).select("seq", "temperature", "ts_ms")
+    merged = stateful.bucketed_with_control(readings, t.smoke_levels(raw_smoke), buckets)
+    result = merged.groupBy("bucket").transformWithStateInPandas(
+        statefulProcessor=stateful.LatestLevel(), outputStructType=stateful.FIRE_OUT,
+        outputMode="Append", timeMode="None")
+    return _stateful_sink(result, out, "fire_alerts")
+
+
+def fire_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
+    stateful.use_rocksdb_state(spark)
+    out = sinks.run_folder(spark, "fire_alerts")
+    writer, table = build_fire_alerts(stream_source(spark, root, t.READINGS),
+                                      stream_source(spark, root, t.SMOKE), out)
+    sinks.run_until_drained(writer)
+    return sinks.read_table(spark, table).select("seq", "message", "ts_ms")
+
+
+def build_rising_alerts(raw: DataFrame, out: str, timer_ms: int = 500):
+    """Sustained-rise alerts with per-sensor state on the append clock."""
+    readings = t.valid_reading_rows(raw).select("seq", "sensor_id", "temperature", "recv_ms")
+    result = readings.groupBy("sensor_id").transformWithStateInPandas(
+        statefulProcessor=stateful.SustainedRise(timer_ms), outputStructType=stateful.RISE_OUT,
+        outputMode="Append", timeMode="None")
+    return _stateful_sink(result, out, "rise")
+
+
+def read_rising_alerts(spark: SparkSession, table: str) -> DataFrame:
+    """Fired alerts, plus the timers still pending at the end of the feed that
+    are due by the highest append time seen."""
+    rows = spark.read.parquet(table)
+    horizon = rows.filter(F.col("kind") == "clock").agg(F.max("fire_ms")).scalar()
+    pending = (rows.filter(F.col("kind") == "pending")
+               .groupBy("sensor_id").agg(F.max_by("fire_ms", sinks.BATCH_COL).alias("fire_ms"))
+               .filter(F.col("fire_ms") <= horizon)
+               .select("sensor_id", "fire_ms", rising_message("sensor_id").alias("message")))
+    fired = rows.filter(F.col("kind") == "alert").select("sensor_id", "fire_ms", "message")
+    return fired.unionByName(pending)
+
+
+def rising_temperature_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
+    stateful.use_rocksdb_state(spark)
+    out = sinks.run_folder(spark, "rising_temperature_alerts")
+    writer, table = build_rising_alerts(stream_source(spark, root, t.READINGS), out)
+    sinks.run_until_drained(writer)
+    return read_rising_alerts(spark, table)
+
+
 # ---------------------------------------------------- account alert sink
 
 ACCOUNT_ALERT_SINK = "account_alerts"
@@ -254,5 +355,8 @@ __all__ = [
     "build_freezing_monitor", "freezing_alarms_stream", "build_window_avg_celsius",
     "window_avg_celsius_stream", "read_window_averages", "build_window_counts_on_time",
     "window_counts_on_time_stream", "build_late_reading_tap", "late_reading_tap_stream",
+    "build_rolling_max", "rolling_max_reading_stream", "build_rolling_sum_triples",
+    "rolling_sum_triples_stream", "build_fire_alerts", "fire_alerts_stream", "build_rising_alerts",
+    "read_rising_alerts", "rising_temperature_alerts_stream",
     "build_account_alert_sink", "account_alert_sink",
 ]
