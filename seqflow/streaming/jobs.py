@@ -14,16 +14,18 @@ repeats rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seqflow.functions.columns import (array_text, fahrenheit_to_celsius, freezing_message,
                                       late_reading_message, rising_message)
-from seqflow.operators.lateness import ON_TIME, classify_lateness, on_time_counts
+from seqflow.operators.lateness import (LATE_ACCEPTED, ON_TIME, TOO_LATE, classify_lateness,
+                                        on_time_counts)
+from seqflow.plans.sql_common import CELSIUS, VALID_READINGS, window_end
 from seqflow.plans.transforms import id_token_rows
 from seqflow.sources import tables as t
 from seqflow.streaming import sinks, stateful
-from seqflow.streaming.watermarks import BatchWatermark
+from seqflow.streaming.watermarks import BatchWatermark, path_exists
 
 # The shipped jobs checkpoint every 10 seconds; live runs trigger at that pace.
 CHECKPOINT_INTERVAL = "10 seconds"
@@ -194,6 +196,89 @@ def window_counts_on_time_stream(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.sum("cnt").alias("cnt")))
 
 
+def build_window_count_revisions(raw: DataFrame, out: str, size_ms: int = 10000,
+                                 delay_ms: int = 5000, lateness_ms: int = 5000):
+    """Window counts with allowed lateness, one output row per firing.
+
+    Each micro-batch appends: on-time partial counts per window; one firing
+    per late-accepted reading, whose count is the window's on-time count and
+    late firings from earlier micro-batches plus its rank in this one (a
+    window is either open or closed for a whole micro-batch, so its on-time
+    count is final once a late reading arrives); and the too-late readings it
+    dropped. Windows still open when the feed is drained fire with their
+    on-time count. Labels are given when the table is read.
+    """
+    readings = _valid_distinct_readings(raw).select("seq", "sensor_id", "ts_ms")
+    mark = BatchWatermark(f"{out}/_watermark", delay_ms)
+    tables = {"on_time": f"{out}/on_time", "late": f"{out}/late_firings", "dropped": f"{out}/dropped"}
+    key = ["sensor_id", "window_end_ms"]
+
+    def history(spark, name, batch_id):
+        path = tables[name]
+        if not path_exists(spark, path):
+            return None
+        return spark.read.parquet(path).filter(F.col(sinks.BATCH_COL) < F.lit(batch_id))
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            cls = classify_lateness(_with_batch_watermark(batch, batch_id, mark),
+                                    size_ms, lateness_ms).persist()
+            sinks.write_batch(on_time_counts(cls), tables["on_time"], batch_id)
+            late = cls.filter(F.col("status") == F.lit(LATE_ACCEPTED)).select("seq", *key)
+            rank = F.row_number().over(Window.partitionBy(*key).orderBy("seq"))
+            firings = late.withColumn("k", rank)
+            prior_on, prior_late = history(spark, "on_time", batch_id), history(spark, "late", batch_id)
+            firings = firings.withColumn("prior", F.lit(0).cast("long"))
+            if prior_on is not None:
+                on = prior_on.groupBy(*key).agg(F.sum("cnt").alias("_on"))
+                firings = firings.join(on, key, "left") \
+                    .withColumn("prior", F.col("prior") + F.coalesce("_on", F.lit(0))).drop("_on")
+            if prior_late is not None:
+                lt = prior_late.groupBy(*key).agg(F.count(F.lit(1)).alias("_lt"))
+                firings = firings.join(lt, key, "left") \
+                    .withColumn("prior", F.col("prior") + F.coalesce("_lt", F.lit(0))).drop("_lt")
+            sinks.write_batch(firings.select(*key, "seq", (F.col("prior") + F.col("k")).alias("cnt")),
+                              tables["late"], batch_id)
+            sinks.write_batch(cls.filter(F.col("status") == F.lit(TOO_LATE))
+                              .select("seq", "sensor_id", "ts_ms", "window_end_ms", "wm_ms"),
+                              tables["dropped"], batch_id)
+            cls.unpersist()
+            mark.record(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = (readings.writeStream.foreachBatch(run)
+              .option("checkpointLocation", f"{out}/_checkpoint"))
+    return writer, tables
+
+
+def read_window_count_revisions(spark: SparkSession, tables: dict, label_scope: str = "key") -> DataFrame:
+    """Every firing with its label: ``first`` for the sensor's firing with the
+    smallest (window_end_ms, cnt), or per window with ``label_scope="window"``."""
+    key = ["sensor_id", "window_end_ms"]
+    on = spark.read.parquet(tables["on_time"]).groupBy(*key).agg(F.sum("cnt").alias("cnt"))
+    parts = [on.select(*key, "cnt")]
+    if path_exists(spark, tables["late"]):
+        parts.append(spark.read.parquet(tables["late"]).select(*key, "cnt"))
+    firings = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    scope = ["sensor_id"] if label_scope == "key" else key
+    first = firings.groupBy(*scope).agg(F.min(F.struct("window_end_ms", "cnt")).alias("_f"))
+    return (firings.join(first, scope, "left")
+            .withColumn("kind", F.when((F.col("window_end_ms") == F.col("_f.window_end_ms"))
+                                       & (F.col("cnt") == F.col("_f.cnt")), F.lit("first"))
+                        .otherwise(F.lit("update")))
+            .select("sensor_id", "window_end_ms", "cnt", "kind"))
+
+
+def window_count_revisions_stream(spark: SparkSession, root: str) -> DataFrame:
+    out = sinks.run_folder(spark, "window_count_revisions")
+    writer, tables = build_window_count_revisions(stream_source(spark, root, t.READINGS), out)
+    sinks.run_until_drained(writer)
+    return read_window_count_revisions(spark, tables)
+
+
 def build_late_reading_tap(raw: DataFrame, out: str, delay_ms: int = 5000):
     """Every reading to the main output; readings behind the watermark of the
     earlier micro-batches also to the late output."""
@@ -325,6 +410,75 @@ def rising_temperature_alerts_stream(spark: SparkSession, root: str) -> DataFram
     return read_rising_alerts(spark, table)
 
 
+def build_rising_alerts_live(raw: DataFrame, out: str, timer_ms: int = 500,
+                            trigger_interval: str = "200 milliseconds"):
+    """The sustained-rise job on wall-clock timers, as a live feed runs it.
+    Returns a writer already set to a processing-time trigger."""
+    readings = t.valid_reading_rows(raw).select("seq", "sensor_id", "temperature")
+    result = readings.groupBy("sensor_id").transformWithStateInPandas(
+        statefulProcessor=stateful.LiveSustainedRise(timer_ms),
+        outputStructType=stateful.LIVE_RISE_OUT, outputMode="Append", timeMode="ProcessingTime")
+    writer, table = _stateful_sink(result, out, "live_rise")
+    return writer.trigger(processingTime=trigger_interval), table
+
+
+def rising_temperature_alerts_live(spark: SparkSession, root: str, linger_s: float = 3.0,
+                                   max_wait_s: float = 300.0) -> DataFrame:
+    """Run the live job until the feed is processed, give pending timers
+    ``linger_s`` seconds of wall clock to fire, then stop it. (Processing-
+    time timers keep a query busy, so it is stopped rather than drained.)"""
+    import time
+
+    stateful.use_rocksdb_state(spark)
+    out = sinks.run_folder(spark, "rising_temperature_alerts_live")
+    writer, table = build_rising_alerts_live(stream_source(spark, root, t.READINGS), out)
+    query = writer.start()
+    try:
+        deadline = time.time() + max_wait_s
+        while time.time() < deadline and query.isActive:
+            progress = query.recentProgress
+            if progress and query.status.get("isDataAvailable") is False \
+                    and sum(p.get("numInputRows", 0) for p in progress) > 0:
+                break
+            time.sleep(0.5)
+        time.sleep(linger_s)
+        while query.isActive and query.status.get("isTriggerActive") and time.time() < deadline:
+            time.sleep(0.05)
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], stateful.LIVE_RISE_OUT)
+    return sinks.read_table(spark, table).select("sensor_id", "fire_ms", "message")
+
+
+# Reference statements for a feed drained as one micro-batch (one file per
+# table): no reading is behind the watermark, so nothing is dropped and every
+# window fires once with its full count.
+WINDOW_AVG_CELSIUS_STREAM_SQL = f"""
+WITH {VALID_READINGS}
+SELECT sensor_id, {window_end('ts_ms', 1000)} AS window_end_ms, avg({CELSIUS}) AS avg_celsius
+FROM valid GROUP BY 1, 2
+"""
+
+WINDOW_COUNTS_ON_TIME_STREAM_SQL = f"""
+WITH {VALID_READINGS}
+SELECT sensor_id, {window_end('ts_ms', 10000)} AS window_end_ms, count(*) AS cnt
+FROM valid GROUP BY 1, 2
+"""
+
+WINDOW_COUNT_REVISIONS_STREAM_SQL = f"""
+WITH {VALID_READINGS},
+c AS (SELECT sensor_id, {window_end('ts_ms', 10000)} AS window_end_ms, count(*) AS cnt
+      FROM valid GROUP BY 1, 2)
+SELECT sensor_id, window_end_ms, cnt,
+       CASE WHEN row_number() OVER (PARTITION BY sensor_id ORDER BY window_end_ms, cnt) = 1
+            THEN 'first' ELSE 'update' END AS kind
+FROM c
+"""
+
+
 # ---------------------------------------------------- account alert sink
 
 ACCOUNT_ALERT_SINK = "account_alerts"
@@ -355,8 +509,10 @@ __all__ = [
     "build_freezing_monitor", "freezing_alarms_stream", "build_window_avg_celsius",
     "window_avg_celsius_stream", "read_window_averages", "build_window_counts_on_time",
     "window_counts_on_time_stream", "build_late_reading_tap", "late_reading_tap_stream",
+    "build_window_count_revisions", "read_window_count_revisions", "window_count_revisions_stream",
     "build_rolling_max", "rolling_max_reading_stream", "build_rolling_sum_triples",
     "rolling_sum_triples_stream", "build_fire_alerts", "fire_alerts_stream", "build_rising_alerts",
-    "read_rising_alerts", "rising_temperature_alerts_stream",
+    "read_rising_alerts", "rising_temperature_alerts_stream", "build_rising_alerts_live",
+    "rising_temperature_alerts_live",
     "build_account_alert_sink", "account_alert_sink",
 ]

@@ -244,5 +244,63 @@ class SustainedRise(StatefulProcessor):
         pass
 
 
-__all__ = ["RollingMax", "RollingSum", "LatestLevel", "SustainedRise", "bucketed_with_control",
-           "use_rocksdb_state", "ROLLING_MAX_OUT", "ROLLING_SUM_OUT", "FIRE_OUT", "RISE_OUT"]
+
+
+# ------------------------------------------- sustained rise, wall clock
+
+LIVE_RISE_OUT = StructType([
+    StructField("sensor_id", StringType()), StructField("fire_ms", LongType()),
+    StructField("message", StringType()),
+])
+
+
+class LiveSustainedRise(StatefulProcessor):
+    """The sustained-rise detector on processing time: a non-falling reading
+    sets a timer ``timer_ms`` after the micro-batch's clock, a falling one
+    cancels it, and Spark fires due timers between micro-batches. Results
+    depend on when batches run, as with any wall-clock timer."""
+
+    def __init__(self, timer_ms: int = 500):
+        self.timer_ms = timer_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState("live_rise", StructType([
+            StructField("prev", DoubleType()), StructField("due", LongType()),
+            StructField("last_seq", LongType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _sorted(rows)
+        if pdf is None:
+            return
+        now = timerValues.getCurrentProcessingTimeInMs()
+        state = self.state.get() if self.state.exists() else None
+        prev, due, last = (None, None, None) if state is None else state
+        for seq, temp in zip(pdf["seq"], pdf["temperature"]):
+            seq, temp = int(seq), float(temp)
+            if last is not None and seq <= last:
+                continue
+            last = seq
+            if prev is not None:
+                if temp < prev and due is not None:
+                    self.handle.deleteTimer(due)
+                    due = None
+                elif temp >= prev and due is None:
+                    due = now + self.timer_ms
+                    self.handle.registerTimer(due)
+            prev = temp
+        self.state.update((prev, due, last))
+        return
+        yield
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        sid = key[0]
+        at = expiredTimerInfo.getExpiryTimeInMs()
+        head, tail = RISING_ALERT_TEMPLATE
+        if self.state.exists():
+            prev, _, last = self.state.get()
+            self.state.update((prev, None, last))
+        yield pd.DataFrame({"sensor_id": [sid], "fire_ms": [at], "message": [head + sid + tail]})
+
+    def close(self) -> None:
+        pass

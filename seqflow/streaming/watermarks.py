@@ -35,7 +35,7 @@ class BatchWatermark:
     def before(self, spark: SparkSession, batch_id: int) -> Column:
         """The watermark seen by every row of ``batch_id`` (null: none yet)."""
         ledger = spark.read.schema(LEDGER_SCHEMA).parquet(self.path) \
-            if _exists(spark, self.path) else spark.createDataFrame([], LEDGER_SCHEMA)
+            if path_exists(spark, self.path) else spark.createDataFrame([], LEDGER_SCHEMA)
         highest = ledger.filter(F.col(sinks.BATCH_COL) < F.lit(batch_id)).agg(F.max("max_ts"))
         return highest.scalar() - F.lit(self.delay_ms)
 
@@ -44,7 +44,7 @@ class BatchWatermark:
         sinks.write_batch(batch.agg(F.max(self.ts_col).alias("max_ts")), self.path, batch_id)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -108,9 +108,13 @@ def test_column_jobs_stay_jvm_side_and_push_filters(spark):
             or job is control.fire_alerts, job.__name__
 
 
-def test_row_level_windows_are_partitioned(spark):
+@pytest.mark.parametrize("job", [windows.window_avg_celsius, lateness.window_count_revisions,
+                                 rolling.rolling_max_reading, control.fire_alerts,
+                                 alerts.rising_temperature_alerts])
+def test_row_level_windows_are_partitioned(spark, job):
     root = os.path.join(data_dir(), "sf0.001")
-    plan = _plan(windows.window_avg_celsius(spark, root))
-    # The only single-partition exchange feeds the per-block summary table.
-    assert plan.count("SinglePartition") <= 1
-    assert "hashpartitioning(_block" in plan
+    plan = _plan(job(spark, root))
+    # Every window ordered by seq runs per block (and per key): none sorts the
+    # whole log in one task. Only the per-block summaries are ordered globally.
+    assert "windowspecdefinition(seq" not in plan
+    assert "windowspecdefinition(_block" in plan or "windowspecdefinition(_key" in plan

@@ -136,6 +136,13 @@ def test_late_data_streams_one_reading_per_batch_equal_batch(spark, scratch, odd
     assert_same_rows(counts.toPandas(), lateness.window_counts_on_time(spark, batch_root).toPandas())
     late = sinks.read_table(spark, tables["late"])
     assert_same_rows(late.toPandas(), lateness.window_late_rows(spark, batch_root).toPandas())
+    writer, rev = jobs.build_window_count_revisions(
+        t.read_table_stream(spark, feed, t.READINGS, 1), os.path.join(scratch, "rev"))
+    drain(writer)
+    for scope, job in (("key", lateness.window_count_revisions),
+                       ("window", lateness.window_count_revisions_window_scope)):
+        assert_same_rows(jobs.read_window_count_revisions(spark, rev, scope).toPandas(),
+                         job(spark, batch_root).toPandas())
     writer, tap = jobs.build_late_reading_tap(t.read_table_stream(spark, feed, t.READINGS, 1),
                                               os.path.join(scratch, "tap"))
     drain(writer)
@@ -143,3 +150,93 @@ def test_late_data_streams_one_reading_per_batch_equal_batch(spark, scratch, odd
                      lateness.late_reading_tap(spark, batch_root).toPandas())
     assert sinks.read_table(spark, tap["main"]).count() == \
         lateness.reading_watermarks(spark, batch_root).count()
+
+
+def _feed_and_batch(scratch, table, parts, name):
+    feed = os.path.join(scratch, f"feed_{name}")
+    split_feed(table, feed, parts)
+    batch_root = os.path.join(scratch, f"batch_{name}")
+    os.makedirs(batch_root, exist_ok=True)
+    pq.write_table(table, t.table_path(batch_root, name))
+    return feed, batch_root
+
+
+def _restart_run(spark, feed, out, build, name, first_files=2, **kw):
+    """Drain part of a feed, stop, add the rest, restart on the same checkpoint."""
+    live = os.path.join(out, "_live")
+    os.makedirs(live, exist_ok=True)
+    files = sorted(os.listdir(feed))
+    for f in files[:first_files]:
+        shutil.copy2(os.path.join(feed, f), live)
+    writer, table = build(t.read_table_stream(spark, live, name, 1), out, **kw)
+    drain(writer)
+    for f in files[first_files:]:
+        shutil.copy2(os.path.join(feed, f), live)
+    writer, table = build(t.read_table_stream(spark, live, name, 1), out, **kw)
+    drain(writer)
+    return table
+
+
+def test_keyed_state_streams_restart_equal_batch(spark, scratch, odd_readings):
+    from seqflow.plans import alerts, rolling
+    from seqflow.streaming import stateful
+    stateful.use_rocksdb_state(spark)
+    table, _ = odd_readings
+    small = table.sort_by("seq").slice(0, 3000)
+    feed, batch_root = _feed_and_batch(scratch, small, 5, t.READINGS)
+    out = _restart_run(spark, feed, os.path.join(scratch, "rmax"), jobs.build_rolling_max, t.READINGS)
+    assert_same_rows(sinks.read_table(spark, out).toPandas(),
+                     rolling.rolling_max_reading(spark, batch_root).toPandas())
+    out = _restart_run(spark, feed, os.path.join(scratch, "rise"), jobs.build_rising_alerts, t.READINGS)
+    assert_same_rows(jobs.read_rising_alerts(spark, out).toPandas(),
+                     alerts.rising_temperature_alerts(spark, batch_root).toPandas())
+
+
+def test_rolling_sum_stream_restart_equals_batch(spark, scratch):
+    from seqflow.plans import rolling
+    from seqflow.streaming import stateful
+    stateful.use_rocksdb_state(spark)
+    root = os.path.join(data_dir(), "odd")
+    table = pq.read_table(t.table_path(root, t.TRIPLES))
+    feed, batch_root = _feed_and_batch(scratch, table, 4, t.TRIPLES)
+    out = _restart_run(spark, feed, os.path.join(scratch, "rsum"), jobs.build_rolling_sum_triples,
+                       t.TRIPLES)
+    assert_same_rows(sinks.read_table(spark, out).toPandas(),
+                     rolling.rolling_sum_triples(spark, batch_root).toPandas())
+
+
+def test_fire_alert_stream_carries_level_across_batches(spark, scratch):
+    from seqflow.plans import control
+    from seqflow.streaming import stateful
+    stateful.use_rocksdb_state(spark)
+    root = os.path.join(data_dir(), "odd")
+    readings = pq.read_table(t.table_path(root, t.READINGS))
+    smoke = pq.read_table(t.table_path(root, t.SMOKE))
+    batch_root = os.path.join(scratch, "batch")
+    os.makedirs(batch_root)
+    pq.write_table(readings, t.table_path(batch_root, t.READINGS))
+    pq.write_table(smoke, t.table_path(batch_root, t.SMOKE))
+    # Both feeds cut at the same seq bounds, so each micro-batch holds one
+    # stretch of the shared arrival order.
+    import pyarrow.compute as pc
+    bounds = [int(b) for b in pc.quantile(readings["seq"], q=[0.25, 0.5, 0.75], interpolation="lower")]
+    edges = [None] + bounds + [None]
+    rdir, sdir = os.path.join(scratch, "r"), os.path.join(scratch, "s")
+    os.makedirs(rdir)
+    os.makedirs(sdir)
+    for i in range(len(edges) - 1):
+        for tbl, folder in ((readings, rdir), (smoke, sdir)):
+            mask = pa.array([True] * tbl.num_rows)
+            if edges[i] is not None:
+                mask = pc.and_(mask, pc.greater(tbl["seq"], edges[i]))
+            if edges[i + 1] is not None:
+                mask = pc.and_(mask, pc.less_equal(tbl["seq"], edges[i + 1]))
+            path = os.path.join(folder, f"part-{i:05d}.parquet")
+            pq.write_table(tbl.filter(mask), path)
+            os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    writer, out = jobs.build_fire_alerts(t.read_table_stream(spark, rdir, t.READINGS, 1),
+                                         t.read_table_stream(spark, sdir, t.SMOKE, 1),
+                                         os.path.join(scratch, "fire"), buckets=4)
+    drain(writer)
+    assert_same_rows(sinks.read_table(spark, out).toPandas(),
+                     control.fire_alerts(spark, batch_root).toPandas())
