@@ -87,10 +87,9 @@ def block_column(order_col: str, stats: DataFrame, blocking: Blocking) -> Column
     (normally the raw scan projected to that column); its min, max and count
     enter the plan as scalar subqueries.
     """
-    o = stats.select(F.col(order_col).alias("_o"))
-    lo = o.agg(F.min("_o")).scalar()
-    hi = o.agg(F.max("_o")).scalar()
-    n = o.agg(F.count("_o")).scalar()
+    bounds = stats.agg(F.struct(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
+                                F.count(order_col).alias("n")).alias("b")).scalar()
+    lo, hi, n = bounds["lo"], bounds["hi"], bounds["n"]
     n_blocks = F.least(F.lit(blocking.max_blocks),
                        F.greatest(F.lit(blocking.min_blocks),
                                   F.ceil(n / F.lit(blocking.rows_per_block))))
