@@ -39,13 +39,33 @@ def stream_source(spark: SparkSession, root: str, name: str,
                                max_files_per_trigger)
 
 
+# Replayed copies of a log row are identical, append time included, and the
+# log's append time never decreases along seq. Deduplicating on seq within a
+# watermark on append time therefore keeps only recent seqs in state: a copy
+# replayed within the horizon meets its original's state, and an older copy is
+# behind the watermark and dropped as late, which is also right for a copy.
+# (Append times are wall-clock times of the log, far after the epoch, where
+# Spark's initial watermark sits.)
+REPLAY_HORIZON = "1 hour"
+
+
+def collapse_replays(raw: DataFrame, horizon: str | None = REPLAY_HORIZON) -> DataFrame:
+    """One row per seq across micro-batches. ``horizon=None`` keeps every
+    seq ever seen in state (exact for any arrival order, unbounded state)."""
+    if horizon is None:
+        return raw.dropDuplicates(["seq"])
+    return (raw.withColumn("_append_time", F.timestamp_millis("recv_ms"))
+            .withWatermark("_append_time", horizon)
+            .dropDuplicatesWithinWatermark(["seq"])
+            .drop("_append_time"))
+
+
 # ------------------------------------------------------------- ingest
 
-def build_reading_ingest(raw: DataFrame, out: str):
-    """Collapse replayed seqs across micro-batches (the seen-seq set is kept
-    in the checkpointed state store), then append clean rows and rejected
-    rows to their own tables."""
-    distinct = raw.dropDuplicates(["seq"]).withColumn("reason", t.reading_reject_reason())
+def build_reading_ingest(raw: DataFrame, out: str, horizon: str | None = REPLAY_HORIZON):
+    """Collapse replayed seqs across micro-batches, then append clean rows and
+    rejected rows to their own tables."""
+    distinct = collapse_replays(raw, horizon).withColumn("reason", t.reading_reject_reason())
 
     def routes(batch: DataFrame) -> dict:
         return {
@@ -69,7 +89,7 @@ def ingest_sensor_readings_stream(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------ stateless jobs
 
 def _valid_distinct_readings(raw: DataFrame) -> DataFrame:
-    return t.valid_reading_rows(raw).dropDuplicates(["seq"])
+    return collapse_replays(t.valid_reading_rows(raw))
 
 
 def build_sensor_id_tokens(raw: DataFrame, out: str):
@@ -504,7 +524,7 @@ def account_alert_sink(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = [
-    "CHECKPOINT_INTERVAL", "stream_source", "build_reading_ingest",
+    "CHECKPOINT_INTERVAL", "REPLAY_HORIZON", "collapse_replays", "stream_source", "build_reading_ingest",
     "ingest_sensor_readings_stream", "build_sensor_id_tokens", "sensor_id_tokens_stream",
     "build_freezing_monitor", "freezing_alarms_stream", "build_window_avg_celsius",
     "window_avg_celsius_stream", "read_window_averages", "build_window_counts_on_time",

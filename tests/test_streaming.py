@@ -82,9 +82,11 @@ def test_token_and_freezing_streams_equal_batch(spark, scratch, odd_readings):
 
 
 def test_window_stream_one_reading_per_batch_equals_batch(spark, scratch):
-    rows = [(0, "s", 10_000, 0, 32.0), (1, "s", 4_500, 1, 212.0), (2, "s", 5_000, 2, 50.0),
-            (3, "t", 12_000, 3, 68.0), (4, "s", 6_500, 4, 41.0), (5, "s", 16_999, 5, 50.0),
-            (6, "s", 11_000, 6, 59.0), (7, "t", 11_998, 7, 32.0)]
+    appended = 1_772_438_400_000  # append times are wall-clock times of the log
+    rows = [(0, "s", 10_000, appended, 32.0), (1, "s", 4_500, appended + 1, 212.0),
+            (2, "s", 5_000, appended + 2, 50.0), (3, "t", 12_000, appended + 3, 68.0),
+            (4, "s", 6_500, appended + 4, 41.0), (5, "s", 16_999, appended + 5, 50.0),
+            (6, "s", 11_000, appended + 6, 59.0), (7, "t", 11_998, appended + 7, 32.0)]
     table = pa.Table.from_pylist([dict(zip(t.READINGS_SCHEMA.names, r)) for r in rows],
                                  schema=pa.schema([("seq", pa.int64()), ("sensor_id", pa.string()),
                                                    ("ts_ms", pa.int64()), ("recv_ms", pa.int64()),
