@@ -5,6 +5,8 @@ logic that columns cannot express. Every hook keeps Spark in charge of the
 data movement (shuffles, sorting, grouping) and hands Python only Arrow
 batches of the rows a callback needs.
 
+* :func:`map_rows`, :func:`flat_map`: one row to one row, or to any number
+  of rows, for logic columns cannot express.
 * :func:`rolling_fold`: a two-row reduce per key in arrival order, emitting
   the folded row after every input.
 * :func:`window_apply`: a whole-window function per key and tumbling window.
@@ -51,6 +53,35 @@ def _sorted_batches(df: DataFrame, keys: Sequence[str], order_col: str) -> DataF
     return df.repartition(*keys).sortWithinPartitions(*keys, order_col)
 
 
+# ------------------------------------------------------- map, flat map
+
+def map_rows(df: DataFrame, fn: Callable[[Row], Row], schema: StructType) -> DataFrame:
+    """Apply ``fn`` to every row (a dict) and emit the row it returns. Rows
+    move to Python in Arrow batches; prefer Column expressions when they can
+    say the same."""
+    names = [f.name for f in schema.fields]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = [fn(row) for row in _records(pdf)]
+            if out:
+                yield _frame([{c: r.get(c) for c in names} for r in out], schema)
+
+    return df.mapInPandas(run, schema)
+
+
+def flat_map(df: DataFrame, fn: Callable[[Row], list], schema: StructType) -> DataFrame:
+    """Apply ``fn`` to every row and emit each row of the list it returns
+    (none, one or many)."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = [r for row in _records(pdf) for r in (fn(row) or [])]
+            if out:
+                yield _frame(out, schema)
+
+    return df.mapInPandas(run, schema)
+
+
 # ----------------------------------------------------------- rolling fold
 
 def rolling_fold(df: DataFrame, key: str, order_col: str,

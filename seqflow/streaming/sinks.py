@@ -71,3 +71,9 @@ def run_until_drained(writer, timeout_s: float | None = None) -> StreamingQuery:
     if query.exception() is not None:
         raise query.exception()
     return query
+
+
+def run_live(writer, interval: str = "10 seconds") -> StreamingQuery:
+    """Start a stream on a live feed: one micro-batch, and so one state
+    checkpoint, every ``interval``."""
+    return writer.trigger(processingTime=interval).start()

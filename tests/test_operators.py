@@ -7,6 +7,7 @@ import os
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from conftest import assert_same_rows, data_dir
 from seqflow.operators.alerts import timer_chain
@@ -118,3 +119,35 @@ def test_row_level_windows_are_partitioned(spark, job):
     # whole log in one task. Only the per-block summaries are ordered globally.
     assert "windowspecdefinition(seq" not in plan
     assert "windowspecdefinition(_block" in plan or "windowspecdefinition(_key" in plan
+
+
+def test_map_and_flat_map_reproduce_column_jobs(spark):
+    from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+    from seqflow.operators.custom import flat_map, map_rows
+    from seqflow.plans import inputs, transforms
+    root = odd_root()
+    readings = inputs.clean_readings(spark, root)
+
+    def tokens(row):
+        if row["temperature"] < 25.0:
+            return []
+        pieces = row["sensor_id"].split("_")
+        while pieces and pieces[-1] == "" and len(pieces) > 1:
+            pieces.pop()
+        if pieces == [""] and row["sensor_id"] != "":
+            pieces = []
+        return [{"seq": row["seq"], "pos": i, "token": p} for i, p in enumerate(pieces)]
+
+    schema = StructType([StructField("seq", LongType()), StructField("pos", IntegerType()),
+                         StructField("token", StringType())])
+    assert_same_rows(flat_map(readings, tokens, schema).toPandas(),
+                     transforms.sensor_id_tokens(spark, root).toPandas())
+
+    def celsius(row):
+        return {"seq": row["seq"], "sensor_id": row["sensor_id"], "ts_ms": row["ts_ms"],
+                "celsius": (row["temperature"] - 32) * (5.0 / 9.0)}
+
+    cschema = StructType([StructField("seq", LongType()), StructField("sensor_id", StringType()),
+                          StructField("ts_ms", LongType()), StructField("celsius", DoubleType())])
+    assert_same_rows(map_rows(readings, celsius, cschema).toPandas(),
+                     transforms.readings_celsius(spark, root).toPandas())
