@@ -40,15 +40,23 @@ from pyspark.sql import functions as F
 
 BLOCK = "_block"
 KEY = "_key"
+HOT = "_hot_key"
 
 
 @dataclass(frozen=True)
 class Blocking:
-    """How finely the order axis is cut. Results never depend on it."""
+    """How finely the order axis is cut. Results never depend on it.
+
+    With ``hot_keys_only`` a keyed scan cuts only keys holding more than
+    ``max(rows_per_block, rows / max_blocks)`` rows; every other key stays
+    in one block and needs no carry, so the summary and carry tables grow
+    with the hot keys, not with the number of keys.
+    """
 
     rows_per_block: int = 2_000_000
     min_blocks: int = 1
     max_blocks: int = 65_536
+    hot_keys_only: bool = True
 
 
 DEFAULT_BLOCKING = Blocking()
@@ -87,9 +95,7 @@ def block_column(order_col: str, stats: DataFrame, blocking: Blocking) -> Column
     (normally the raw scan projected to that column); its min, max and count
     enter the plan as scalar subqueries.
     """
-    bounds = stats.agg(F.struct(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                                F.count(order_col).alias("n")).alias("b")).scalar()
-    lo, hi, n = bounds["lo"], bounds["hi"], bounds["n"]
+    lo, hi, n = _bounds(order_col, stats)
     n_blocks = F.least(F.lit(blocking.max_blocks),
                        F.greatest(F.lit(blocking.min_blocks),
                                   F.ceil(n / F.lit(blocking.rows_per_block))))
@@ -98,6 +104,23 @@ def block_column(order_col: str, stats: DataFrame, blocking: Blocking) -> Column
     return F.least(F.greatest(blk, F.lit(0)), n_blocks - F.lit(1)).cast("long")
 
 
+def _bounds(order_col: str, stats: DataFrame):
+    b = stats.agg(F.struct(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
+                           F.count(order_col).alias("n")).alias("b")).scalar()
+    return b["lo"], b["hi"], b["n"]
+
+
+def hot_keys(df: DataFrame, key_col: str, order_col: str, stats: DataFrame,
+             blocking: Blocking) -> DataFrame:
+    """Keys holding more than ``max(rows_per_block, rows / max_blocks)`` rows.
+    At most ``max_blocks`` keys can pass that bar, so the result may be
+    broadcast. Counts are partially aggregated before the shuffle."""
+    _, _, n = _bounds(order_col, stats)
+    bar = F.greatest(F.lit(blocking.rows_per_block), n / F.lit(blocking.max_blocks))
+    return (df.groupBy(key_col).agg(F.count(F.lit(1)).alias("_rows"))
+            .filter(F.col("_rows") > bar).select(key_col, F.lit(True).alias("_hot")))
+
+
 def ordered_prefix(df: DataFrame, order_col: str, prefixes: Sequence[Prefix],
                    keys: Sequence[str] = (), *, stats: DataFrame | None = None,
                    dedup: bool = False, descending: bool = False,
@@ -112,12 +135,22 @@ def ordered_prefix(df: DataFrame, order_col: str, prefixes: Sequence[Prefix],
     """
     keys = list(keys)
     stats = stats if stats is not None else df
-    d = df.withColumn(BLOCK, block_column(order_col, stats, blocking))
+    blk = block_column(order_col, stats, blocking)
     # The keys travel as one struct: struct equality matches null fields, so a
     # null key keeps its carry under a plain equi-join, and the window, the
     # summary and the join all use the same hash partitioning.
+    split_hot = bool(keys) and blocking.hot_keys_only
     if keys:
-        d = d.withColumn(KEY, F.struct(*[F.col(k) for k in keys]))
+        d = df.withColumn(KEY, F.struct(*[F.col(k) for k in keys]))
+        if split_hot:
+            hot = hot_keys(d, KEY, order_col, stats, blocking)
+            d = (d.join(F.broadcast(hot), on=[KEY], how="left")
+                 .withColumn(HOT, F.coalesce(F.col("_hot"), F.lit(False))).drop("_hot")
+                 .withColumn(BLOCK, F.when(F.col(HOT), blk).otherwise(F.lit(0).cast("long"))))
+        else:
+            d = d.withColumn(BLOCK, blk)
+    else:
+        d = df.withColumn(BLOCK, blk)
     key_cols = [KEY] if keys else []
     part = key_cols + [BLOCK]
     blocked = d
@@ -135,6 +168,9 @@ def ordered_prefix(df: DataFrame, order_col: str, prefixes: Sequence[Prefix],
     # shuffle is needed. Sums and counts must see collapsed rows.
     idempotent = all(p.kind in ("max", "min") for p in prefixes)
     summary_src = blocked if idempotent else d
+    if split_hot:
+        # Only cut keys have earlier blocks to carry from.
+        summary_src = summary_src.filter(F.col(HOT))
     summary = summary_src.groupBy(*part).agg(
         *[_AGG[p.kind](p.expr).alias(f"_b{i}") for i, p in enumerate(prefixes)])
     block_order = F.col(BLOCK).desc() if descending else F.col(BLOCK).asc()
@@ -158,7 +194,7 @@ def ordered_prefix(df: DataFrame, order_col: str, prefixes: Sequence[Prefix],
     out = joined
     for i, p in enumerate(prefixes):
         out = out.withColumn(p.name, _combine(p.kind, F.col(f"_l{i}"), F.col(f"_c{i}")))
-    drop = [BLOCK, KEY] + [f"_l{i}" for i in range(len(prefixes))] + [f"_c{i}" for i in range(len(prefixes))]
+    drop = [BLOCK, KEY, HOT] + [f"_l{i}" for i in range(len(prefixes))] + [f"_c{i}" for i in range(len(prefixes))]
     return out.drop(*drop)
 
 

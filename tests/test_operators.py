@@ -19,8 +19,9 @@ def odd_root():
     return os.path.join(data_dir(), "odd")
 
 
-@pytest.mark.parametrize("rows_per_block", [1, 7, 1000])
-def test_prefix_scan_matches_brute_force(spark, rows_per_block):
+@pytest.mark.parametrize("rows_per_block,hot_only", [(1, True), (7, True), (7, False), (30, True),
+                                                     (1000, True)])
+def test_prefix_scan_matches_brute_force(spark, rows_per_block, hot_only):
     # Made-up keyed rows with a hot key, ties and nulls.
     rng = np.random.default_rng(rows_per_block)
     data = [(int(i), ["hot", "hot", "hot", "k1", "k2", None][int(rng.integers(0, 6))],
@@ -29,7 +30,8 @@ def test_prefix_scan_matches_brute_force(spark, rows_per_block):
     got = ordered_prefix(df, "seq", [Prefix("s", "sum", F.col("v")),
                                      Prefix("m", "max", F.col("v"), inclusive=False),
                                      Prefix("n", "min", F.col("v"))],
-                         keys=["k"], blocking=Blocking(rows_per_block=rows_per_block)).collect()
+                         keys=["k"], blocking=Blocking(rows_per_block=rows_per_block,
+                                                       hot_keys_only=hot_only)).collect()
     by_seq = {r.seq: r for r in got}
     for seq, k, _ in data:
         earlier = [v for s, kk, v in data if kk == k and s < seq and v is not None]
@@ -47,7 +49,8 @@ def test_prefix_scan_matches_brute_force(spark, rows_per_block):
 def test_block_size_does_not_change_results(spark, job):
     root = odd_root()
     base = job(spark, root).toPandas()
-    assert_same_rows(job(spark, root, blocking=Blocking(rows_per_block=997)).toPandas(), base)
+    for blocking in (Blocking(rows_per_block=997), Blocking(rows_per_block=997, hot_keys_only=False)):
+        assert_same_rows(job(spark, root, blocking=blocking).toPandas(), base)
 
 
 def test_custom_fold_equals_builtin(spark):
