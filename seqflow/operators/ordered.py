@@ -23,8 +23,10 @@ by the optimizer, and answerable from Parquet statistics). Then:
 A key is therefore spread over as many tasks as it has blocks. The number of
 blocks is ``ceil(rows / rows_per_block)`` clamped to ``[min_blocks,
 max_blocks]``, so a keyless carry table has at most ``max_blocks`` rows and
-may be broadcast; a keyed carry table is joined normally and adaptive
-execution broadcasts it only when its measured size is small.
+may be broadcast. In keyed scans only hot keys are cut (see ``Blocking``);
+the rest keep one block, so the keyed carry table holds rows of hot keys
+only; it is joined normally and adaptive execution broadcasts it when its
+measured size is small.
 
 Aggregates must be associative: ``sum``, ``max`` and ``min`` (``max`` and
 ``min`` also over structs, which gives "last row before" and arg-max).
