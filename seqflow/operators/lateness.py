@@ -17,6 +17,8 @@ The watermark is a keyless prefix maximum, computed with the blocked scan of
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,8 +85,12 @@ def window_count_firings(classified: DataFrame, *, key: str = "sensor_id",
         raise ValueError("label_scope must be 'key' or 'window'")
     on_time = on_time_counts(classified, key).withColumnRenamed("cnt", "on_cnt")
     late = classified.filter(F.col("status") == F.lit(LATE_ACCEPTED)).select(key, "window_end_ms", "seq")
+    # Late rows are a derived subset: cut every window on the global seq
+    # blocks rather than first counting rows per window, which would re-run
+    # the classification for one more consumer.
+    late_blocking = replace(blocking, hot_keys_only=False)
     late_ranked = ordered_prefix(late, "seq", [Prefix("k", "count", F.lit(1))],
-                                 keys=[key, "window_end_ms"], stats=stats, blocking=blocking)
+                                 keys=[key, "window_end_ms"], stats=stats, blocking=late_blocking)
     late_firings = (late_ranked.join(on_time, [key, "window_end_ms"], "left")
                     .select(key, "window_end_ms",
                             (F.coalesce(F.col("on_cnt"), F.lit(0)) + F.col("k")).alias("cnt"),
@@ -95,8 +101,7 @@ def window_count_firings(classified: DataFrame, *, key: str = "sensor_id",
     if label_scope == "window":
         first = F.col("_first_in_window")
     else:
-        first_end = (classified.filter(F.col("status") != F.lit(TOO_LATE))
-                     .groupBy(key).agg(F.min("window_end_ms").alias("_first_end")))
+        first_end = firings.groupBy(key).agg(F.min("window_end_ms").alias("_first_end"))
         firings = firings.join(first_end, key, "left")
         first = F.col("_first_in_window") & (F.col("window_end_ms") == F.col("_first_end"))
     return firings.select(key, "window_end_ms", "cnt",

@@ -112,21 +112,24 @@ def _bounds(order_col: str, stats: DataFrame):
     return b["lo"], b["hi"], b["n"]
 
 
-def hot_keys(df: DataFrame, key_col: str, order_col: str, stats: DataFrame,
-             blocking: Blocking) -> DataFrame:
+def hot_keys(df: DataFrame, keys: Sequence[str], order_col: str, stats: DataFrame,
+             blocking: Blocking = DEFAULT_BLOCKING) -> DataFrame:
     """Keys holding more than ``max(rows_per_block, rows / max_blocks)`` rows.
     At most ``max_blocks`` keys can pass that bar, so the result may be
-    broadcast. Counts are partially aggregated before the shuffle."""
+    broadcast. Counts are partially aggregated before the shuffle. Jobs that
+    scan the same keys several times compute this once and pass it on."""
     _, _, n = _bounds(order_col, stats)
     bar = F.greatest(F.lit(blocking.rows_per_block), n / F.lit(blocking.max_blocks))
-    return (df.groupBy(key_col).agg(F.count(F.lit(1)).alias("_rows"))
-            .filter(F.col("_rows") > bar).select(key_col, F.lit(True).alias("_hot")))
+    return (df.groupBy(F.struct(*[F.col(k) for k in keys]).alias(KEY))
+            .agg(F.count(F.lit(1)).alias("_rows"))
+            .filter(F.col("_rows") > bar).select(KEY, F.lit(True).alias("_hot")))
 
 
 def ordered_prefix(df: DataFrame, order_col: str, prefixes: Sequence[Prefix],
                    keys: Sequence[str] = (), *, stats: DataFrame | None = None,
                    dedup: bool = False, descending: bool = False,
-                   blocking: Blocking = DEFAULT_BLOCKING) -> DataFrame:
+                   blocking: Blocking = DEFAULT_BLOCKING,
+                   hot: DataFrame | None = None) -> DataFrame:
     """Add one column per ``Prefix``: its aggregate over the key's rows before
     (or up to) each row in ``order_col`` order (reverse order when
     ``descending``).
@@ -145,7 +148,8 @@ def ordered_prefix(df: DataFrame, order_col: str, prefixes: Sequence[Prefix],
     if keys:
         d = df.withColumn(KEY, F.struct(*[F.col(k) for k in keys]))
         if split_hot:
-            hot = hot_keys(d, KEY, order_col, stats, blocking)
+            if hot is None:
+                hot = hot_keys(df, keys, order_col, stats, blocking)
             d = (d.join(F.broadcast(hot), on=[KEY], how="left")
                  .withColumn(HOT, F.coalesce(F.col("_hot"), F.lit(False))).drop("_hot")
                  .withColumn(BLOCK, F.when(F.col(HOT), blk).otherwise(F.lit(0).cast("long"))))

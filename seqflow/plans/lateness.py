@@ -31,6 +31,7 @@ from seqflow.operators.ordered import DEFAULT_BLOCKING, Blocking
 from seqflow.operators.upsert import merge_window_counts
 from seqflow.plans import inputs
 from seqflow.plans.sql_common import VALID_READINGS, jitter, watermark, window_end
+from seqflow.session import materialize
 from seqflow.sources import tables as t
 
 SIZE_MS = 10000
@@ -76,7 +77,10 @@ def classified_readings(spark: SparkSession, root: str, *, size_ms: int = SIZE_M
 
 
 def _firings(spark, root, label_scope, jittered=False, blocking=DEFAULT_BLOCKING):
-    cls = classified_readings(spark, root, jittered=jittered, blocking=blocking)
+    # The classified rows feed the on-time counts, the late-row ranks and
+    # their summaries; they are written once instead of re-derived per branch.
+    cls = materialize(classified_readings(spark, root, jittered=jittered, blocking=blocking)
+                      .select("seq", "sensor_id", "window_end_ms", "status"))
     stats = inputs.seq_stats(spark, root)
     return window_count_firings(cls, label_scope=label_scope, stats=stats, blocking=blocking)
 

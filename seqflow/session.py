@@ -47,3 +47,14 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError(
         "spark.checkpoint.dir is not set; name a shared folder for job output"
     )
+
+
+def materialize(df):
+    """Write an intermediate that several branches of a job read to the
+    shared checkpoint folder and read it back, cutting its lineage: each
+    branch then reads the written rows instead of recomputing them, and a
+    lost executor costs a re-read, not a re-run. Without a checkpoint folder
+    the DataFrame is returned as it is."""
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        return df
+    return df.checkpoint(eager=True)
