@@ -8,15 +8,13 @@ one of the clean table and the quarantine table.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqflow.plans import inputs
-from seqflow.session import shared_dir
 from seqflow.sources import tables as t
+from seqflow.sources.sinks import job_folder
 
 CLEAN_COLUMNS = ["seq", "sensor_id", "ts_ms", "recv_ms", "temperature"]
 
@@ -39,15 +37,19 @@ def write_reading_ingest(raw: DataFrame, clean_path: str, reject_path: str) -> N
         split.unpersist()
 
 
-def _ingest_dir(spark: SparkSession) -> str:
-    return f"{shared_dir(spark)}/reading_ingest/{uuid.uuid4().hex}"
+def run_reading_ingest(spark: SparkSession, root: str) -> dict:
+    """Ingest the reading log into a clean table and a quarantine table under
+    the shared folder; return their paths."""
+    out = job_folder(spark, "reading_ingest")
+    paths = {"clean": f"{out}/clean", "rejected": f"{out}/rejected"}
+    write_reading_ingest(inputs.raw_readings(spark, root), paths["clean"], paths["rejected"])
+    return paths
 
 
 def ingest_sensor_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Run the ingest into the shared folder and return the clean table."""
-    out = _ingest_dir(spark)
-    write_reading_ingest(inputs.raw_readings(spark, root), f"{out}/clean", f"{out}/rejected")
-    return spark.read.schema(t.READINGS_SCHEMA).parquet(f"{out}/clean")
+    """Run the ingest and return the clean table."""
+    paths = run_reading_ingest(spark, root)
+    return spark.read.schema(t.READINGS_SCHEMA).parquet(paths["clean"])
 
 
 INGEST_SENSOR_READINGS_SQL = """
@@ -57,8 +59,9 @@ WHERE sensor_id IS NOT NULL AND ts_ms IS NOT NULL AND temperature IS NOT NULL AN
 
 
 def rejected_readings(spark: SparkSession, root: str) -> DataFrame:
-    return t.rejected_readings(inputs.raw_readings(spark, root)) \
-        .select(*CLEAN_COLUMNS, "reason")
+    """Run the ingest and return the quarantine table."""
+    paths = run_reading_ingest(spark, root)
+    return spark.read.parquet(paths["rejected"]).select(*CLEAN_COLUMNS, "reason")
 
 
 REJECTED_READINGS_SQL = """

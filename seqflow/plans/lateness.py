@@ -25,13 +25,14 @@ from pyspark.sql import functions as F
 
 from seqflow.functions.columns import jitter_offset, late_reading_message
 from seqflow.operators.lateness import (LATE_ACCEPTED, ON_TIME, TOO_LATE,
-                                        classify_lateness, on_time_counts,
+                                        classify_lateness, late_tap, on_time_counts,
                                         window_count_firings, with_watermark_ms)
 from seqflow.operators.ordered import DEFAULT_BLOCKING, Blocking
 from seqflow.operators.upsert import merge_window_counts
 from seqflow.plans import inputs
 from seqflow.plans.sql_common import VALID_READINGS, jitter, watermark, window_end
 from seqflow.session import materialize
+from seqflow.sources.sinks import UpsertTable, job_folder, write_outputs
 from seqflow.sources import tables as t
 
 SIZE_MS = 10000
@@ -101,10 +102,12 @@ SELECT seq, ts_ms, {watermark('ts_ms', 5000)} AS wm_ms FROM valid
 
 def late_reading_tap(spark: SparkSession, root: str, delay_ms: int = DELAY_MS, *,
                      jittered: bool = False, blocking: Blocking = DEFAULT_BLOCKING) -> DataFrame:
-    """Side output of the watermark tap: readings with ts_ms < wm_ms."""
-    wm = readings_with_watermark(spark, root, delay_ms, jittered=jittered, blocking=blocking)
-    return (wm.filter(F.col("wm_ms").isNotNull() & (F.col("ts_ms") < F.col("wm_ms")))
-            .select("seq", "sensor_id", "ts_ms", "temperature", "wm_ms"))
+    """The watermark tap: every reading to the main table, readings with
+    ts_ms < wm_ms also to the late table; returns the late table."""
+    wm = readings_with_watermark(spark, root, delay_ms, jittered=jittered, blocking=blocking) \
+        .select("seq", "sensor_id", "ts_ms", "temperature", "wm_ms")
+    paths = write_outputs(late_tap(wm), job_folder(spark, "late_reading_tap"), shared=wm)
+    return spark.read.parquet(paths["late"])
 
 
 LATE_READING_TAP_SQL = f"""
@@ -183,28 +186,36 @@ FROM c GROUP BY sensor_id
 
 # ------------------------------------------ windows without lateness
 
+def window_count_routes(spark: SparkSession, root: str, *, jittered: bool = False,
+                        blocking: Blocking = DEFAULT_BLOCKING, cls: DataFrame | None = None) -> dict:
+    """Both outputs of the window count without lateness, from one
+    classification: on-time counts, and a text line per too-late reading."""
+    if cls is None:
+        cls = classified_readings(spark, root, lateness_ms=0, jittered=jittered, blocking=blocking)
+    return {
+        "counts": on_time_counts(cls),
+        "late": cls.filter(F.col("status") != F.lit(ON_TIME)).select(
+            "seq", "sensor_id", "window_end_ms", late_reading_message("sensor_id").alias("message")),
+    }
+
+
+def _run_window_counts(spark, root, jittered, blocking) -> dict:
+    cls = classified_readings(spark, root, lateness_ms=0, jittered=jittered, blocking=blocking) \
+        .select("seq", "sensor_id", "window_end_ms", "status")
+    outputs = window_count_routes(spark, root, cls=cls)
+    return write_outputs(outputs, job_folder(spark, "window_counts"), shared=cls)
+
+
 def window_counts_on_time(spark: SparkSession, root: str, *, jittered: bool = False,
                           blocking: Blocking = DEFAULT_BLOCKING) -> DataFrame:
-    cls = classified_readings(spark, root, lateness_ms=0, jittered=jittered, blocking=blocking)
-    return on_time_counts(cls)
+    """Write the counts and the late side output; return the counts."""
+    return spark.read.parquet(_run_window_counts(spark, root, jittered, blocking)["counts"])
 
 
 def window_late_rows(spark: SparkSession, root: str, *, jittered: bool = False,
                      blocking: Blocking = DEFAULT_BLOCKING) -> DataFrame:
-    cls = classified_readings(spark, root, lateness_ms=0, jittered=jittered, blocking=blocking)
-    return (cls.filter(F.col("status") != F.lit(ON_TIME))
-            .select("seq", "sensor_id", "window_end_ms",
-                    late_reading_message("sensor_id").alias("message")))
-
-
-def window_count_routes(spark: SparkSession, root: str, *, jittered: bool = False) -> dict:
-    """Both outputs of the window count without lateness, from one classification."""
-    cls = classified_readings(spark, root, lateness_ms=0, jittered=jittered)
-    return {
-        "counts": on_time_counts(cls),
-        "late": cls.filter(F.col("status") != F.lit(ON_TIME)).select(
-            "seq", "sensor_id", "window_end_ms", late_reading_message("sensor_id").alias("message")),
-    }
+    """Write the counts and the late side output; return the late rows."""
+    return spark.read.parquet(_run_window_counts(spark, root, jittered, blocking)["late"])
 
 
 def jittered_window_counts_on_time(spark: SparkSession, root: str) -> DataFrame:
@@ -259,12 +270,15 @@ def jittered_window_count_revisions(spark: SparkSession, root: str) -> DataFrame
 
 
 def window_count_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The table of latest counts after merging every firing, one batch per
-    label kind, then the whole stream once more as a replay."""
+    """Upsert every firing into a table keyed by sensor and window end, one
+    batch per label kind, then apply the update batch again as a replay;
+    return the table."""
     firings = _firings(spark, root, "key")
-    table = merge_window_counts(None, firings.filter(F.col("kind") == "first"))
-    table = merge_window_counts(table, firings.filter(F.col("kind") == "update"))
-    return merge_window_counts(table, firings)
+    table = UpsertTable(spark, job_folder(spark, "window_count_latest"), merge_window_counts)
+    table.apply(firings.filter(F.col("kind") == "first"), 0)
+    table.apply(firings.filter(F.col("kind") == "update"), 1)
+    table.apply(firings.filter(F.col("kind") == "update"), 1)
+    return table.read()
 
 
 def _firings_sql(source_cte: str, source: str, scope: str) -> str:

@@ -21,6 +21,7 @@ from seqflow.operators.upsert import merge_latest_by
 from seqflow.plans import inputs
 from seqflow.plans.sql_common import VALID_READINGS
 from seqflow.sources import tables as t
+from seqflow.sources.sinks import UpsertTable, job_folder
 
 
 def rolling_max_reading(spark: SparkSession, root: str,
@@ -100,8 +101,17 @@ def latest_readings(readings: DataFrame, current: DataFrame | None = None) -> Da
 
 
 def latest_reading_per_sensor(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the readings into a table keyed by sensor_id (applied twice,
+    as a replay would) and return the table."""
     rows = t.valid_reading_rows(inputs.raw_readings(spark, root))
-    return latest_readings(rows).select("sensor_id", "seq", "ts_ms", "recv_ms", "temperature")
+    table = UpsertTable(spark, job_folder(spark, "latest_reading"), latest_readings_merge)
+    table.apply(rows, 0)
+    table.apply(rows, 0)
+    return table.read().select("sensor_id", "seq", "ts_ms", "recv_ms", "temperature")
+
+
+def latest_readings_merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    return latest_readings(batch, current)
 
 
 LATEST_READING_PER_SENSOR_SQL = f"""

@@ -25,7 +25,8 @@ from seqflow.plans.sql_common import CELSIUS, VALID_READINGS, window_end
 from seqflow.plans.transforms import id_token_rows
 from seqflow.sources import tables as t
 from seqflow.streaming import sinks, stateful
-from seqflow.streaming.watermarks import BatchWatermark, path_exists
+from seqflow.session import path_exists
+from seqflow.streaming.watermarks import BatchWatermark
 
 # The shipped jobs checkpoint every 10 seconds; live runs trigger at that pace.
 CHECKPOINT_INTERVAL = "10 seconds"

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from seqflow.session import path_exists
 from seqflow.streaming import sinks
 
 LEDGER_SCHEMA = StructType([
@@ -42,10 +43,3 @@ class BatchWatermark:
     def record(self, batch: DataFrame, batch_id: int) -> None:
         """Add this batch's highest event time to the ledger."""
         sinks.write_batch(batch.agg(F.max(self.ts_col).alias("max_ts")), self.path, batch_id)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
