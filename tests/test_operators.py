@@ -104,7 +104,9 @@ def _plan(df) -> str:
 
 def test_column_jobs_stay_jvm_side_and_push_filters(spark):
     root = os.path.join(data_dir(), "sf0.001")
-    for job in [windows.window_avg_celsius, lateness.window_count_revisions, rolling.rolling_max_reading,
+    # (window_count_revisions reads its classification back from a checkpoint;
+    # late_row_classification is the plan that scans the files.)
+    for job in [windows.window_avg_celsius, lateness.late_row_classification, rolling.rolling_max_reading,
                 control.fire_alerts, alerts.rising_temperature_alerts]:
         plan = _plan(job(spark, root))
         assert "Python" not in plan and "ArrowEval" not in plan, job.__name__
@@ -112,7 +114,7 @@ def test_column_jobs_stay_jvm_side_and_push_filters(spark):
             or job is control.fire_alerts, job.__name__
 
 
-@pytest.mark.parametrize("job", [windows.window_avg_celsius, lateness.window_count_revisions,
+@pytest.mark.parametrize("job", [windows.window_avg_celsius, lateness.late_row_classification,
                                  rolling.rolling_max_reading, control.fire_alerts,
                                  alerts.rising_temperature_alerts])
 def test_row_level_windows_are_partitioned(spark, job):
