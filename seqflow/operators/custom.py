@@ -184,26 +184,51 @@ def rolling_fold(df: DataFrame, key: str, order_col: str,
 # ---------------------------------------------------------- window apply
 
 def window_apply(df: DataFrame, key: str, ts_col: str, size_ms: int,
-                 fn: Callable[[Any, int, int, pd.DataFrame], pd.DataFrame],
+                 fn: Callable[[Any, int, int, pd.DataFrame], Any],
                  schema: StructType) -> DataFrame:
     """Call ``fn(key, window_start_ms, window_end_ms, rows)`` once per key and
-    epoch-aligned tumbling window holding rows, and emit what it returns.
-
-    The function sees every row of the window, so a window's rows must fit
-    one task's memory; when the result is an aggregate that built-in
-    functions can express, use ``groupBy`` instead.
+    epoch-aligned tumbling window holding rows, and emit what it returns: a
+    row as a dict, a list of dicts, or a pandas DataFrame.
+
+    Spark co-locates and sorts each (key, window); every partition then
+    streams through Python in Arrow batches, grouped within a batch, with a
+    window cut by a batch boundary carried into the next batch. The function
+    sees every row of its window, so a window's rows must fit one task's
+    memory; when the result is an aggregate that built-in functions can
+    express, use ``groupBy`` instead.
     """
     names = [f.name for f in schema.fields]
+    end_col = "_window_end_ms"
 
-    def call(pdf: pd.DataFrame) -> pd.DataFrame:
-        end = int(pdf["_window_end_ms"].iloc[0])
-        rows = pdf.drop(columns=["_window_end_ms"])
-        out = fn(pdf[key].iloc[0], end - size_ms, end, rows)
-        return out[names] if len(out) else _frame([{c: None for c in names}], schema)
+    def call(group: pd.DataFrame) -> list:
+        end = int(group[end_col].iloc[0])
+        out = fn(group[key].iloc[0], end - size_ms, end, group.drop(columns=[end_col]))
+        if isinstance(out, dict):
+            return [out]
+        if isinstance(out, pd.DataFrame):
+            return out[names].to_dict("records")
+        return list(out or [])
 
-    keyed = df.withColumn("_window_end_ms", window_end_ms(ts_col, size_ms))
-    result = keyed.groupBy(key, "_window_end_ms").applyInPandas(call, schema)
-    return result.filter(F.coalesce(*[F.col(c).isNotNull() for c in names]))
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pending = None
+        for pdf in batches:
+            if pending is not None:
+                pdf = pd.concat([pending, pdf], ignore_index=True)
+            if not len(pdf):
+                continue
+            last = (pdf[key].iloc[-1], pdf[end_col].iloc[-1])
+            tail = (pdf[key] == last[0]) & (pdf[end_col] == last[1])
+            pending, done = pdf[tail], pdf[~tail]
+            rows = [r for _, g in done.groupby([key, end_col], sort=False, dropna=False) for r in call(g)]
+            if rows:
+                yield _frame(rows, schema)
+        if pending is not None and len(pending):
+            rows = call(pending)
+            if rows:
+                yield _frame(rows, schema)
+
+    keyed = df.withColumn(end_col, window_end_ms(ts_col, size_ms))
+    return _sorted_batches(keyed, [key, end_col], end_col).mapInPandas(run, schema)
 
 
 # --------------------------------------------------------- keyed process

@@ -61,14 +61,12 @@ WINDOW_STATS_SCHEMA = StructType([
 ])
 
 
-def window_stats(key, start: int, end: int, rows: pd.DataFrame) -> pd.DataFrame:
+def window_stats(key, start: int, end: int, rows: pd.DataFrame) -> dict:
     """Whole-window function: count, coldest and hottest °F, mean °C."""
-    t_f = rows["temperature"].astype("float64")
-    return pd.DataFrame([{
-        "sensor_id": key, "window_start_ms": start, "window_end_ms": end,
-        "cnt": len(rows), "min_f": t_f.min(), "max_f": t_f.max(),
-        "avg_celsius": ((t_f - 32) * (5.0 / 9.0)).mean(),
-    }])
+    t_f = rows["temperature"].to_numpy(dtype="float64")
+    return {"sensor_id": key, "window_start_ms": start, "window_end_ms": end,
+            "cnt": len(t_f), "min_f": float(t_f.min()), "max_f": float(t_f.max()),
+            "avg_celsius": float(((t_f - 32) * (5.0 / 9.0)).mean())}
 
 
 def custom_window_function(spark: SparkSession, root: str, size_ms: int = 10000) -> DataFrame:

@@ -444,7 +444,7 @@ def build_rising_alerts_live(raw: DataFrame, out: str, timer_ms: int = 500,
 
 
 def rising_temperature_alerts_live(spark: SparkSession, root: str, linger_s: float = 3.0,
-                                   max_wait_s: float = 300.0) -> DataFrame:
+                                   max_wait_s: float = 120.0) -> DataFrame:
     """Run the live job until the feed is processed, give pending timers
     ``linger_s`` seconds of wall clock to fire, then stop it. (Processing-
     time timers keep a query busy, so it is stopped rather than drained.)"""
@@ -457,9 +457,12 @@ def rising_temperature_alerts_live(spark: SparkSession, root: str, linger_s: flo
     try:
         deadline = time.time() + max_wait_s
         while time.time() < deadline and query.isActive:
-            progress = query.recentProgress
-            if progress and query.status.get("isDataAvailable") is False \
-                    and sum(p.get("numInputRows", 0) for p in progress) > 0:
+            rows = [p.get("numInputRows", 0) for p in query.recentProgress]
+            status = query.status
+            idle = not status.get("isDataAvailable") and not status.get("isTriggerActive")
+            # Drained: rows were read, and a later batch read none or the
+            # query waits with no data available.
+            if any(rows) and (rows[-1] == 0 or idle):
                 break
             time.sleep(0.5)
         time.sleep(linger_s)
