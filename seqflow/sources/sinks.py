@@ -51,9 +51,15 @@ def write_outputs(outputs: dict, folder: str, shared: DataFrame | None = None) -
 
 
 def append_parts(parts: dict, table: str, part_col: str) -> str:
-    """Write each producer's rows as the ``part_col=<name>`` part of one table."""
-    for name, df in parts.items():
-        df.write.mode("overwrite").parquet(f"{table}/{part_col}={name}")
+    """Write each producer's rows as the ``part_col=<name>`` part of one
+    table, all in one job. Dynamic partition overwrite replaces only the
+    parts being written, so re-running a producer replaces its own part."""
+    tagged = [df.withColumn(part_col, F.lit(name)) for name, df in parts.items()]
+    rows = tagged[0]
+    for df in tagged[1:]:
+        rows = rows.unionByName(df)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(part_col).parquet(table))
     return table
 
 
