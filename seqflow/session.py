@@ -32,7 +32,8 @@ def build_session(app_name: str = "seqflow", master: str | None = None,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder named by ``spark.checkpoint.dir`` (else the
+    session's warehouse folder).
 
     Jobs that write tables, checkpoints or stream state put them under this
     folder, so that any executor and a restarted driver can reach them.
@@ -44,9 +45,9 @@ def shared_dir(spark: SparkSession) -> str:
     if sc_dir:
         # SparkContext appends a per-application subfolder; use its parent.
         return os.path.dirname(sc_dir.rstrip("/"))
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; name a shared folder for job output"
-    )
+    # No checkpoint folder named: fall back to the session's table warehouse,
+    # the location the cluster configures for managed tables.
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/seqflow"
 
 
 def materialize(df):
