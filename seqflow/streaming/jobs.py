@@ -508,14 +508,32 @@ FROM c
 ACCOUNT_ALERT_SINK = "account_alerts"
 
 
-def build_account_alert_sink(raw: DataFrame, out: str):
+def build_account_alert_sink(raw: DataFrame, out: str, ordered_ids: bool = True):
     """The fraud job's entry point: one alert per distinct transaction with an
-    account, written to the named alert table."""
-    alerts = (raw.filter(F.col("account_id").isNotNull()).dropDuplicates(["txn_id"])
-              .select("txn_id", F.col("account_id").alias("id")))
+    account, written to the named alert table.
+
+    Transaction ids grow with the order of first delivery, so with
+    ``ordered_ids`` a redelivery is a row whose id is not above the highest
+    id of earlier micro-batches: a ledger row per batch replaces a state
+    entry per transaction. ``ordered_ids=False`` keeps every id in state.
+    """
+    rows = raw.filter(F.col("account_id").isNotNull()).select("txn_id", "account_id")
     table = f"{out}/{ACCOUNT_ALERT_SINK}"
-    writer = (alerts.writeStream.queryName(ACCOUNT_ALERT_SINK)
-              .foreachBatch(lambda b, i: sinks.write_batch(b, table, i))
+    if not ordered_ids:
+        alerts = rows.dropDuplicates(["txn_id"]).select("txn_id", F.col("account_id").alias("id"))
+        writer = (alerts.writeStream.queryName(ACCOUNT_ALERT_SINK)
+                  .foreachBatch(lambda b, i: sinks.write_batch(b, table, i))
+                  .option("checkpointLocation", f"{out}/_checkpoint"))
+        return writer, table
+    seen = BatchWatermark(f"{out}/_delivered", 0, ts_col="txn_id")
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        highest = seen.before(batch.sparkSession, batch_id)
+        fresh = batch.filter(highest.isNull() | (F.col("txn_id") > highest)).dropDuplicates(["txn_id"])
+        sinks.write_batch(fresh.select("txn_id", F.col("account_id").alias("id")), table, batch_id)
+        seen.record(batch, batch_id)
+
+    writer = (rows.writeStream.queryName(ACCOUNT_ALERT_SINK).foreachBatch(run)
               .option("checkpointLocation", f"{out}/_checkpoint"))
     return writer, table
 

@@ -41,5 +41,5 @@ class BatchWatermark:
         return highest.scalar() - F.lit(self.delay_ms)
 
     def record(self, batch: DataFrame, batch_id: int) -> None:
-        """Add this batch's highest event time to the ledger."""
+        """Add this batch's highest value of the column to the ledger."""
         sinks.write_batch(batch.agg(F.max(self.ts_col).alias("max_ts")), self.path, batch_id)

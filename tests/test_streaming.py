@@ -110,16 +110,20 @@ def test_account_alert_sink_ignores_redeliveries(spark, scratch):
         ["seq", "account_id", "ts_ms", "amount"])
     feed = os.path.join(scratch, "feed")
     split_feed(table, feed, 5)
-    for f in os.listdir(feed):
+    for i, f in enumerate(sorted(os.listdir(feed))):
         p = os.path.join(feed, f)
         pq.write_table(pq.read_table(p).rename_columns(["txn_id", "account_id", "ts_ms", "amount"]), p)
-    writer, out = jobs.build_account_alert_sink(t.read_table_stream(spark, feed, t.TRANSACTIONS, 1),
-                                                os.path.join(scratch, "a"))
-    drain(writer)
-    got = sinks.read_table(spark, out)
-    assert got.count() == got.select("txn_id").distinct().count()
+        os.utime(p, (1_000_000 + i, 1_000_000 + i))  # keep the files in delivery order
     from seqflow.plans import alerts
-    assert_same_rows(got.toPandas(), alerts.account_alerts(spark, root).toPandas())
+    expected = alerts.account_alerts(spark, root).toPandas()
+    for ordered_ids in (True, False):
+        writer, out = jobs.build_account_alert_sink(
+            t.read_table_stream(spark, feed, t.TRANSACTIONS, 1),
+            os.path.join(scratch, f"a{ordered_ids}"), ordered_ids=ordered_ids)
+        drain(writer)
+        got = sinks.read_table(spark, out)
+        assert got.count() == got.select("txn_id").distinct().count()
+        assert_same_rows(got.toPandas(), expected)
 
 
 def test_late_data_streams_one_reading_per_batch_equal_batch(spark, scratch, odd_readings):
