@@ -129,7 +129,7 @@ def ordered_prefix(df: DataFrame, order_col: str, prefixes: Sequence[Prefix],
                    keys: Sequence[str] = (), *, stats: DataFrame | None = None,
                    dedup: bool = False, descending: bool = False,
                    blocking: Blocking = DEFAULT_BLOCKING,
-                   hot: DataFrame | None = None) -> DataFrame:
+                   hot: DataFrame | None = None, keep_blocks: bool = False) -> DataFrame:
     """Add one column per ``Prefix``: its aggregate over the key's rows before
     (or up to) each row in ``order_col`` order (reverse order when
     ``descending``).
@@ -137,15 +137,23 @@ def ordered_prefix(df: DataFrame, order_col: str, prefixes: Sequence[Prefix],
     ``order_col`` must be unique within a key once copies are collapsed. With
     ``dedup=True`` rows repeating an ``order_col`` value are treated as copies
     and collapsed to one inside the same shuffle the scan needs anyway.
+
+    With ``keep_blocks`` the block columns stay on the output, and a later
+    scan over the same keys and order reuses them: its rows are already
+    partitioned by ``(key, block)``, so it needs no row-level shuffle.
     """
     keys = list(keys)
     stats = stats if stats is not None else df
+    reuse = BLOCK in df.columns and (KEY in df.columns) == bool(keys)
     blk = block_column(order_col, stats, blocking)
     # The keys travel as one struct: struct equality matches null fields, so a
     # null key keeps its carry under a plain equi-join, and the window, the
     # summary and the join all use the same hash partitioning.
     split_hot = bool(keys) and blocking.hot_keys_only
-    if keys:
+    if reuse:
+        d = df
+        split_hot = split_hot and HOT in df.columns
+    elif keys:
         d = df.withColumn(KEY, F.struct(*[F.col(k) for k in keys]))
         if split_hot:
             if hot is None:
@@ -200,7 +208,9 @@ def ordered_prefix(df: DataFrame, order_col: str, prefixes: Sequence[Prefix],
     out = joined
     for i, p in enumerate(prefixes):
         out = out.withColumn(p.name, _combine(p.kind, F.col(f"_l{i}"), F.col(f"_c{i}")))
-    drop = [BLOCK, KEY, HOT] + [f"_l{i}" for i in range(len(prefixes))] + [f"_c{i}" for i in range(len(prefixes))]
+    drop = [f"_l{i}" for i in range(len(prefixes))] + [f"_c{i}" for i in range(len(prefixes))]
+    if not keep_blocks:
+        drop += [BLOCK, KEY, HOT]
     return out.drop(*drop)
 
 
