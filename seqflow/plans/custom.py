@@ -138,7 +138,7 @@ def custom_two_input_function(spark: SparkSession, root: str,
                              stats=stats, dedup_readings=True, blocking=blocking)
 
 
-# Reference statements: each callback job returns what its built-in twin does.
+# SQL stating what each callback job returns: the same as its built-in twin.
 CUSTOM_ROLLING_FOLD_SQL = ROLLING_MAX_READING_SQL
 CUSTOM_KEYED_PROCESS_FUNCTION_SQL = RISING_TEMPERATURE_ALERTS_SQL
 CUSTOM_TWO_INPUT_FUNCTION_SQL = FIRE_ALERTS_SQL

@@ -477,7 +477,7 @@ def rising_temperature_alerts_live(spark: SparkSession, root: str, linger_s: flo
     return sinks.read_table(spark, table).select("sensor_id", "fire_ms", "message")
 
 
-# Reference statements for a feed drained as one micro-batch (one file per
+# SQL stating what these jobs return for a feed drained as one micro-batch (one file per
 # table): no reading is behind the watermark, so nothing is dropped and every
 # window fires once with its full count.
 WINDOW_AVG_CELSIUS_STREAM_SQL = f"""
