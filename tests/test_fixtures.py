@@ -261,3 +261,23 @@ def test_ingest_routes_every_seq_once(spark, tmp_path):
     assert clean == [1, 7]
     assert rejected == {2: "null_sensor_id", 3: "null_ts", 4: "null_temperature",
                         5: "nan_temperature", 6: "null_sensor_id"}
+
+
+def test_reject_outputs_of_the_other_feeds(spark, tmp_path):
+    root = write_tables(
+        spark, str(tmp_path),
+        smoke_levels=[(1, None, 1, 0.81), (2, 5, 2, None), (3, None, 3, float("nan")), (4, 7, 4, 0.8)],
+        card_transactions=[(1, 10, 0, 1.0), (1, 10, 0, 1.0), (2, None, 0, 5.0), (3, 11, None, None)],
+        int_triples=[(1, [1, 2, 3]), (2, None), (3, []), (4, [1]), (5, [None, 1]), (6, [1, None]),
+                     (7, [1, 2, None, 4])])
+    smoke = ingest.smoke_level_routes(spark, root)
+    assert sorted(tuple(r) for r in smoke["levels"].collect()) == [(1, None, 1, "HIGH"), (4, 7, 4, "LOW")]
+    assert sorted((r.seq, r.reason) for r in smoke["rejected"].collect()) == [
+        (2, "null_measurement"), (3, "nan_measurement")]
+    txn = ingest.transaction_routes(spark, root)
+    assert sorted(r.txn_id for r in txn["transactions"].collect()) == [1, 3]
+    assert [(r.txn_id, r.reason) for r in txn["rejected"].collect()] == [(2, "null_account_id")]
+    tri = ingest.triple_routes(spark, root)
+    assert sorted((r.seq, r.key) for r in tri["usable"].collect()) == [(1, 1), (7, 1)]
+    assert sorted((r.seq, r.reason) for r in tri["rejected"].collect()) == [
+        (2, "null_vals"), (3, "too_short"), (4, "too_short"), (5, "null_key"), (6, "null_value")]

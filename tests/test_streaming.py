@@ -246,3 +246,58 @@ def test_fire_alert_stream_carries_level_across_batches(spark, scratch):
     drain(writer)
     assert_same_rows(sinks.read_table(spark, out).toPandas(),
                      control.fire_alerts(spark, batch_root).toPandas())
+
+
+def model_batched_revisions(batches, size=10000, delay=5000, lateness_ms=5000):
+    """Row-by-row model: every reading of a micro-batch sees the highest event
+    time of the earlier micro-batches minus the delay."""
+    seen, on, late, fired, max_ts = set(), {}, {}, [], None
+    for batch in batches:
+        wm = None if max_ts is None else max_ts - delay
+        for seq, sid, ts, _, temp in sorted(batch, key=lambda r: r[0]):
+            if seq in seen or sid is None or ts is None or temp is None or temp != temp:
+                continue
+            seen.add(seq)
+            end = (ts // size + 1) * size
+            key = (sid, end)
+            if wm is None or wm < end - 1:
+                on[key] = on.get(key, 0) + 1
+            elif wm < end - 1 + lateness_ms:
+                late[key] = late.get(key, 0) + 1
+                fired.append((sid, end, on.get(key, 0) + late[key]))
+            max_ts = ts if max_ts is None else max(max_ts, ts)
+    fired += [(sid, end, c) for (sid, end), c in on.items()]
+    first = {}
+    for sid, end, c in fired:
+        first[sid] = min(first.get(sid, (end, c)), (end, c))
+    return sorted((sid, end, c, "first" if first[sid] == (end, c) else "update") for sid, end, c in fired)
+
+
+def disordered_feed(n=48, seed=5):
+    """Made-up readings whose event times trail arrival by up to 15 s, so
+    micro-batches hold on-time, late-accepted and too-late rows."""
+    import numpy as np
+    rng = np.random.default_rng(seed)
+    appended = 1_772_438_400_000
+    rows = []
+    for i in range(n):
+        ts = 1000 * i - int(rng.integers(0, 15000))
+        rows.append({"seq": 10 * i, "sensor_id": ["hot", "hot", "a", "b"][int(rng.integers(0, 4))],
+                     "ts_ms": ts, "recv_ms": appended + i, "temperature": 50.0})
+    return pa.Table.from_pylist(rows, schema=pa.schema([
+        ("seq", pa.int64()), ("sensor_id", pa.string()), ("ts_ms", pa.int64()),
+        ("recv_ms", pa.int64()), ("temperature", pa.float64())]))
+
+
+def test_window_revisions_stream_restart_matches_model(spark, scratch):
+    feed, _ = _feed_and_batch(scratch, disordered_feed(), 12, t.READINGS)
+    out = os.path.join(scratch, "rev")
+    _restart_run(spark, feed, out, jobs.build_window_count_revisions, t.READINGS, first_files=5)
+    tables = {"on_time": f"{out}/on_time", "late": f"{out}/late_firings", "dropped": f"{out}/dropped"}
+    got = sorted(tuple(r) for r in jobs.read_window_count_revisions(spark, tables).collect())
+    batches = [pq.read_table(os.path.join(feed, f)).to_pylist() for f in sorted(os.listdir(feed))]
+    batches = [[(r["seq"], r["sensor_id"], r["ts_ms"], r["recv_ms"], r["temperature"]) for r in b]
+               for b in batches]
+    expected = model_batched_revisions(batches)
+    assert len(expected) > len({(r[0], r[1]) for r in expected})  # some windows re-fire
+    assert got == expected
