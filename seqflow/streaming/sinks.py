@@ -77,3 +77,9 @@ def run_live(writer, interval: str = "10 seconds") -> StreamingQuery:
     """Start a stream on a live feed: one micro-batch, and so one state
     checkpoint, every ``interval``."""
     return writer.trigger(processingTime=interval).start()
+
+
+def console(df: DataFrame, output_mode: str = "append"):
+    """A writer that prints every result row of a stream (for watching a live
+    job); pick the trigger and start it like any other writer."""
+    return df.writeStream.format("console").outputMode(output_mode).option("truncate", False)
