@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqflow.llm import bpe, decontaminate, language, minhash, sanitise, sharding, token_files, vectors
+from seqflow.llm import bpe, decontaminate, language, minhash, passages, sanitise, sharding, suffixes, token_files, vectors
 from seqflow.sources.sinks import job_folder
 
 END_OF_DOCUMENT = 2
@@ -75,3 +75,15 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their 5-word shingles."""
     return minhash.near_duplicates(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that recur."""
+    kept = passages.remove_repeated_passages(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes seen earlier."""
+    kept = suffixes.remove_repeated_strings(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
