@@ -69,7 +69,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
              .agg(F.collect_set("item_at").alias("places")).checkpoint())
     # Look at the words themselves, only of the documents found.
     keys = broadcast_if_small(found.select("key").distinct().checkpoint(), BROADCAST_MATCHES)
-    held = docs.withColumnRenamed(key, "key").join(keys, "key").select("key", _marked(F.col(text)).alias("words")).distinct()
+    held = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(keys, "key").select("key", _marked(F.col("text")).alias("words")).distinct()
     both = held.join(found, "key").join(items, "item")
     offsets = F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p, p + (WINDOW - 1)))))
     pairs = let(F.split("words", " "), lambda mine: let(F.split("item_words", " "), lambda theirs: F.transform(

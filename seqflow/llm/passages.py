@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seqflow.llm.repeats import STRETCHES, covered, rows_of, settle, stretches, with_places
+from seqflow.llm.repeats import STRETCHES, covered, rows_of, settle, stretches, with_spans, with_stretches
 from seqflow.llm.text import PrefixHashes, mix, pieces, words
 
 WINDOW = 35
@@ -97,27 +97,24 @@ def _windows(size: int):
     return cut
 
 
-def _remove(size: int):
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places = batch.column(3)
-            out = {"key": [], "n_words": [], "n_removed": [], "text": []}
-            for piece in pieces(batch.column(2)):
-                found = words(piece)
-                for i in range(piece.n_texts):
-                    a, b = found.bounds[i], found.bounds[i + 1]
-                    spans = places[piece.first + i].as_py() or []
-                    gone = covered(b - a, np.array([s["at"] for s in spans], np.int64), np.array([s["n"] + size - 1 for s in spans], np.int64))
-                    left = np.flatnonzero(~gone) + a
-                    out["n_words"].append(b - a)
-                    out["n_removed"].append(int(gone.sum()))
-                    data = piece.data[found.start[a]:found.end[b - 1]].tobytes() if b > a else b""
-                    base = found.start[a] if b > a else 0
-                    out["text"].append(b" ".join(data[s:e] for s, e in zip((found.start[left] - base).tolist(), (found.end[left] - base).tolist(), strict=True)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(out["n_words"], pa.int64()), pa.array(out["n_removed"], pa.int64()), pa.array(out["text"], pa.binary()).cast(pa.string())],
-                ["key", "n_words", "n_removed", "text"])
-    return remove
+def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        places = batch.column(3)
+        out = {"key": [], "n_words": [], "n_removed": [], "text": []}
+        for piece in pieces(batch.column(2)):
+            found = words(piece)
+            for i in range(piece.n_texts):
+                a, b = found.bounds[i], found.bounds[i + 1]
+                gone = covered(b - a, places[piece.first + i].as_py())
+                left = np.flatnonzero(~gone) + a
+                out["n_words"].append(b - a)
+                out["n_removed"].append(int(gone.sum()))
+                data = piece.data[found.start[a]:found.end[b - 1]].tobytes() if b > a else b""
+                base = found.start[a] if b > a else 0
+                out["text"].append(b" ".join(data[s:e] for s, e in zip((found.start[left] - base).tolist(), (found.end[left] - base).tolist(), strict=True)))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(out["n_words"], pa.int64()), pa.array(out["n_removed"], pa.int64()), pa.array(out["text"], pa.binary()).cast(pa.string())],
+            ["key", "n_words", "n_removed", "text"])
 
 
 def remove_repeated_passages(docs: DataFrame, size: int = WINDOW, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -131,10 +128,10 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW, key: str = "do
         raise ValueError(f"passages of {size} words are too short to have an anchor")
     rows = rows_of(docs, key, text)
     settled = settle(rows.mapInArrow(_find(size), STRETCHES), keep_first=False)
-    windows = with_places(rows, settled.open, ["at", "n"]).select("doc", "twin", "text", "places").mapInArrow(_windows(size), "doc long, twin long, at int, window long")
+    windows = with_stretches(rows, settled.open, ["at", "n"]).mapInArrow(_windows(size), "doc long, twin long, at int, window long")
     windows = windows.checkpoint()
     again = windows.groupBy("window").count().filter("count > 1").select("window")
     single = windows.join(again, "window").select("doc", "twin", "at", F.lit(1).alias("n"))
-    left = with_places(rows, settled.repeated.unionByName(single), ["at", "n"], "left").select("doc", "twin", "text", "places")
-    out = left.mapInArrow(_remove(size), "key long, n_words long, n_removed long, text string")
+    left = with_spans(rows, settled.repeated.unionByName(single), size)
+    out = left.mapInArrow(_remove, "key long, n_words long, n_removed long, text string")
     return out.select(F.when(F.col("key") != -1 << 62, F.col("key")).alias(key), "n_words", "n_removed", F.col("text").alias(text))

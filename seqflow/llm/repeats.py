@@ -9,9 +9,11 @@ at single windows; only stretches at the ends of repeats stay open.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,14 +89,42 @@ def settle(found: DataFrame, keep_first: bool) -> Settled:
     return Settled(repeated.select("doc", "twin", "at", "n"), kinds.join(several, "core").select("core", "first.*").checkpoint())
 
 
-def with_places(rows: DataFrame, places: DataFrame, columns: list[str], how: str = "inner") -> DataFrame:
-    """Join each text with the list ``places`` of its stretches."""
+def with_stretches(rows: DataFrame, places: DataFrame, columns: list[str]) -> DataFrame:
+    """Each text with the list ``places`` of its open stretches; texts without any are left out."""
     by_row = places.groupBy(*ROW).agg(F.collect_list(F.struct(*columns)).alias("places")).checkpoint()
+    return _joined(rows, by_row, "inner")
+
+
+def with_spans(rows: DataFrame, places: DataFrame, size: int) -> DataFrame:
+    """Each text with the list ``places`` of the spans ``at, end`` that its
+    repeated windows cover; null if it has none."""
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = []
+            for places in batch.column(2):
+                at, n = np.array([(p["at"].as_py(), p["n"].as_py()) for p in places]).T
+                order = np.argsort(at, kind="stable")
+                at, end = at[order], np.maximum.accumulate((at + n - 1 + size)[order])
+                first = np.append(True, at[1:] > end[:-1])
+                last = np.append(first[1:], True)
+                spans.append([{"at": a, "end": b} for a, b in zip(at[first].tolist(), end[last].tolist(), strict=True)])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(spans, pa.list_(pa.struct({"at": pa.int32(), "end": pa.int32()})))], [*ROW, "places"])
+
+    by_row = places.groupBy(*ROW).agg(F.collect_list(F.struct("at", "n")).alias("places"))
+    by_row = by_row.mapInArrow(merge, "doc long, twin long, places array<struct<at:int,end:int>>").checkpoint()
+    return _joined(rows, by_row, "left")
+
+
+def _joined(rows: DataFrame, by_row: DataFrame, how: str) -> DataFrame:
     size = by_row.agg(F.sum(F.size("places"))).first()[0] or 0
-    return rows.join(F.broadcast(by_row) if size <= BROADCAST_PLACES else by_row, ROW, how)
+    joined = rows.join(F.broadcast(by_row) if size <= BROADCAST_PLACES else by_row, ROW, how)
+    return joined.select(*ROW, "text", "places")
 
 
-def covered(n: int, at: np.ndarray, length: np.ndarray) -> np.ndarray:
+def covered(n: int, spans: list[dict] | None) -> np.ndarray:
     """Which of ``n`` symbols the spans cover."""
-    change = np.bincount(at, minlength=n + 1) - np.bincount(at + length, minlength=n + 1)
-    return np.cumsum(change[:n]) > 0
+    gone = np.zeros(n, bool)
+    for span in spans or []:
+        gone[span["at"]:span["end"]] = True
+    return gone

@@ -22,12 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seqflow.llm.repeats import STRETCHES, covered, rows_of, settle, stretches, with_places
+from seqflow.llm.repeats import STRETCHES, covered, rows_of, settle, stretches, with_spans, with_stretches
 from seqflow.llm.text import PrefixHashes, byte_hashes, mix, pieces
 
 SIZE = 100
 GRAM = 32
-SORT_BYTES = 4 << 20
+SORT_BYTES = 1 << 20
 CONTEXTS = "core long, doc long, twin long, at int, n int, anchor int, context binary"
 
 
@@ -175,21 +175,19 @@ def _sort(size: int):
     return sort
 
 
-def _remove(size: int):
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts, kept = np.zeros((3, len(batch)), np.int64), []
-            for i, (text, places) in enumerate(zip(batch.column(2), batch.column(3), strict=True)):
-                data = (text.as_py() or "").encode()
-                spans = places.as_py() or []
-                counts[0, i] = len(data)
-                if spans:
-                    gone = covered(len(data), np.array([s["at"] for s in spans]), np.array([s["n"] + size - 1 for s in spans]))
-                    counts[1:, i] = gone.sum(), (np.diff(gone.astype(np.int8), prepend=0) == 1).sum()
-                    data = np.frombuffer(data, np.uint8)[~gone].tobytes()
-                kept.append(data)
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, counts), pa.array(kept, pa.binary())], ["key", "n_bytes", "n_removed", "n_spans", "kept"])
-    return remove
+def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts, kept = np.zeros((3, len(batch)), np.int64), []
+        for i, (text, places) in enumerate(zip(batch.column(2), batch.column(3), strict=True)):
+            data = (text.as_py() or "").encode()
+            spans = places.as_py()
+            counts[0, i] = len(data)
+            if spans:
+                gone = covered(len(data), spans)
+                counts[1:, i] = gone.sum(), len(spans)
+                data = np.frombuffer(data, np.uint8)[~gone].tobytes()
+            kept.append(data)
+        yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, counts), pa.array(kept, pa.binary())], ["key", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def remove_repeated_strings(docs: DataFrame, size: int = SIZE, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -205,9 +203,9 @@ def remove_repeated_strings(docs: DataFrame, size: int = SIZE, key: str = "doc_i
         raise ValueError(f"strings must be longer than {GRAM} bytes")
     rows = rows_of(docs, key, text)
     settled = settle(rows.mapInArrow(_find(size), STRETCHES), keep_first=True)
-    contexts = with_places(rows, settled.open, ["core", "at", "n", "anchor"]).select("doc", "twin", "text", "places").mapInArrow(_cut(size), CONTEXTS)
+    contexts = with_stretches(rows, settled.open, ["core", "at", "n", "anchor"]).mapInArrow(_cut(size), CONTEXTS)
     contexts = contexts.distinct()  # repeated rows are one document
     single = contexts.repartition("core").sortWithinPartitions("core", "doc", "twin", "at").mapInArrow(_sort(size), "doc long, twin long, at int, n int").checkpoint()
-    left = with_places(rows, settled.repeated.unionByName(single), ["at", "n"], "left").select("doc", "twin", "text", "places")
-    out = left.mapInArrow(_remove(size), "key long, n_bytes long, n_removed long, n_spans long, kept binary")
+    left = with_spans(rows, settled.repeated.unionByName(single), size)
+    out = left.mapInArrow(_remove, "key long, n_bytes long, n_removed long, n_spans long, kept binary")
     return out.withColumn("key", F.when(F.col("key") != -1 << 62, F.col("key"))).withColumnRenamed("key", key)
