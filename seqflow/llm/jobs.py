@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqflow.llm import bpe, decontaminate, language, minhash, passages, sanitise, sharding, suffixes, token_files, vectors
+from seqflow.session import ensure_checkpoint_dir
 from seqflow.sources.sinks import job_folder
 
 END_OF_DOCUMENT = 2
@@ -15,6 +16,7 @@ SHARDS = [f"shard-{i:03d}" for i in range(128)]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
