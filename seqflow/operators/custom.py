@@ -85,7 +85,7 @@ def flat_map(df: DataFrame, fn: Callable[[Row], list], schema: StructType) -> Da
 # ----------------------------------------------------------- rolling fold
 
 def rolling_fold(df: DataFrame, key: str, order_col: str,
-                 reduce: Callable[[Row, Row], Row], *, associative: bool = True,
+                 reduce: Callable[[Row, Row], Row], *, associative: bool = False,
                  stats: DataFrame | None = None,
                  blocking: Blocking = DEFAULT_BLOCKING) -> DataFrame:
     """Fold each key's rows in ``order_col`` order with ``reduce(acc, row)``

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from seqflow.plans import inputs
 from seqflow.sources import tables as t
-from seqflow.sources.sinks import job_folder
+from seqflow.sources.sinks import job_folder, write_outputs
 
 CLEAN_COLUMNS = ["seq", "sensor_id", "ts_ms", "recv_ms", "temperature"]
 
@@ -75,8 +75,14 @@ WHERE sensor_id IS NULL OR ts_ms IS NULL OR temperature IS NULL OR isnan(tempera
 """
 
 
+def _write_routes(spark: SparkSession, job: str, routes: dict, main: str) -> DataFrame:
+    """Write the accepted and the rejected rows, each to its own table, and
+    return the accepted ones as written."""
+    return spark.read.parquet(write_outputs(routes, job_folder(spark, job))[main])
+
+
 def ingest_smoke_levels(spark: SparkSession, root: str) -> DataFrame:
-    return inputs.clean_smoke(spark, root)
+    return _write_routes(spark, "smoke_levels", smoke_level_routes(spark, root), "levels")
 
 
 def smoke_level_routes(spark: SparkSession, root: str) -> dict:
@@ -91,7 +97,7 @@ FROM smoke_levels WHERE measurement IS NOT NULL AND NOT isnan(measurement)
 
 
 def ingest_card_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return inputs.clean_transactions(spark, root)
+    return _write_routes(spark, "card_transactions", transaction_routes(spark, root), "transactions")
 
 
 def transaction_routes(spark: SparkSession, root: str) -> dict:
@@ -105,7 +111,7 @@ SELECT DISTINCT txn_id, account_id, ts_ms, amount FROM card_transactions WHERE a
 
 
 def ingest_int_triples(spark: SparkSession, root: str) -> DataFrame:
-    return inputs.clean_triples(spark, root)
+    return _write_routes(spark, "int_triples", triple_routes(spark, root), "usable")
 
 
 def triple_routes(spark: SparkSession, root: str) -> dict:

@@ -271,13 +271,11 @@ def jittered_window_count_revisions(spark: SparkSession, root: str) -> DataFrame
 
 def window_count_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Upsert every firing into a table keyed by sensor and window end, one
-    batch per label kind, then apply the update batch again as a replay;
-    return the table."""
+    batch per label kind; return the table."""
     firings = _firings(spark, root, "key")
     table = UpsertTable(spark, job_folder(spark, "window_count_latest"), merge_window_counts)
     table.apply(firings.filter(F.col("kind") == "first"), 0)
     table.apply(firings.filter(F.col("kind") == "update"), 1)
-    table.apply(firings.filter(F.col("kind") == "update"), 1)
     return table.read()
 
 

@@ -101,12 +101,13 @@ def latest_readings(readings: DataFrame, current: DataFrame | None = None) -> Da
 
 
 def latest_reading_per_sensor(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert the readings into a table keyed by sensor_id (applied twice,
-    as a replay would) and return the table."""
+    """Upsert the readings into a table keyed by sensor_id, the earlier half of
+    the log first and the later half into the table that this made."""
     rows = t.valid_reading_rows(inputs.raw_readings(spark, root))
     table = UpsertTable(spark, job_folder(spark, "latest_reading"), latest_readings_merge)
-    table.apply(rows, 0)
-    table.apply(rows, 0)
+    middle = rows.agg((F.min("seq") / 2 + F.max("seq") / 2).cast("long")).first()[0] or 0
+    table.apply(rows.filter(F.col("seq") <= middle), 0)
+    table.apply(rows.filter(F.col("seq") > middle), 1)
     return table.read().select("sensor_id", "seq", "ts_ms", "recv_ms", "temperature")
 
 

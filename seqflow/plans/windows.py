@@ -105,14 +105,15 @@ FROM valid GROUP BY 1, 2
 
 
 def distinct_sensors_per_window_approx(spark: SparkSession, root: str, size_ms: int = 60000,
-                                       rsd: float = 0.01) -> DataFrame:
-    """Readings and an HLL++ estimate of distinct sensors per window. With a
-    1% relative standard deviation the 5% error bound holds with a wide
-    margin; small windows are counted exactly by the sketch's sparse mode."""
+                                       log_buckets: int = 14) -> DataFrame:
+    """Readings and a HyperLogLog estimate of distinct sensors per window. With
+    2^14 buckets the standard error is under 1%, and the sketch keeps the
+    hashes of a small window's sensors as they are, so few sensors are told
+    apart exactly."""
     r = inputs.clean_readings(spark, root)
     return (r.groupBy(window_end_ms("ts_ms", size_ms).alias("window_end_ms"))
             .agg(F.count(F.lit(1)).alias("readings"),
-                 F.approx_count_distinct("sensor_id", rsd).cast("double").alias("approx_sensors")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("sensor_id", F.lit(log_buckets))).cast("double").alias("approx_sensors")))
 
 
 def temperature_quantiles_per_sensor_approx(spark: SparkSession, root: str,

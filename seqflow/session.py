@@ -50,6 +50,13 @@ def shared_dir(spark: SparkSession) -> str:
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/seqflow"
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Let jobs cut lineage with ``checkpoint()`` in the folder that the cluster
+    names; only if it names none, in one under :func:`shared_dir`."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
+
+
 def materialize(df):
     """Write an intermediate that several branches of a job read to the
     shared checkpoint folder and read it back, cutting its lineage: each

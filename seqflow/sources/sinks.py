@@ -87,4 +87,6 @@ class UpsertTable:
     def apply(self, batch: DataFrame, n: int) -> None:
         """Merge ``batch`` into version ``n - 1`` and write version ``n``."""
         current = self.read(n - 1) if n > 0 else None
+        if n > 0 and current is None:
+            raise FileNotFoundError(f"version {n - 1} of {self.path} is missing; merging without it would lose its rows")
         self.merge(current, batch).write.mode("overwrite").parquet(self._version_path(n))

@@ -40,20 +40,17 @@ def stream_source(spark: SparkSession, root: str, name: str,
                                max_files_per_trigger)
 
 
-# Replayed copies of a log row are identical, append time included, and the
-# log's append time never decreases along seq. Deduplicating on seq within a
-# watermark on append time therefore keeps only recent seqs in state: a copy
-# replayed within the horizon meets its original's state, and an older copy is
-# behind the watermark and dropped as late, which is also right for a copy.
-# (Append times are wall-clock times of the log, far after the epoch, where
-# Spark's initial watermark sits.)
-REPLAY_HORIZON = "1 hour"
+# By default every seq ever seen is kept in state (RocksDB, on disk), which is
+# exact however late a copy or a reading arrives. A feed known to be appended in
+# order may name a horizon: state then holds recent append times only, and
+# rows further behind than that are taken for copies.
+REPLAY_HORIZON = None
 
 
 def collapse_replays(raw: DataFrame, horizon: str | None = REPLAY_HORIZON) -> DataFrame:
-    """One row per seq across micro-batches. ``horizon=None`` keeps every
-    seq ever seen in state (exact for any arrival order, unbounded state)."""
+    """One row per seq across micro-batches, whatever the order of arrival."""
     if horizon is None:
+        stateful.use_rocksdb_state(raw.sparkSession)
         return raw.dropDuplicates(["seq"])
     return (raw.withColumn("_append_time", F.timestamp_millis("recv_ms"))
             .withWatermark("_append_time", horizon)
@@ -443,8 +440,7 @@ def build_rising_alerts_live(raw: DataFrame, out: str, timer_ms: int = 500,
     return writer.trigger(processingTime=trigger_interval), table
 
 
-def rising_temperature_alerts_live(spark: SparkSession, root: str, linger_s: float = 3.0,
-                                   max_wait_s: float = 120.0) -> DataFrame:
+def rising_temperature_alerts_live(spark: SparkSession, root: str, linger_s: float = 3.0) -> DataFrame:
     """Run the live job until the feed is processed, give pending timers
     ``linger_s`` seconds of wall clock to fire, then stop it. (Processing-
     time timers keep a query busy, so it is stopped rather than drained.)"""
@@ -455,8 +451,7 @@ def rising_temperature_alerts_live(spark: SparkSession, root: str, linger_s: flo
     writer, table = build_rising_alerts_live(stream_source(spark, root, t.READINGS), out)
     query = writer.start()
     try:
-        deadline = time.time() + max_wait_s
-        while time.time() < deadline and query.isActive:
+        while query.isActive:
             rows = [p.get("numInputRows", 0) for p in query.recentProgress]
             status = query.status
             idle = not status.get("isDataAvailable") and not status.get("isTriggerActive")
@@ -466,7 +461,7 @@ def rising_temperature_alerts_live(spark: SparkSession, root: str, linger_s: flo
                 break
             time.sleep(0.5)
         time.sleep(linger_s)
-        while query.isActive and query.status.get("isTriggerActive") and time.time() < deadline:
+        while query.isActive and query.status.get("isTriggerActive"):
             time.sleep(0.05)
     finally:
         query.stop()
@@ -508,30 +503,34 @@ FROM c
 ACCOUNT_ALERT_SINK = "account_alerts"
 
 
-def build_account_alert_sink(raw: DataFrame, out: str, ordered_ids: bool = True):
+ID_RANGE = 1_000_000
+ALERT_SINK_SCHEMA = "txn_id long, id long, id_range long"
+
+
+def build_account_alert_sink(raw: DataFrame, out: str):
     """The fraud job's entry point: one alert per distinct transaction with an
     account, written to the named alert table.
 
-    Transaction ids grow with the order of first delivery, so with
-    ``ordered_ids`` a redelivery is a row whose id is not above the highest
-    id of earlier micro-batches: a ledger row per batch replaces a state
-    entry per transaction. ``ordered_ids=False`` keeps every id in state.
+    A redelivery is a transaction that an earlier micro-batch has written. The
+    table is partitioned by ranges of ids, so a batch reads back only the
+    ranges it touches, and ids may come in any order.
     """
-    rows = raw.filter(F.col("account_id").isNotNull()).select("txn_id", "account_id")
+    rows = raw.filter(F.col("account_id").isNotNull()).select("txn_id", F.col("account_id").alias("id"))
     table = f"{out}/{ACCOUNT_ALERT_SINK}"
-    if not ordered_ids:
-        alerts = rows.dropDuplicates(["txn_id"]).select("txn_id", F.col("account_id").alias("id"))
-        writer = (alerts.writeStream.queryName(ACCOUNT_ALERT_SINK)
-                  .foreachBatch(lambda b, i: sinks.write_batch(b, table, i))
-                  .option("checkpointLocation", f"{out}/_checkpoint"))
-        return writer, table
-    seen = BatchWatermark(f"{out}/_delivered", 0, ts_col="txn_id")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        highest = seen.before(batch.sparkSession, batch_id)
-        fresh = batch.filter(highest.isNull() | (F.col("txn_id") > highest)).dropDuplicates(["txn_id"])
-        sinks.write_batch(fresh.select("txn_id", F.col("account_id").alias("id")), table, batch_id)
-        seen.record(batch, batch_id)
+        spark = batch.sparkSession
+        batch = batch.dropDuplicates(["txn_id"]).withColumn("id_range", F.floor(F.col("txn_id") / ID_RANGE)).persist()
+        try:
+            low, high = batch.agg(F.min("id_range"), F.max("id_range")).first()
+            fresh = batch
+            if low is not None and path_exists(spark, table):
+                earlier = (spark.read.schema(f"{ALERT_SINK_SCHEMA}, {sinks.BATCH_COL} long").parquet(table)
+                           .filter(F.col("id_range").between(low, high) & (F.col(sinks.BATCH_COL) < batch_id)))
+                fresh = batch.join(earlier.select("txn_id"), "txn_id", "left_anti")
+            sinks.write_batch(fresh, table, batch_id, partition_by=["id_range"])
+        finally:
+            batch.unpersist()
 
     writer = (rows.writeStream.queryName(ACCOUNT_ALERT_SINK).foreachBatch(run)
               .option("checkpointLocation", f"{out}/_checkpoint"))
@@ -542,7 +541,7 @@ def account_alert_sink(spark: SparkSession, root: str) -> DataFrame:
     out = sinks.run_folder(spark, "account_alert_sink")
     writer, table = build_account_alert_sink(stream_source(spark, root, t.TRANSACTIONS), out)
     sinks.run_until_drained(writer)
-    return sinks.read_table(spark, table).select("txn_id", "id")
+    return spark.read.schema(ALERT_SINK_SCHEMA).parquet(table).select("txn_id", "id")
 
 
 __all__ = [

@@ -21,9 +21,9 @@ from seqflow.session import shared_dir
 BATCH_COL = "batch_id"
 
 
-def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, table_path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch of a table, replacing an earlier attempt of it."""
-    df.write.mode("overwrite").parquet(f"{table_path}/{BATCH_COL}={batch_id}")
+    df.write.mode("overwrite").parquet(f"{table_path}/{BATCH_COL}={batch_id}", partitionBy=partition_by)
 
 
 def route_batches(routes: Callable[[DataFrame], dict], tables: dict) -> Callable:

@@ -276,6 +276,12 @@ class LiveSustainedRise(StatefulProcessor):
         now = timerValues.getCurrentProcessingTimeInMs()
         state = self.state.get() if self.state.exists() else None
         prev, due, last = (None, None, None) if state is None else state
+        if due is not None and due <= now:
+            # New rows are handed over before expired timers. This one was due
+            # before them, so nothing in them can cancel it.
+            self.handle.deleteTimer(due)
+            yield self._alert(key[0], due)
+            due = None
         for seq, temp in zip(pdf["seq"], pdf["temperature"]):
             seq, temp = int(seq), float(temp)
             if last is not None and seq <= last:
@@ -290,17 +296,17 @@ class LiveSustainedRise(StatefulProcessor):
                     self.handle.registerTimer(due)
             prev = temp
         self.state.update((prev, due, last))
-        return
-        yield
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        sid = key[0]
-        at = expiredTimerInfo.getExpiryTimeInMs()
-        head, tail = RISING_ALERT_TEMPLATE
         if self.state.exists():
             prev, _, last = self.state.get()
             self.state.update((prev, None, last))
-        yield pd.DataFrame({"sensor_id": [sid], "fire_ms": [at], "message": [head + sid + tail]})
+        yield self._alert(key[0], expiredTimerInfo.getExpiryTimeInMs())
+
+    @staticmethod
+    def _alert(sensor_id: str, at: int) -> pd.DataFrame:
+        head, tail = RISING_ALERT_TEMPLATE
+        return pd.DataFrame({"sensor_id": [sensor_id], "fire_ms": [at], "message": [head + sensor_id + tail]})
 
     def close(self) -> None:
         pass

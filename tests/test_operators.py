@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from conftest import assert_same_rows, data_dir
+from conftest import assert_same_rows, data_dir, write_tables
 from seqflow.operators.alerts import timer_chain
 from seqflow.operators.ordered import Blocking, Prefix, ordered_prefix
-from seqflow.plans import alerts, control, custom, lateness, rolling, windows
+from seqflow.plans import alerts, control, custom, ingest, lateness, rolling, windows
+from seqflow.sources.sinks import UpsertTable
 
 
 def odd_root():
@@ -110,8 +111,9 @@ def test_column_jobs_stay_jvm_side_and_push_filters(spark):
                 control.fire_alerts, alerts.rising_temperature_alerts]:
         plan = _plan(job(spark, root))
         assert "Python" not in plan and "ArrowEval" not in plan, job.__name__
-        assert "PushedFilters: [IsNotNull(sensor_id), IsNotNull(ts_ms), IsNotNull(temperature)" in plan \
-            or job is control.fire_alerts, job.__name__
+        assert "PushedFilters: [IsNotNull(sensor_id), IsNotNull(ts_ms), IsNotNull(temperature)" in plan, job.__name__
+        if job is control.fire_alerts:
+            assert "GreaterThan(temperature,100.0)" in plan
 
 
 @pytest.mark.parametrize("job", [windows.window_avg_celsius, lateness.late_row_classification,
@@ -156,3 +158,22 @@ def test_map_and_flat_map_reproduce_column_jobs(spark):
                           StructField("ts_ms", LongType()), StructField("celsius", DoubleType())])
     assert_same_rows(map_rows(readings, celsius, cschema).toPandas(),
                      transforms.readings_celsius(spark, root).toPandas())
+
+
+def test_two_sensors_are_counted_as_two(spark, scratch):
+    rows = [(i, sensor, 1_000, 1_000, 70.0) for i, sensor in enumerate(["sensor_63", "sensor_319"])]
+    found = windows.distinct_sensors_per_window_approx(spark, write_tables(spark, scratch, sensor_readings=rows)).collect()
+    assert [round(r.approx_sensors) for r in found] == [2]
+
+
+def test_upsert_refuses_to_merge_into_a_missing_version(spark, scratch):
+    table = UpsertTable(spark, f"{scratch}/table", lambda current, batch: batch)
+    with pytest.raises(FileNotFoundError):
+        table.apply(spark.range(3), 4)
+
+
+def test_ingest_writes_what_it_rejects(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ingest, "job_folder", lambda spark, job: f"{scratch}/{job}")
+    root = write_tables(spark, scratch, int_triples=[(1, [1, 2, 3]), (2, None), (3, [1])])
+    assert [r.seq for r in ingest.ingest_int_triples(spark, root).collect()] == [1]
+    assert {r.seq for r in spark.read.parquet(f"{scratch}/int_triples/rejected").collect()} == {2, 3}

@@ -116,14 +116,23 @@ def test_account_alert_sink_ignores_redeliveries(spark, scratch):
         os.utime(p, (1_000_000 + i, 1_000_000 + i))  # keep the files in delivery order
     from seqflow.plans import alerts
     expected = alerts.account_alerts(spark, root).toPandas()
-    for ordered_ids in (True, False):
-        writer, out = jobs.build_account_alert_sink(
-            t.read_table_stream(spark, feed, t.TRANSACTIONS, 1),
-            os.path.join(scratch, f"a{ordered_ids}"), ordered_ids=ordered_ids)
-        drain(writer)
-        got = sinks.read_table(spark, out)
-        assert got.count() == got.select("txn_id").distinct().count()
-        assert_same_rows(got.toPandas(), expected)
+    writer, out = jobs.build_account_alert_sink(t.read_table_stream(spark, feed, t.TRANSACTIONS, 1), os.path.join(scratch, "a"))
+    drain(writer)
+    got = sinks.read_table(spark, out).select("txn_id", "id")
+    assert got.count() == got.select("txn_id").distinct().count()
+    assert_same_rows(got.toPandas(), expected)
+
+
+def test_account_alert_sink_takes_ids_in_any_order(spark, scratch):
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    for i, ids in enumerate([(1, 4), (2, 3), (4, 5_000_000), (1,)]):
+        rows = [(n, 7, 0, 1.0) for n in ids]
+        pq.write_table(pa.table(dict(zip(["txn_id", "account_id", "ts_ms", "amount"], zip(*rows)))), os.path.join(feed, f"{i}.parquet"))
+        os.utime(os.path.join(feed, f"{i}.parquet"), (1_000_000 + i, 1_000_000 + i))
+    writer, out = jobs.build_account_alert_sink(t.read_table_stream(spark, feed, t.TRANSACTIONS, 1), os.path.join(scratch, "a"))
+    drain(writer)
+    assert sorted(r.txn_id for r in sinks.read_table(spark, out).collect()) == [1, 2, 3, 4, 5_000_000]
 
 
 def test_late_data_streams_one_reading_per_batch_equal_batch(spark, scratch, odd_readings):
