@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 UNKNOWN = "und"
-SAMPLE_TEXTS = 8_000
+SAMPLE_TEXTS = 3_000
 ENTRIES = 30_000
 GRAM_SIZES = (5, 4, 3, 2, 1)
 CACHED_WORDS = 300_000
