@@ -11,8 +11,7 @@ words and n-grams of each language, from a bounded sample of labelled texts.
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -39,32 +38,25 @@ class LanguageModel:
         self.words = words
         self.grams = grams
 
-    def word_score(self, word: str) -> np.ndarray:
+    def word_score(self, word: str) -> list[float]:
         known = self.words.get(word)
         if known is not None:
-            return np.array(known)
+            return known
         for size in GRAM_SIZES:
-            found = [self.grams[word[i:i + size]] for i in range(len(word) - size + 1) if word[i:i + size] in self.grams]
+            found = [g for g in (self.grams.get(word[i:i + size]) for i in range(len(word) - size + 1)) if g]
             if found:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages))
+                return [sum(column) / len(found) for column in zip(*found)]
+        return [0.0] * len(self.languages)
 
-    def scorer(self):
+    def scorer(self) -> Callable[[str | None], tuple[str, float]]:
         """A function from texts to (language, probability)."""
-        scores: dict[str, np.ndarray] = {}
+        scores = WordScores(self)
 
         def score(text: str | None) -> tuple[str, float]:
-            counts = Counter(LETTERS.findall((text or "").lower()))
-            if not counts or not self.languages:
+            words = LETTERS.findall((text or "").lower())
+            if not words or not self.languages:
                 return UNKNOWN, 0.0
-            if len(scores) > CACHED_WORDS:
-                scores.clear()
-            total = np.zeros(len(self.languages))
-            for word, n in counts.items():
-                if word not in scores:
-                    scores[word] = self.word_score(word)
-                total += n * scores[word]
-            mean = total / sum(counts.values()) * SHARPNESS
+            mean = scores.mean(words) * SHARPNESS
             odds = np.exp(mean - mean.max())
             best = int(np.argmax(odds))  # of equals, the first in alphabetical order
             return self.languages[best], float(odds[best] / odds.sum())
@@ -72,6 +64,28 @@ class LanguageModel:
         return score
 
 
+class WordScores(dict):
+    """Rows of a matrix that holds the scores of the words seen so far."""
+
+    def __init__(self, model: LanguageModel):
+        super().__init__()
+        self.model = model
+        self.matrix = np.zeros((CACHED_WORDS, len(model.languages)))
+
+    def __missing__(self, word: str) -> int:
+        if len(self) == len(self.matrix):
+            self.matrix = np.resize(self.matrix, (2 * len(self), self.matrix.shape[1]))
+        row = self[word] = len(self)
+        self.matrix[row] = self.model.word_score(word)
+        return row
+
+    def mean(self, words: list[str]) -> np.ndarray:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        return self.matrix[rows].mean(axis=0)
+
+
 def _log_frequencies(counts: DataFrame, languages: list[str]) -> dict[str, list[float]]:
     """The ``ENTRIES`` most frequent terms of each language, as log frequencies
     relative to the mean over languages. Takes ``language, term, n``."""
