@@ -141,7 +141,8 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
         return found
     # Texts with such a term are few; they are told apart by hash, so copies share the work.
     rows = found.withColumn("_print", F.xxhash64(text))
-    telling = (rows.select("_print", F.explode(_words(F.col(text))).alias("term")).distinct().join(broadcast_if_small(terms, BROADCAST_TERMS), "term")
+    telling = (rows.select("_print", F.explode(_words(F.col(text))).alias("term"))
+               .join(broadcast_if_small(terms, BROADCAST_TERMS), "term")
                .groupBy("_print").pivot("action", ["generalise", "remove"]).agg(F.array_join(F.array_sort(F.collect_set("term")), "|"))).checkpoint()
     rows = rows.join(broadcast_if_small(telling, BROADCAST_TERMS), "_print", "left")
     more = []
