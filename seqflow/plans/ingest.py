@@ -123,3 +123,34 @@ INGEST_INT_TRIPLES_SQL = """
 SELECT seq, vals[1] AS key, vals FROM int_triples
 WHERE vals IS NOT NULL AND len(vals) >= 2 AND vals[1] IS NOT NULL AND vals[2] IS NOT NULL
 """
+
+
+def rejected_feed_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Write what the smoke, transaction and triple ingests turn away to one
+    quarantine table, with feed, id and reason, for repair and replay."""
+    feeds = [(t.SMOKE, "seq", t.rejected_smoke_levels), (t.TRANSACTIONS, "txn_id", t.rejected_transactions),
+             (t.TRIPLES, "seq", t.rejected_triples)]
+    rejected = None
+    for feed, key, reject in feeds:
+        rows = reject(t.read_table(spark, root, feed)).withColumnsRenamed({key: "ref_id"}).withColumn("feed", F.lit(feed))
+        rejected = rows if rejected is None else rejected.unionByName(rows, allowMissingColumns=True)
+    columns = ["feed", "ref_id", "reason", "ts_ms", "recv_ms", "amount", "vals"]
+    path = write_outputs({"rejected": rejected.select(*columns)}, job_folder(spark, "feeds"))["rejected"]
+    return spark.read.parquet(path)
+
+
+REJECTED_FEED_ROWS_SQL = """
+SELECT 'smoke_levels' AS feed, seq AS ref_id,
+       CASE WHEN measurement IS NULL THEN 'null_measurement' ELSE 'nan_measurement' END AS reason,
+       ts_ms, recv_ms, NULL::DOUBLE AS amount, NULL::INT[] AS vals
+FROM smoke_levels WHERE measurement IS NULL OR isnan(measurement)
+UNION ALL
+SELECT DISTINCT 'card_transactions', txn_id, 'null_account_id', ts_ms, NULL, amount, NULL
+FROM card_transactions WHERE account_id IS NULL
+UNION ALL
+SELECT 'int_triples', seq,
+       CASE WHEN vals IS NULL THEN 'null_vals' WHEN len(vals) < 2 THEN 'too_short'
+            WHEN vals[1] IS NULL THEN 'null_key' ELSE 'null_value' END,
+       NULL, NULL, NULL, vals
+FROM int_triples WHERE vals IS NULL OR len(vals) < 2 OR vals[1] IS NULL OR vals[2] IS NULL
+"""
