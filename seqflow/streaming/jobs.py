@@ -461,7 +461,10 @@ def rising_temperature_alerts_live(spark: SparkSession, root: str, linger_s: flo
                 break
             time.sleep(0.5)
         time.sleep(linger_s)
-        while query.isActive and query.status.get("isTriggerActive"):
+        # Let the micro-batch that is running end; timers start new ones for ever.
+        last = query.lastProgress["batchId"] if query.lastProgress else None
+        while (query.isActive and query.status.get("isTriggerActive")
+               and query.lastProgress and query.lastProgress["batchId"] == last):
             time.sleep(0.05)
     finally:
         query.stop()
