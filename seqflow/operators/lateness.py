@@ -70,6 +70,13 @@ def on_time_counts(classified: DataFrame, key: str = "sensor_id") -> DataFrame:
             .groupBy(key, "window_end_ms").agg(F.count(F.lit(1)).alias("cnt")))
 
 
+def lateness_counts(classified: DataFrame, key: str = "sensor_id") -> DataFrame:
+    """Per key, its rows and how many are of each status or behind the watermark."""
+    count_of = lambda status: F.count_if(F.col("status") == F.lit(status)).alias(status)
+    return classified.groupBy(key).agg(F.count(F.lit(1)).alias("readings"), count_of(ON_TIME), count_of(LATE_ACCEPTED),
+                                       count_of(TOO_LATE), F.count_if("flagged").alias("flagged"))
+
+
 def window_count_firings(classified: DataFrame, *, key: str = "sensor_id",
                          label_scope: str = "key", stats: DataFrame | None = None,
                          blocking: Blocking = DEFAULT_BLOCKING) -> DataFrame:

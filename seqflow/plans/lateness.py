@@ -23,14 +23,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqflow.functions.columns import jitter_offset, late_reading_message
+from seqflow.functions.columns import fahrenheit_to_celsius, jitter_offset, late_reading_message, window_end_ms
 from seqflow.operators.lateness import (LATE_ACCEPTED, ON_TIME, TOO_LATE,
-                                        classify_lateness, late_tap, on_time_counts,
+                                        classify_lateness, late_tap, lateness_counts, on_time_counts,
                                         window_count_firings, with_watermark_ms)
-from seqflow.operators.ordered import DEFAULT_BLOCKING, Blocking
+from seqflow.operators.ordered import DEFAULT_BLOCKING, Blocking, Prefix, ordered_prefix
 from seqflow.operators.upsert import merge_window_counts
 from seqflow.plans import inputs
-from seqflow.plans.sql_common import VALID_READINGS, jitter, watermark, window_end
+from seqflow.plans.sql_common import CELSIUS, VALID_READINGS, jitter, watermark, window_end
 from seqflow.session import materialize
 from seqflow.sources.sinks import UpsertTable, job_folder, write_outputs
 from seqflow.sources import tables as t
@@ -159,18 +159,7 @@ SELECT * FROM c
 
 
 def lateness_summary_by_sensor(spark: SparkSession, root: str) -> DataFrame:
-    cls = classified_readings(spark, root)
-
-    def count_if(cond, name):
-        return F.count(F.when(cond, F.lit(1))).alias(name)
-
-    s = F.col("status")
-    return cls.groupBy("sensor_id").agg(
-        F.count(F.lit(1)).alias("readings"),
-        count_if(s == F.lit(ON_TIME), "on_time"),
-        count_if(s == F.lit(LATE_ACCEPTED), "late_accepted"),
-        count_if(s == F.lit(TOO_LATE), "too_late"),
-        count_if(F.col("flagged"), "flagged"))
+    return lateness_counts(classified_readings(spark, root))
 
 
 LATENESS_SUMMARY_BY_SENSOR_SQL = f"""
@@ -307,3 +296,63 @@ WINDOW_COUNT_LATEST_UPSERT_SQL = f"""
 WITH r AS ({WINDOW_COUNT_REVISIONS_SQL})
 SELECT sensor_id, window_end_ms, max(cnt) AS cnt, count(*) AS revisions FROM r GROUP BY 1, 2
 """
+
+
+# ---------------------------------------------------- choice of delay, backfill
+
+def watermark_delay_curve(spark: SparkSession, root: str, size_ms: int = SIZE_MS,
+                          blocking: Blocking = DEFAULT_BLOCKING) -> DataFrame:
+    """How many readings a window count keeps at each watermark delay, in whole
+    seconds; only delays that some reading needs are listed."""
+    rows = readings_with_watermark(spark, root, 0, blocking=blocking)
+    behind = F.col("wm_ms") - window_end_ms("ts_ms", size_ms) + 1
+    needed = F.greatest(F.coalesce(F.floor(behind / 1000) + 1, F.lit(0)), F.lit(0)).cast("long")
+    curve = materialize(rows.groupBy(needed.alias("delay_s")).agg(F.count(F.lit(1)).alias("readings")))
+    kept = ordered_prefix(curve, "delay_s", [Prefix("kept", "sum", F.col("readings"))], blocking=blocking)
+    return kept.select("delay_s", "readings", "kept", (F.col("kept") / curve.agg(F.sum("readings")).scalar()).alias("kept_share"))
+
+
+WATERMARK_DELAY_CURVE_SQL = f"""
+WITH {VALID_READINGS},
+w AS (SELECT {watermark('ts_ms', 0)} - {window_end('ts_ms', SIZE_MS)} + 1 AS behind FROM valid),
+d AS (SELECT CASE WHEN behind >= 0 THEN behind // 1000 + 1 ELSE 0 END AS delay_s, count(*) AS readings FROM w GROUP BY 1)
+SELECT delay_s, readings, (sum(readings) OVER (ORDER BY delay_s))::BIGINT AS kept,
+       sum(readings) OVER (ORDER BY delay_s) / sum(readings) OVER () AS kept_share FROM d
+"""
+
+
+def merge_corrections(published: DataFrame | None, new: DataFrame) -> DataFrame:
+    """The published averages with corrected ones in their place."""
+    if published is None:
+        return new
+    key = ["sensor_id", "window_end_ms"]
+    return published.join(new, key, "left_anti").unionByName(new)
+
+
+def window_avg_celsius_backfill(spark: SparkSession, root: str, size_ms: int = 1000, delay_ms: int = DELAY_MS,
+                                blocking: Blocking = DEFAULT_BLOCKING) -> DataFrame:
+    """Windows that lost readings to the watermark: the average as published, the
+    one over all readings, and how many were dropped. The corrections are merged
+    into the table of published averages, which ends complete."""
+    cls = classified_readings(spark, root, size_ms=size_ms, delay_ms=delay_ms, lateness_ms=0, blocking=blocking)
+    celsius, on_time = fahrenheit_to_celsius("temperature"), F.col("status") == ON_TIME
+    windows = materialize(cls.groupBy("sensor_id", "window_end_ms").agg(
+        F.avg(F.when(on_time, celsius)).alias("published_avg"), F.avg(celsius).alias("avg_celsius"),
+        F.count_if(~on_time).alias("dropped")))
+    corrections = windows.filter("dropped > 0")
+    averages = UpsertTable(spark, f"{job_folder(spark, 'window_avg_celsius')}/averages", merge_corrections)
+    key = ["sensor_id", "window_end_ms"]
+    averages.apply(windows.filter(F.col("published_avg").isNotNull()).select(*key, F.col("published_avg").alias("avg_celsius")), 0)
+    averages.apply(corrections.select(*key, "avg_celsius"), 1)
+    return corrections
+
+
+WINDOW_AVG_CELSIUS_BACKFILL_SQL = f"""
+WITH {VALID_READINGS},
+w AS (SELECT sensor_id, {CELSIUS} AS celsius, {window_end('ts_ms', 1000)} AS window_end_ms,
+             {watermark('ts_ms', DELAY_MS)} AS wm_ms FROM valid),
+d AS (SELECT *, coalesce(wm_ms >= window_end_ms - 1, false) AS late FROM w)
+SELECT sensor_id, window_end_ms, avg(celsius) FILTER (WHERE NOT late) AS published_avg,
+       avg(celsius) AS avg_celsius, count(*) FILTER (WHERE late) AS dropped
+FROM d GROUP BY 1, 2 HAVING count(*) FILTER (WHERE late) > 0
+"""

@@ -14,20 +14,27 @@ repeats rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqflow.functions.columns import (array_text, fahrenheit_to_celsius, freezing_message,
+from seqflow.functions.columns import (FIRE_ALERT_MESSAGE, array_text, fahrenheit_to_celsius, freezing_message,
                                       late_reading_message, rising_message)
+from seqflow.operators.asof import latest_control
 from seqflow.operators.lateness import (LATE_ACCEPTED, ON_TIME, TOO_LATE, classify_lateness,
-                                        on_time_counts)
+                                        lateness_counts, on_time_counts, with_watermark_ms)
 from seqflow.plans.sql_common import CELSIUS, VALID_READINGS, window_end
 from seqflow.plans.transforms import id_token_rows
 from seqflow.sources import tables as t
 from seqflow.streaming import sinks, stateful
 from seqflow.session import path_exists
+from seqflow.streaming.open_windows import WINDOW, add_up, carried, emit_closed, is_closed, label_firings
 from seqflow.streaming.watermarks import BatchWatermark
 
+OPEN_AVERAGES = "sensor_id string, window_end_ms long, sum_c double, n long"
+OPEN_COUNTS = "sensor_id string, window_end_ms long, cnt long"
+WAITING_READINGS = "seq long, sensor_id string, temperature double, ts_ms long"
+LATENESS_REPORT = "sensor_id string, readings long, on_time long, late_accepted long, too_late long, flagged long"
+
 # The shipped jobs checkpoint every 10 seconds; live runs trigger at that pace.
 CHECKPOINT_INTERVAL = "10 seconds"
 
@@ -136,68 +143,73 @@ def _with_batch_watermark(batch: DataFrame, batch_id: int, mark: BatchWatermark)
     return batch.withColumn("wm_ms", mark.before(batch.sparkSession, batch_id))
 
 
-def build_window_avg_celsius(raw: DataFrame, out: str, size_ms: int = 1000,
-                             delay_ms: int = 5000):
-    """Per-sensor °C means per window, dropping readings too late for the
-    watermark of the earlier micro-batches (:mod:`.watermarks`).
-
-    Each micro-batch appends per-window partial sums and counts of its
-    counted readings; the table's averages are the merged partials, so a
-    window is final once the watermark passes its end, and windows still
-    open when the feed is drained are included.
-    """
+def build_window_avg_celsius(raw: DataFrame, out: str, size_ms: int = 1000, delay_ms: int = 5000):
+    """Per-sensor °C means per window, each appended to ``closed`` once the
+    watermark passes its end; readings too late for the watermark of the earlier
+    micro-batches (:mod:`.watermarks`) are dropped."""
     readings = _valid_distinct_readings(raw).select("seq", "sensor_id", "ts_ms", "temperature")
     mark = BatchWatermark(f"{out}/_watermark", delay_ms)
-    table = f"{out}/partials"
+    tables = {"closed": f"{out}/closed", "open": f"{out}/open"}
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         batch = batch.persist()
         try:
+            mark.record(batch, batch_id)
             counted = classify_lateness(_with_batch_watermark(batch, batch_id, mark), size_ms, 0) \
                 .filter(F.col("status") == F.lit(ON_TIME))
-            partial = counted.groupBy("sensor_id", "window_end_ms").agg(
-                F.sum(fahrenheit_to_celsius("temperature")).alias("sum_c"),
-                F.count(F.lit(1)).alias("n"))
-            sinks.write_batch(partial, table, batch_id)
-            mark.record(batch, batch_id)
+            partial = counted.groupBy(*WINDOW).agg(
+                F.sum(fahrenheit_to_celsius("temperature")).alias("sum_c"), F.count(F.lit(1)).alias("n"))
+            emit_closed(carried(spark, tables["open"], batch_id - 1, OPEN_AVERAGES), partial, ["sum_c", "n"],
+                        mark.after(spark, batch_id), tables["closed"], tables["open"], batch_id)
         finally:
             batch.unpersist()
 
     writer = (readings.writeStream.foreachBatch(run)
               .option("checkpointLocation", f"{out}/_checkpoint"))
-    return writer, table
+    return writer, tables
+
 
+def read_drained_windows(spark: SparkSession, tables: dict, schema: str) -> DataFrame:
+    """The windows emitted so far and, the feed being drained, those still open."""
+    still_open = carried(spark, tables["open"], sinks.last_batch(spark, tables["open"]), schema)
+    if sinks.last_batch(spark, tables["closed"]) < 0:
+        return still_open
+    return spark.read.schema(schema).parquet(tables["closed"]).drop(sinks.BATCH_COL).unionByName(still_open)
 
-def read_window_averages(spark: SparkSession, table: str) -> DataFrame:
-    return (spark.read.parquet(table).groupBy("sensor_id", "window_end_ms")
-            .agg((F.sum("sum_c") / F.sum("n")).alias("avg_celsius")))
+
+def read_window_averages(spark: SparkSession, tables: dict) -> DataFrame:
+    return (read_drained_windows(spark, tables, OPEN_AVERAGES)
+            .select(*WINDOW, (F.col("sum_c") / F.col("n")).alias("avg_celsius")))
 
 
 def window_avg_celsius_stream(spark: SparkSession, root: str) -> DataFrame:
     out = sinks.run_folder(spark, "window_avg_celsius")
-    writer, table = build_window_avg_celsius(stream_source(spark, root, t.READINGS), out)
+    writer, tables = build_window_avg_celsius(stream_source(spark, root, t.READINGS), out)
     sinks.run_until_drained(writer)
-    return read_window_averages(spark, table)
+    return read_window_averages(spark, tables)
 
 
 def build_window_counts_on_time(raw: DataFrame, out: str, size_ms: int = 10000,
                                 delay_ms: int = 5000):
-    """On-time counts per sensor and window, with readings for closed windows
-    diverted to a late side output; every reading lands in exactly one."""
+    """On-time counts per sensor and window, appended to ``closed`` when the
+    window closes, with readings for closed windows diverted to a late side
+    output; every reading lands in exactly one."""
     readings = _valid_distinct_readings(raw).select("seq", "sensor_id", "ts_ms")
     mark = BatchWatermark(f"{out}/_watermark", delay_ms)
-    tables = {"counts": f"{out}/counts", "late": f"{out}/late"}
+    tables = {"closed": f"{out}/closed", "open": f"{out}/open", "late": f"{out}/late"}
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         batch = batch.persist()
         try:
-            cls = classify_lateness(_with_batch_watermark(batch, batch_id, mark), size_ms, 0).persist()
-            sinks.write_batch(on_time_counts(cls), tables["counts"], batch_id)
+            mark.record(batch, batch_id)
+            cls = classify_lateness(_with_batch_watermark(batch, batch_id, mark), size_ms, 0)
+            emit_closed(carried(spark, tables["open"], batch_id - 1, OPEN_COUNTS), on_time_counts(cls), ["cnt"],
+                        mark.after(spark, batch_id), tables["closed"], tables["open"], batch_id)
             sinks.write_batch(cls.filter(F.col("status") != F.lit(ON_TIME)).select(
                 "seq", "sensor_id", "window_end_ms",
                 late_reading_message("sensor_id").alias("message")), tables["late"], batch_id)
-            cls.unpersist()
-            mark.record(batch, batch_id)
         finally:
             batch.unpersist()
 
@@ -210,84 +222,67 @@ def window_counts_on_time_stream(spark: SparkSession, root: str) -> DataFrame:
     out = sinks.run_folder(spark, "window_counts_on_time")
     writer, tables = build_window_counts_on_time(stream_source(spark, root, t.READINGS), out)
     sinks.run_until_drained(writer)
-    return (spark.read.parquet(tables["counts"]).groupBy("sensor_id", "window_end_ms")
-            .agg(F.sum("cnt").alias("cnt")))
+    return read_drained_windows(spark, tables, OPEN_COUNTS)
 
 
 def build_window_count_revisions(raw: DataFrame, out: str, size_ms: int = 10000,
                                  delay_ms: int = 5000, lateness_ms: int = 5000):
-    """Window counts with allowed lateness, one output row per firing.
-
-    Each micro-batch appends: on-time partial counts per window; one firing
-    per late-accepted reading, whose count is the window's on-time count and
-    late firings from earlier micro-batches plus its rank in this one (a
-    window is either open or closed for a whole micro-batch, so its on-time
-    count is final once a late reading arrives); and the too-late readings it
-    dropped. Windows still open when the feed is drained fire with their
-    on-time count. Labels are given when the table is read.
+    """Window counts with allowed lateness, one appended row per firing.
+
+    A window fires when the watermark passes its end, then once per late reading
+    with the count so far, until it is ``lateness_ms`` behind. Its counts are
+    carried until then, and so are the sensors that have fired, which decide
+    between ``first`` and ``update``. Readings that come too late are reported
+    in ``dropped``.
     """
     readings = _valid_distinct_readings(raw).select("seq", "sensor_id", "ts_ms")
     mark = BatchWatermark(f"{out}/_watermark", delay_ms)
-    tables = {"on_time": f"{out}/on_time", "late": f"{out}/late_firings", "dropped": f"{out}/dropped"}
-    key = ["sensor_id", "window_end_ms"]
-
-    def history(spark, name, batch_id):
-        path = tables[name]
-        if not path_exists(spark, path):
-            return None
-        return spark.read.parquet(path).filter(F.col(sinks.BATCH_COL) < F.lit(batch_id))
+    tables = {name: f"{out}/{name}" for name in ("firings", "open", "fired_sensors", "dropped")}
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            cls = classify_lateness(_with_batch_watermark(batch, batch_id, mark),
-                                    size_ms, lateness_ms).persist()
-            sinks.write_batch(on_time_counts(cls), tables["on_time"], batch_id)
-            late = cls.filter(F.col("status") == F.lit(LATE_ACCEPTED)).select("seq", *key)
-            rank = F.row_number().over(Window.partitionBy(*key).orderBy("seq"))
-            firings = late.withColumn("k", rank)
-            prior_on, prior_late = history(spark, "on_time", batch_id), history(spark, "late", batch_id)
-            firings = firings.withColumn("prior", F.lit(0).cast("long"))
-            if prior_on is not None:
-                on = prior_on.groupBy(*key).agg(F.sum("cnt").alias("_on"))
-                firings = firings.join(on, key, "left") \
-                    .withColumn("prior", F.col("prior") + F.coalesce("_on", F.lit(0))).drop("_on")
-            if prior_late is not None:
-                lt = prior_late.groupBy(*key).agg(F.count(F.lit(1)).alias("_lt"))
-                firings = firings.join(lt, key, "left") \
-                    .withColumn("prior", F.col("prior") + F.coalesce("_lt", F.lit(0))).drop("_lt")
-            sinks.write_batch(firings.select(*key, "seq", (F.col("prior") + F.col("k")).alias("cnt")),
-                              tables["late"], batch_id)
+            mark.record(batch, batch_id)
+            before, after = mark.before(spark, batch_id), mark.after(spark, batch_id)
+            cls = classify_lateness(_with_batch_watermark(batch, batch_id, mark), size_ms, lateness_ms)
+            new = cls.filter(F.col("status") != F.lit(TOO_LATE)).groupBy(*WINDOW).agg(
+                F.count_if(F.col("status") == F.lit(ON_TIME)).alias("cnt"),
+                F.count_if(F.col("status") == F.lit(LATE_ACCEPTED)).alias("n_late"))
+            earlier = carried(spark, tables["open"], batch_id - 1, OPEN_COUNTS).withColumn("n_late", F.lit(0).cast("long"))
+            windows = add_up(earlier, new, ["cnt", "n_late"]).persist()
+            # Late readings raise the count of a window that was closed before this batch, one firing each.
+            high = F.col("cnt") + F.col("n_late")
+            late = windows.filter("n_late > 0").select(*WINDOW, (F.col("cnt") + 1).alias("low"), high.alias("high"))
+            closing = windows.filter((F.col("cnt") > 0) & is_closed(after) & ~is_closed(before)).select(
+                *WINDOW, F.col("cnt").alias("low"), F.col("cnt").alias("high"))
+            fired = late.unionByName(closing)
+            known = carried(spark, tables["fired_sensors"], batch_id - 1, "sensor_id string")
+            sinks.write_batch(label_firings(fired, known), tables["firings"], batch_id)
+            sinks.write_batch(known.unionByName(fired.select("sensor_id")).distinct(), tables["fired_sensors"], batch_id)
+            sinks.write_batch(windows.filter(~is_closed(after, lateness_ms)).select(*WINDOW, high.alias("cnt")),
+                              tables["open"], batch_id)
             sinks.write_batch(cls.filter(F.col("status") == F.lit(TOO_LATE))
                               .select("seq", "sensor_id", "ts_ms", "window_end_ms", "wm_ms"),
                               tables["dropped"], batch_id)
-            cls.unpersist()
-            mark.record(batch, batch_id)
+            windows.unpersist()
         finally:
             batch.unpersist()
 
     writer = (readings.writeStream.foreachBatch(run)
               .option("checkpointLocation", f"{out}/_checkpoint"))
-    return writer, tables
+    return writer, tables | {"watermark": mark}
 
 
-def read_window_count_revisions(spark: SparkSession, tables: dict, label_scope: str = "key") -> DataFrame:
-    """Every firing with its label: ``first`` for the sensor's firing with the
-    smallest (window_end_ms, cnt), or per window with ``label_scope="window"``."""
-    key = ["sensor_id", "window_end_ms"]
-    on = spark.read.parquet(tables["on_time"]).groupBy(*key).agg(F.sum("cnt").alias("cnt"))
-    parts = [on.select(*key, "cnt")]
-    if path_exists(spark, tables["late"]):
-        parts.append(spark.read.parquet(tables["late"]).select(*key, "cnt"))
-    firings = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    scope = ["sensor_id"] if label_scope == "key" else key
-    first = firings.groupBy(*scope).agg(F.min(F.struct("window_end_ms", "cnt")).alias("_f"))
-    return (firings.join(first, scope, "left")
-            .withColumn("kind", F.when((F.col("window_end_ms") == F.col("_f.window_end_ms"))
-                                       & (F.col("cnt") == F.col("_f.cnt")), F.lit("first"))
-                        .otherwise(F.lit("update")))
-            .select("sensor_id", "window_end_ms", "cnt", "kind"))
+def read_window_count_revisions(spark: SparkSession, tables: dict) -> DataFrame:
+    """Every firing so far and, the feed being drained, those of the open windows."""
+    last = sinks.last_batch(spark, tables["open"])
+    known = carried(spark, tables["fired_sensors"], last, "sensor_id string")
+    waiting = carried(spark, tables["open"], last, OPEN_COUNTS).filter(~is_closed(tables["watermark"].after(spark, last)))
+    at_end = label_firings(waiting.select(*WINDOW, F.col("cnt").alias("low"), F.col("cnt").alias("high")), known)
+    if last < 0:
+        return at_end
+    return spark.read.schema(f"{OPEN_COUNTS}, kind string").parquet(tables["firings"]).drop(sinks.BATCH_COL).unionByName(at_end)
 
 
 def window_count_revisions_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -297,6 +292,43 @@ def window_count_revisions_stream(spark: SparkSession, root: str) -> DataFrame:
     return read_window_count_revisions(spark, tables)
 
 
+def build_lateness_summary(raw: DataFrame, out: str, size_ms: int = 10000, delay_ms: int = 5000,
+                           lateness_ms: int = 5000):
+    """A report with one row per sensor: how many of its readings were on time,
+    late or behind the watermark. Every reading sees the watermark of all readings
+    before it in the log, so the cut into micro-batches changes no count."""
+    readings = _valid_distinct_readings(raw).select("seq", "sensor_id", "ts_ms")
+    mark = BatchWatermark(f"{out}/_watermark", delay_ms)
+    table = f"{out}/report"
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            rows = with_watermark_ms(batch, delay_ms).withColumn("wm_ms", F.greatest("wm_ms", mark.before(spark, batch_id)))
+            new = lateness_counts(classify_lateness(rows, size_ms, lateness_ms))
+            report = carried(spark, table, batch_id - 1, LATENESS_REPORT).unionByName(new)
+            sinks.write_batch(report.groupBy("sensor_id").agg(*[F.sum(c).alias(c) for c in new.columns[1:]]), table, batch_id)
+            mark.record(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = (readings.writeStream.foreachBatch(run)
+              .option("checkpointLocation", f"{out}/_checkpoint"))
+    return writer, table
+
+
+def read_lateness_summary(spark: SparkSession, table: str) -> DataFrame:
+    return carried(spark, table, sinks.last_batch(spark, table), LATENESS_REPORT)
+
+
+def lateness_summary_by_sensor_stream(spark: SparkSession, root: str) -> DataFrame:
+    out = sinks.run_folder(spark, "lateness_summary_by_sensor")
+    writer, table = build_lateness_summary(stream_source(spark, root, t.READINGS), out)
+    sinks.run_until_drained(writer)
+    return read_lateness_summary(spark, table)
+
+
 def build_late_reading_tap(raw: DataFrame, out: str, delay_ms: int = 5000):
     """Every reading to the main output; readings behind the watermark of the
     earlier micro-batches also to the late output."""
@@ -340,7 +372,7 @@ def _stateful_sink(result: DataFrame, out: str, name: str):
 def build_rolling_max(raw: DataFrame, out: str):
     """One output per reading with the sensor's hottest reading so far; the
     best reading per sensor is kept in the state store."""
-    readings = t.valid_reading_rows(raw).select("seq", "sensor_id", "ts_ms", "temperature")
+    readings = _valid_distinct_readings(raw).select("seq", "sensor_id", "ts_ms", "temperature")
     result = readings.groupBy("sensor_id").transformWithStateInPandas(
         statefulProcessor=stateful.RollingMax(), outputStructType=stateful.ROLLING_MAX_OUT,
         outputMode="Append", timeMode="None")
@@ -357,7 +389,7 @@ def rolling_max_reading_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def build_rolling_sum_triples(raw: DataFrame, out: str):
     """Keyed 64-bit running sums of element 1, totals kept in state."""
-    triples = t.usable_triples(raw)
+    triples = collapse_replays(t.usable_triples(raw))
     result = triples.groupBy("key").transformWithStateInPandas(
         statefulProcessor=stateful.RollingSum(), outputStructType=stateful.ROLLING_SUM_OUT,
         outputMode="Append", timeMode="None")
@@ -377,30 +409,87 @@ def rolling_sum_triples_stream(spark: SparkSession, root: str) -> DataFrame:
     return sinks.read_table(spark, table).select("seq", "key", "running_sum", "out_vals", "text")
 
 
-def build_fire_alerts(raw_readings: DataFrame, raw_smoke: DataFrame, out: str, buckets: int = 64):
-    """Readings merged with the smoke stream in seq order. The level is kept
-    per bucket in state; every smoke row is copied to each bucket, and
-    readings spread over buckets by seq, so a hot sensor does not pile up."""
-    readings = t.valid_reading_rows(raw_readings).select("seq", "temperature", "ts_ms")
-    merged = stateful.bucketed_with_control(readings, t.smoke_levels(raw_smoke), buckets)
-    result = merged.groupBy("bucket").transformWithStateInPandas(
-        statefulProcessor=stateful.LatestLevel(), outputStructType=stateful.FIRE_OUT,
-        outputMode="Append", timeMode="None")
-    return _stateful_sink(result, out, "fire_alerts")
+def build_smoke_levels_seen(raw_readings: DataFrame, raw_smoke: DataFrame, out: str, above_f: float | None = None):
+    """Readings (only those above ``above_f``, if given) with the smoke level in
+    force when they arrived, from two feeds of which either may run ahead.
+
+    A reading waits until the smoke feed has passed its place in the log; then no
+    later smoke row can change what it saw. Smoke rows are kept, waiting readings
+    are carried from one micro-batch to the next.
+    """
+    readings = t.valid_reading_rows(raw_readings)
+    if above_f is not None:
+        readings = readings.filter(F.col("temperature") > above_f)
+    feed = readings.select("seq", "sensor_id", "temperature", "ts_ms", F.lit(None).cast("string").alias("level")).unionByName(
+        t.smoke_levels(raw_smoke).select("seq", "level"), allowMissingColumns=True)
+    tables = {"settled": f"{out}/settled", "waiting": f"{out}/waiting", "levels": f"{out}/levels"}
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            sinks.write_batch(batch.filter(F.col("level").isNotNull()).select("seq", "level"), tables["levels"], batch_id)
+            levels = _levels(spark, tables).filter(F.col(sinks.BATCH_COL) <= batch_id)
+            waiting = carried(spark, tables["waiting"], batch_id - 1, WAITING_READINGS).unionByName(
+                batch.filter(F.col("level").isNull()).drop("level"))
+            passed = F.coalesce(F.col("seq") < levels.agg(F.max("seq")).scalar(), F.lit(False))
+            sinks.write_batch(waiting.filter(~passed), tables["waiting"], batch_id)
+            sinks.write_batch(_level_seen(waiting.filter(passed), levels), tables["settled"], batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = (collapse_replays(feed).writeStream.foreachBatch(run)
+              .option("checkpointLocation", f"{out}/_checkpoint"))
+    return writer, tables
+
+
+def _levels(spark: SparkSession, tables: dict) -> DataFrame:
+    return spark.read.schema(f"seq long, level string, {sinks.BATCH_COL} long").parquet(tables["levels"])
+
+
+def _level_seen(readings: DataFrame, levels: DataFrame) -> DataFrame:
+    """Look only at the levels from the one before the first reading on."""
+    first = levels.filter(F.col("seq") < readings.agg(F.min("seq")).scalar()).agg(F.max("seq")).scalar()
+    seen = latest_control(readings, levels.filter(F.col("seq") >= F.coalesce(first, F.col("seq"))).select("seq", "level"), ["level"])
+    return seen.select(*readings.columns, F.col("_ctl.seq").alias("level_seq"), F.coalesce("_ctl.level", F.lit("LOW")).alias("level"))
+
+
+def read_smoke_levels_seen(spark: SparkSession, tables: dict) -> DataFrame:
+    """The settled readings and, both feeds being drained, those still waiting."""
+    last = sinks.last_batch(spark, tables["waiting"])
+    waiting = carried(spark, tables["waiting"], last, WAITING_READINGS)
+    if last < 0:
+        return waiting.select("*", F.lit(None).cast("long").alias("level_seq"), F.lit("LOW").alias("level"))
+    settled = spark.read.schema(f"{WAITING_READINGS}, level_seq long, level string").parquet(tables["settled"]).drop(sinks.BATCH_COL)
+    return settled.unionByName(_level_seen(waiting, _levels(spark, tables)))
+
+
+def smoke_level_asof_stream(spark: SparkSession, root: str) -> DataFrame:
+    out = sinks.run_folder(spark, "smoke_level_asof")
+    writer, tables = build_smoke_levels_seen(stream_source(spark, root, t.READINGS), stream_source(spark, root, t.SMOKE), out)
+    sinks.run_until_drained(writer)
+    return read_smoke_levels_seen(spark, tables).select("seq", "sensor_id", "temperature", "level_seq", "level")
+
+
+def build_fire_alerts(raw_readings: DataFrame, raw_smoke: DataFrame, out: str, threshold_f: float = 100.0):
+    return build_smoke_levels_seen(raw_readings, raw_smoke, out, above_f=threshold_f)
+
+
+def read_fire_alerts(spark: SparkSession, tables: dict) -> DataFrame:
+    return (read_smoke_levels_seen(spark, tables).filter(F.col("level") == F.lit("HIGH"))
+            .select("seq", F.lit(FIRE_ALERT_MESSAGE).alias("message"), "ts_ms"))
 
 
 def fire_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
-    stateful.use_rocksdb_state(spark)
     out = sinks.run_folder(spark, "fire_alerts")
-    writer, table = build_fire_alerts(stream_source(spark, root, t.READINGS),
-                                      stream_source(spark, root, t.SMOKE), out)
+    writer, tables = build_fire_alerts(stream_source(spark, root, t.READINGS), stream_source(spark, root, t.SMOKE), out)
     sinks.run_until_drained(writer)
-    return sinks.read_table(spark, table).select("seq", "message", "ts_ms")
+    return read_fire_alerts(spark, tables)
 
 
 def build_rising_alerts(raw: DataFrame, out: str, timer_ms: int = 500):
     """Sustained-rise alerts with per-sensor state on the append clock."""
-    readings = t.valid_reading_rows(raw).select("seq", "sensor_id", "temperature", "recv_ms")
+    readings = _valid_distinct_readings(raw).select("seq", "sensor_id", "temperature", "recv_ms")
     result = readings.groupBy("sensor_id").transformWithStateInPandas(
         statefulProcessor=stateful.SustainedRise(timer_ms), outputStructType=stateful.RISE_OUT,
         outputMode="Append", timeMode="None")
@@ -432,7 +521,7 @@ def build_rising_alerts_live(raw: DataFrame, out: str, timer_ms: int = 500,
                             trigger_interval: str = "200 milliseconds"):
     """The sustained-rise job on wall-clock timers, as a live feed runs it.
     Returns a writer already set to a processing-time trigger."""
-    readings = t.valid_reading_rows(raw).select("seq", "sensor_id", "temperature")
+    readings = _valid_distinct_readings(raw).select("seq", "sensor_id", "temperature")
     result = readings.groupBy("sensor_id").transformWithStateInPandas(
         statefulProcessor=stateful.LiveSustainedRise(timer_ms),
         outputStructType=stateful.LIVE_RISE_OUT, outputMode="Append", timeMode="ProcessingTime")
@@ -545,18 +634,3 @@ def account_alert_sink(spark: SparkSession, root: str) -> DataFrame:
     writer, table = build_account_alert_sink(stream_source(spark, root, t.TRANSACTIONS), out)
     sinks.run_until_drained(writer)
     return spark.read.schema(ALERT_SINK_SCHEMA).parquet(table).select("txn_id", "id")
-
-
-__all__ = [
-    "CHECKPOINT_INTERVAL", "REPLAY_HORIZON", "collapse_replays", "stream_source", "build_reading_ingest",
-    "ingest_sensor_readings_stream", "build_sensor_id_tokens", "sensor_id_tokens_stream",
-    "build_freezing_monitor", "freezing_alarms_stream", "build_window_avg_celsius",
-    "window_avg_celsius_stream", "read_window_averages", "build_window_counts_on_time",
-    "window_counts_on_time_stream", "build_late_reading_tap", "late_reading_tap_stream",
-    "build_window_count_revisions", "read_window_count_revisions", "window_count_revisions_stream",
-    "build_rolling_max", "rolling_max_reading_stream", "build_rolling_sum_triples",
-    "rolling_sum_triples_stream", "build_fire_alerts", "fire_alerts_stream", "build_rising_alerts",
-    "read_rising_alerts", "rising_temperature_alerts_stream", "build_rising_alerts_live",
-    "rising_temperature_alerts_live",
-    "build_account_alert_sink", "account_alert_sink",
-]

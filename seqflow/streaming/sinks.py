@@ -4,7 +4,6 @@ Each micro-batch is written to its own folder named after the batch id, in
 overwrite mode. A batch replayed after a restart (same id, same rows, since
 the sources are replayable and the state is checkpointed) overwrites its
 folder instead of adding rows, so the tables hold each row exactly once.
-Upsert tables are read back by taking, per key, the row of the latest batch.
 """
 
 from __future__ import annotations
@@ -49,12 +48,12 @@ def read_table(spark: SparkSession, table_path: str, schema=None) -> DataFrame:
     return reader.parquet(table_path).drop(BATCH_COL)
 
 
-def read_upsert_table(spark: SparkSession, table_path: str, keys: list[str]) -> DataFrame:
-    """Per key, the row written by the latest batch."""
-    df = spark.read.parquet(table_path)
-    cols = [c for c in df.columns if c not in keys and c != BATCH_COL]
-    latest = F.max_by(F.struct(*cols), F.col(BATCH_COL))
-    return df.groupBy(*keys).agg(latest.alias("_r")).select(*keys, *[F.col("_r")[c].alias(c) for c in cols])
+def last_batch(spark: SparkSession, table_path: str) -> int:
+    """The latest micro-batch written to a table, also if it had no rows; -1 before any."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(path)] if files.exists(path) else []
+    return max((int(n.partition("=")[2]) for n in names if n.startswith(f"{BATCH_COL}=")), default=-1)
 
 
 def run_folder(spark: SparkSession, name: str) -> str:

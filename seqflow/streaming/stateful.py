@@ -5,9 +5,8 @@ store, so totals, best rows, control levels and pending timers survive
 micro-batch boundaries and restarts. Within a micro-batch a key's rows are
 sorted by ``seq`` (arrival order) before they are folded.
 
-Replayed copies need no separate deduplication state: the feed is read in
-seq order, so a row whose seq is not above the last seq a key has processed
-is a copy and is skipped.
+Replayed copies are collapsed before the rows get here. A row that arrives in a
+later micro-batch than its successors is folded when it arrives; none is skipped.
 """
 
 from __future__ import annotations
@@ -15,13 +14,11 @@ from __future__ import annotations
 from typing import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType)
 
-from seqflow.functions.columns import FIRE_ALERT_MESSAGE, RISING_ALERT_TEMPLATE
+from seqflow.functions.columns import RISING_ALERT_TEMPLATE
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -55,31 +52,27 @@ ROLLING_MAX_OUT = StructType([
 
 class RollingMax(StatefulProcessor):
     """One output per reading: the sensor's hottest reading so far (the newer
-    one wins ties). State: the best reading and the last seq processed."""
+    one wins ties). State: the best reading."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.best = handle.getValueState("best", StructType([
             StructField("seq", LongType()), StructField("ts_ms", LongType()),
-            StructField("temperature", DoubleType()), StructField("last_seq", LongType())]))
+            StructField("temperature", DoubleType())]))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _sorted(rows)
         if pdf is None:
             return
         state = self.best.get() if self.best.exists() else None
-        best = None if state is None else (state[0], state[1], state[2])
-        last = None if state is None else state[3]
+        best = None if state is None else tuple(state)
         out = []
         for seq, ts, temp in zip(pdf["seq"], pdf["ts_ms"], pdf["temperature"]):
             seq, ts, temp = int(seq), int(ts), float(temp)
-            if last is not None and seq <= last:
-                continue
             if best is None or temp >= best[2]:
                 best = (seq, ts, temp)
-            last = seq
             out.append((seq, key[0], best[0], best[1], best[2]))
         if best is not None:
-            self.best.update((best[0], best[1], best[2], last))
+            self.best.update(best)
         yield from _frame(out, ROLLING_MAX_OUT)
 
     def close(self) -> None:
@@ -96,12 +89,11 @@ ROLLING_SUM_OUT = StructType([
 
 class RollingSum(StatefulProcessor):
     """One output per usable array: the key's 64-bit running sum of element 1
-    and the key's first array. State: total, first array, last seq."""
+    and the key's first array. State: total and first array."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.total = handle.getValueState("total", StructType([
-            StructField("total", LongType()), StructField("first_vals", ArrayType(IntegerType())),
-            StructField("last_seq", LongType())]))
+            StructField("total", LongType()), StructField("first_vals", ArrayType(IntegerType()))]))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _sorted(rows)
@@ -110,85 +102,21 @@ class RollingSum(StatefulProcessor):
         state = self.total.get() if self.total.exists() else None
         total = 0 if state is None else int(state[0])
         first = None if state is None else list(state[1])
-        last = None if state is None else state[2]
         out = []
         for seq, vals in zip(pdf["seq"], pdf["vals"]):
-            seq = int(seq)
-            if last is not None and seq <= last:
-                continue
             vals = [None if v is None or pd.isna(v) else int(v) for v in vals]
             if first is None:
                 first = vals
             total += vals[1]
-            last = seq
-            out.append((seq, key[0], total, first))
+            out.append((int(seq), key[0], total, first))
         if first is not None:
-            self.total.update((total, first, last))
+            self.total.update((total, first))
         yield from _frame(out, ROLLING_SUM_OUT)
 
     def close(self) -> None:
         pass
 
 
-# ------------------------------------------------------- latest control
-
-FIRE_OUT = StructType([
-    StructField("seq", LongType()), StructField("message", StringType()), StructField("ts_ms", LongType()),
-])
-
-
-class LatestLevel(StatefulProcessor):
-    """Readings and control rows of one bucket, in seq order: control rows
-    set the level, readings above the threshold alert while it is HIGH.
-    State: the level in force and the last reading seq processed."""
-
-    def __init__(self, threshold_f: float = 100.0):
-        self.threshold_f = threshold_f
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.level = handle.getValueState("level", StructType([
-            StructField("level_seq", LongType()), StructField("level", StringType()),
-            StructField("last_seq", LongType())]))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _sorted(rows)
-        if pdf is None:
-            return
-        state = self.level.get() if self.level.exists() else None
-        level_seq, level, last = (None, "LOW", None) if state is None else state
-        out = []
-        for seq, is_ctl, lvl, temp, ts in zip(pdf["seq"], pdf["is_ctl"], pdf["level"],
-                                              pdf["temperature"], pdf["ts_ms"]):
-            seq = int(seq)
-            if is_ctl:
-                if level_seq is None or seq > level_seq:
-                    level_seq, level = seq, lvl
-                continue
-            if last is not None and seq <= last:
-                continue
-            last = seq
-            if level == "HIGH" and float(temp) > self.threshold_f:
-                out.append((seq, FIRE_ALERT_MESSAGE, int(ts)))
-        self.level.update((level_seq, level, last))
-        yield from _frame(out, FIRE_OUT)
-
-    def close(self) -> None:
-        pass
-
-
-def bucketed_with_control(readings: DataFrame, control: DataFrame, buckets: int) -> DataFrame:
-    """Readings spread over ``buckets`` by a hash of seq (even regardless of
-    sensor skew); every control row copied to all buckets."""
-    r = readings.select("seq", F.lit(False).alias("is_ctl"), F.lit(None).cast("string").alias("level"),
-                        "temperature", "ts_ms",
-                        F.pmod(F.xxhash64("seq"), F.lit(buckets)).alias("bucket"))
-    c = control.select("seq", F.lit(True).alias("is_ctl"), "level",
-                       F.lit(None).cast("double").alias("temperature"),
-                       F.lit(None).cast("long").alias("ts_ms"),
-                       F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)).cast("array<long>")).alias("bucket"))
-    return r.unionByName(c)
-
-
 # ------------------------------------------------------- sustained rise
 
 RISE_OUT = StructType([
@@ -208,8 +136,7 @@ class SustainedRise(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.state = handle.getValueState("rise", StructType([
-            StructField("prev", DoubleType()), StructField("due", LongType()),
-            StructField("last_seq", LongType())]))
+            StructField("prev", DoubleType()), StructField("due", LongType())]))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         sid = key[0]
@@ -218,13 +145,10 @@ class SustainedRise(StatefulProcessor):
         if pdf is None:
             return
         state = self.state.get() if self.state.exists() else None
-        prev, due, last = (None, None, None) if state is None else state
+        prev, due = (None, None) if state is None else state
         out = []
-        for seq, temp, clock in zip(pdf["seq"], pdf["temperature"], pdf["recv_ms"]):
-            seq, temp, clock = int(seq), float(temp), int(clock)
-            if last is not None and seq <= last:
-                continue
-            last = seq
+        for temp, clock in zip(pdf["temperature"], pdf["recv_ms"]):
+            temp, clock = float(temp), int(clock)
             if due is not None and due <= clock:
                 out.append(("alert", sid, due, head + sid + tail))
                 due = None
@@ -234,7 +158,7 @@ class SustainedRise(StatefulProcessor):
                 elif temp >= prev and due is None:
                     due = clock + self.timer_ms
             prev = temp
-        self.state.update((prev, due, last))
+        self.state.update((prev, due))
         out.append(("pending", sid, due, None))
         if len(pdf):
             out.append(("clock", sid, int(pdf["recv_ms"].max()), None))
@@ -266,8 +190,7 @@ class LiveSustainedRise(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.state = handle.getValueState("live_rise", StructType([
-            StructField("prev", DoubleType()), StructField("due", LongType()),
-            StructField("last_seq", LongType())]))
+            StructField("prev", DoubleType()), StructField("due", LongType())]))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _sorted(rows)
@@ -275,18 +198,14 @@ class LiveSustainedRise(StatefulProcessor):
             return
         now = timerValues.getCurrentProcessingTimeInMs()
         state = self.state.get() if self.state.exists() else None
-        prev, due, last = (None, None, None) if state is None else state
+        prev, due = (None, None) if state is None else state
         if due is not None and due <= now:
             # New rows are handed over before expired timers. This one was due
             # before them, so nothing in them can cancel it.
             self.handle.deleteTimer(due)
             yield self._alert(key[0], due)
             due = None
-        for seq, temp in zip(pdf["seq"], pdf["temperature"]):
-            seq, temp = int(seq), float(temp)
-            if last is not None and seq <= last:
-                continue
-            last = seq
+        for temp in map(float, pdf["temperature"]):
             if prev is not None:
                 if temp < prev and due is not None:
                     self.handle.deleteTimer(due)
@@ -295,12 +214,12 @@ class LiveSustainedRise(StatefulProcessor):
                     due = now + self.timer_ms
                     self.handle.registerTimer(due)
             prev = temp
-        self.state.update((prev, due, last))
+        self.state.update((prev, due))
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         if self.state.exists():
-            prev, _, last = self.state.get()
-            self.state.update((prev, None, last))
+            prev, _ = self.state.get()
+            self.state.update((prev, None))
         yield self._alert(key[0], expiredTimerInfo.getExpiryTimeInMs())
 
     @staticmethod

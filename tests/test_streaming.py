@@ -147,17 +147,15 @@ def test_late_data_streams_one_reading_per_batch_equal_batch(spark, scratch, odd
     writer, tables = jobs.build_window_counts_on_time(
         t.read_table_stream(spark, feed, t.READINGS, 1), os.path.join(scratch, "c"))
     drain(writer)
-    counts = spark.read.parquet(tables["counts"]).groupBy("sensor_id", "window_end_ms").sum("cnt")
+    counts = jobs.read_drained_windows(spark, tables, jobs.OPEN_COUNTS)
     assert_same_rows(counts.toPandas(), lateness.window_counts_on_time(spark, batch_root).toPandas())
     late = sinks.read_table(spark, tables["late"])
     assert_same_rows(late.toPandas(), lateness.window_late_rows(spark, batch_root).toPandas())
     writer, rev = jobs.build_window_count_revisions(
         t.read_table_stream(spark, feed, t.READINGS, 1), os.path.join(scratch, "rev"))
     drain(writer)
-    for scope, job in (("key", lateness.window_count_revisions),
-                       ("window", lateness.window_count_revisions_window_scope)):
-        assert_same_rows(jobs.read_window_count_revisions(spark, rev, scope).toPandas(),
-                         job(spark, batch_root).toPandas())
+    assert_same_rows(jobs.read_window_count_revisions(spark, rev).toPandas(),
+                     lateness.window_count_revisions(spark, batch_root).toPandas())
     writer, tap = jobs.build_late_reading_tap(t.read_table_stream(spark, feed, t.READINGS, 1),
                                               os.path.join(scratch, "tap"))
     drain(writer)
@@ -220,41 +218,48 @@ def test_rolling_sum_stream_restart_equals_batch(spark, scratch):
                      rolling.rolling_sum_triples(spark, batch_root).toPandas())
 
 
-def test_fire_alert_stream_carries_level_across_batches(spark, scratch):
+def test_smoke_levels_seen_by_feeds_cut_at_different_places(spark, scratch):
+    """The smoke feed runs ahead, then falls behind; the job is stopped in between."""
     from seqflow.plans import control
-    from seqflow.streaming import stateful
-    stateful.use_rocksdb_state(spark)
     root = os.path.join(data_dir(), "odd")
-    readings = pq.read_table(t.table_path(root, t.READINGS))
-    smoke = pq.read_table(t.table_path(root, t.SMOKE))
-    batch_root = os.path.join(scratch, "batch")
-    os.makedirs(batch_root)
-    pq.write_table(readings, t.table_path(batch_root, t.READINGS))
-    pq.write_table(smoke, t.table_path(batch_root, t.SMOKE))
-    # Both feeds cut at the same seq bounds, so each micro-batch holds one
-    # stretch of the shared arrival order.
-    import pyarrow.compute as pc
-    bounds = [int(b) for b in pc.quantile(readings["seq"], q=[0.25, 0.5, 0.75], interpolation="lower")]
-    edges = [None] + bounds + [None]
-    rdir, sdir = os.path.join(scratch, "r"), os.path.join(scratch, "s")
-    os.makedirs(rdir)
-    os.makedirs(sdir)
-    for i in range(len(edges) - 1):
-        for tbl, folder in ((readings, rdir), (smoke, sdir)):
-            mask = pa.array([True] * tbl.num_rows)
-            if edges[i] is not None:
-                mask = pc.and_(mask, pc.greater(tbl["seq"], edges[i]))
-            if edges[i + 1] is not None:
-                mask = pc.and_(mask, pc.less_equal(tbl["seq"], edges[i + 1]))
-            path = os.path.join(folder, f"part-{i:05d}.parquet")
-            pq.write_table(tbl.filter(mask), path)
-            os.utime(path, (1_000_000 + i, 1_000_000 + i))
-    writer, out = jobs.build_fire_alerts(t.read_table_stream(spark, rdir, t.READINGS, 1),
-                                         t.read_table_stream(spark, sdir, t.SMOKE, 1),
-                                         os.path.join(scratch, "fire"), buckets=4)
-    drain(writer)
-    assert_same_rows(sinks.read_table(spark, out).toPandas(),
-                     control.fire_alerts(spark, batch_root).toPandas())
+    readings, smoke = (pq.read_table(t.table_path(root, name)) for name in (t.READINGS, t.SMOKE))
+    folders = [os.path.join(scratch, name) for name in ("r", "s")]
+    readings_files, smoke_files = split_feed(readings, folders[0] + "_all", 4), split_feed(smoke, folders[1] + "_all", 3)
+    builds = {"fire": (jobs.build_fire_alerts, jobs.read_fire_alerts, control.fire_alerts),
+              "levels": (jobs.build_smoke_levels_seen, jobs.read_smoke_levels_seen, control.smoke_level_asof)}
+    for name, (build, read, batch_job) in builds.items():
+        live = [f"{folder}_{name}" for folder in folders]
+        for folder in live:
+            os.makedirs(folder)
+        # Files that arrive before each (re)start of the job.
+        for new in (readings_files[:1] + smoke_files[:2], readings_files[1:], smoke_files[2:]):
+            for path in new:
+                shutil.copy2(path, live[0] if path in readings_files else live[1])
+            writer, tables = build(t.read_table_stream(spark, live[0], t.READINGS, 1),
+                                   t.read_table_stream(spark, live[1], t.SMOKE, 1), os.path.join(scratch, name))
+            drain(writer)
+        expected = batch_job(spark, root)
+        assert_same_rows(read(spark, tables).select(*expected.columns).toPandas(), expected.toPandas())
+
+
+def test_lateness_report_does_not_depend_on_the_cut(spark, scratch, odd_readings):
+    from seqflow.plans import lateness
+    table, root = odd_readings
+    feed, _ = _feed_and_batch(scratch, table, 4, t.READINGS)
+    # A copy of old rows arrives once more at the end.
+    pq.write_table(table.sort_by("seq").slice(0, 50), os.path.join(feed, "part-99999.parquet"))
+    out = _restart_run(spark, feed, os.path.join(scratch, "report"), jobs.build_lateness_summary, t.READINGS)
+    assert_same_rows(jobs.read_lateness_summary(spark, out).toPandas(), lateness.lateness_summary_by_sensor(spark, root).toPandas())
+
+
+def test_closed_windows_are_emitted_once(spark, scratch):
+    feed, _ = _feed_and_batch(scratch, disordered_feed(), 12, t.READINGS)
+    for build, schema in ((jobs.build_window_avg_celsius, jobs.OPEN_AVERAGES), (jobs.build_window_counts_on_time, jobs.OPEN_COUNTS)):
+        out = os.path.join(scratch, build.__name__)
+        tables = _restart_run(spark, feed, out, build, t.READINGS, first_files=5)
+        keys = jobs.read_drained_windows(spark, tables, schema).select("sensor_id", "window_end_ms")
+        assert keys.count() == keys.distinct().count()
+        assert 0 < sinks.read_table(spark, tables["closed"]).count() < keys.count()
 
 
 def model_batched_revisions(batches, size=10000, delay=5000, lateness_ms=5000):
@@ -301,8 +306,7 @@ def disordered_feed(n=48, seed=5):
 def test_window_revisions_stream_restart_matches_model(spark, scratch):
     feed, _ = _feed_and_batch(scratch, disordered_feed(), 12, t.READINGS)
     out = os.path.join(scratch, "rev")
-    _restart_run(spark, feed, out, jobs.build_window_count_revisions, t.READINGS, first_files=5)
-    tables = {"on_time": f"{out}/on_time", "late": f"{out}/late_firings", "dropped": f"{out}/dropped"}
+    tables = _restart_run(spark, feed, out, jobs.build_window_count_revisions, t.READINGS, first_files=5)
     got = sorted(tuple(r) for r in jobs.read_window_count_revisions(spark, tables).collect())
     batches = [pq.read_table(os.path.join(feed, f)).to_pylist() for f in sorted(os.listdir(feed))]
     batches = [[(r["seq"], r["sensor_id"], r["ts_ms"], r["recv_ms"], r["temperature"]) for r in b]
