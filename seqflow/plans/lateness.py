@@ -24,9 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqflow.functions.columns import fahrenheit_to_celsius, jitter_offset, late_reading_message, window_end_ms
-from seqflow.operators.lateness import (LATE_ACCEPTED, ON_TIME, TOO_LATE,
-                                        classify_lateness, late_tap, lateness_counts, on_time_counts,
-                                        window_count_firings, with_watermark_ms)
+from seqflow.operators.lateness import (ON_TIME, classify_lateness, late_tap, lateness_counts,
+                                        on_time_counts, window_count_firings, with_watermark_ms)
 from seqflow.operators.ordered import DEFAULT_BLOCKING, Blocking, Prefix, ordered_prefix
 from seqflow.operators.upsert import merge_window_counts
 from seqflow.plans import inputs

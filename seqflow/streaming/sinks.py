@@ -12,7 +12,6 @@ import uuid
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seqflow.session import shared_dir
