@@ -2,7 +2,8 @@
 
 Words are brought to a template: numbers, names and units of measure become
 placeholders, all else is lower-cased without punctuation. Windows of template
-words are joined by hash. Where a document matches an item along one diagonal,
+words are joined by hash, and so are windows of the plain lower-cased words: a
+copy in other letter case has other names, but the same words. Where a document matches an item along one diagonal,
 the values in its slots must map one to one to those of the item, as they do
 when a question was re-parameterised; a chance match of placeholders fails.
 
@@ -43,13 +44,24 @@ def _template(marked: Column) -> Column:
     return F.regexp_replace(text, rf"(?<=# )(?:{UNITS})(?= |$)", UNIT)
 
 
-def _windows(template: Column) -> Column:
+def _plain(marked: Column) -> Column:
+    return F.translate(marked, NAME, "")
+
+
+def _windows(text: Column) -> Column:
     """Hashes of all runs of ``WINDOW`` words; a shorter text is one window."""
     def hashes(words: Column) -> Column:
-        last = F.greatest(F.size(words) - WINDOW + 1, F.lit(1))
-        return F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(words, i, WINDOW)))
+        last = F.greatest(F.size(words) - WINDOW, F.lit(0))
+        # Words past the end are null, which the hash leaves out.
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(WINDOW)]))
+
+    return F.when(text != "", let(F.split(text, " "), hashes))
+
 
-    return F.when(template != "", let(F.split(template, " "), hashes))
+def _places(rows: DataFrame, key: str, words: str, at: str) -> DataFrame:
+    """``key, at, window`` of all windows, as templates and as plain words."""
+    kinds = F.array(_windows(_template(F.col(words))), _windows(_plain(F.col(words))))
+    return rows.select(key, F.explode(kinds).alias("windows")).select(key, F.posexplode("windows").alias(at, "window"))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -61,9 +73,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
     an equally short document. Repeated keys are told apart by their texts.
     """
     items = benchmark.select(F.col(item).alias("item"), _marked(F.col(item_text)).alias("item_words")).distinct()
-    windows = items.select("item", F.posexplode(_windows(_template(F.col("item_words")))).alias("item_at", "window")).checkpoint()
+    windows = _places(items, "item", "item_words", "item_at").distinct().checkpoint()
     texts = docs.select(F.col(key).alias("key"), _marked(F.col(text)).alias("words"))
-    found = (texts.select("key", F.posexplode(_windows(_template(F.col("words")))).alias("at", "window"))
+    found = (_places(texts, "key", "words", "at")
              .join(broadcast_if_small(windows, BROADCAST_WINDOWS), "window")
              .groupBy("key", "item", (F.col("at") - F.col("item_at")).alias("shift"))
              .agg(F.collect_set("item_at").alias("places")).checkpoint())
@@ -80,7 +92,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
     n_of = lambda side: F.size(F.array_distinct(F.transform("slots", lambda p: p[side])))
     checked = (both.select("key", "item", F.size("places").alias("n_windows"), pairs.alias("pairs"))
                .withColumn("slots", slots)
-               .withColumn("verbatim", F.forall("pairs", lambda p: F.ltrim(p["mine"], F.lit(NAME)) == F.ltrim(p["theirs"], F.lit(NAME))))
+               .withColumn("verbatim", F.forall("pairs", lambda p: _plain(p["mine"]) == _plain(p["theirs"])))
                .withColumn("literal", F.size(F.filter("pairs", lambda p: ~is_slot(p["theirs"])))))
     consistent = (F.size("slots") == n_of("mine")) & (F.size("slots") == n_of("theirs")) & (F.col("literal") >= LITERAL)
     return (checked.filter(F.col("verbatim") | consistent).groupBy("key", "item")

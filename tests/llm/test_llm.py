@@ -159,6 +159,13 @@ def test_benchmark_questions_with_other_values(spark):
     assert {(r.doc_id, r.item_id, r.verbatim) for r in found.collect()} == {(1, 9, True), (2, 9, False)}
 
 
+def test_benchmark_questions_in_other_letter_case(spark):
+    item = "A farmer has twelve brown hens that lay two eggs each, so how many eggs does Maria collect there?"
+    rows = [(1, f"Seen here: {item.title()} Well."), (2, f"so it goes {item.upper()}"), (3, item.lower())]
+    found = decontaminate.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(9, item)], "item_id long, text string"))
+    assert {(r.doc_id, r.verbatim) for r in found.collect()} == {(1, True), (2, True), (3, True)}
+
+
 def test_personal_data_and_the_terms_that_reveal_it(spark):
     # All names, addresses and numbers are made up for the test.
     rows = [(i, f"note {'abcde'[i] * 5} from zanzibarov reached me@host.example today") for i in range(5)]
