@@ -5,7 +5,9 @@ An unseen word backs off: its ending counts first, as character n-grams that
 get shorter until one is known. The language with the best mean score wins.
 
 The model is a table of bounded size whatever the corpus: the most frequent
-words and n-grams of each language, from a bounded sample of labelled texts.
+words and n-grams of each language, from up to ``LANGUAGE_TEXTS`` different
+texts of every language. A language with few texts leans on what is usual in all
+languages, so that it neither wins nor loses by words it has not shown.
 """
 
 from __future__ import annotations
@@ -21,7 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 UNKNOWN = "und"
-SAMPLE_TEXTS = 3_000
+#: Different labelled texts that each language is learnt from, if it has so many.
+LANGUAGE_TEXTS = 1_000
+#: Words' worth of the mean over all languages that is mixed into each language.
+PRIOR = 100
 ENTRIES = 30_000
 GRAM_SIZES = (5, 4, 3, 2, 1)
 CACHED_WORDS = 300_000
@@ -89,26 +94,36 @@ class WordScores(dict):
 def _log_frequencies(counts: DataFrame, languages: list[str]) -> dict[str, list[float]]:
     """The ``ENTRIES`` most frequent terms of each language, as log frequencies
     relative to the mean over languages. Takes ``language, term, n``."""
+    if not languages:
+        return {}
     totals = dict(counts.groupBy("language").agg(F.sum("n")).collect())
     rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("n"), "term"))
     frequent = counts.withColumn("rank", rank).filter(F.col("rank") <= ENTRIES).select("term").distinct()
     rows = (counts.join(frequent, "term").groupBy("term")
             .agg(F.map_from_entries(F.collect_list(F.struct("language", "n"))).alias("n")).collect())
+    total = np.array([totals.get(language, 0) for language in languages])
     logs = {}
     for term, n in rows:
-        of = np.log([(n.get(language, 0) + 0.5) / (totals.get(language, 0) + 1) for language in languages])
+        seen = np.array([n.get(language, 0) for language in languages])
+        usual = (seen / np.maximum(total, 1)).mean()
+        of = np.log((seen + PRIOR * usual) / (total + PRIOR))
         logs[term] = (of - of.mean()).tolist()
     return logs
 
 
-def train(labelled: DataFrame, text: str = "text", language: str = "lang", sample: int = SAMPLE_TEXTS) -> LanguageModel:
-    """Fit a model on at most ``sample`` of the labelled texts, chosen by hash.
+def train(labelled: DataFrame, text: str = "text", language: str = "lang", sample: int = LANGUAGE_TEXTS) -> LanguageModel:
+    """Fit a model on at most ``sample`` different texts of each language, chosen by hash.
 
-    Rows with a null text or language teach nothing. Words and n-grams are
-    counted by Spark; only the tables of ``ENTRIES`` terms per language come back.
+    Copies of a text count once. Rows with a null text or language, or without
+    letters, teach nothing. Words and n-grams are counted by Spark; only the
+    tables of ``ENTRIES`` terms per language come back.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("language")).dropna()
-    rows = rows.orderBy(F.xxhash64("text"), "language").limit(sample)
+    rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("language")).dropna().filter(F.col("text").rlike(r"\p{L}"))
+    rows = rows.withColumn("print", F.xxhash64("text"))
+    rank = F.row_number().over(Window.partitionBy("language").orderBy("print"))
+    # Only the hashes are ranked; the texts themselves stay where they are.
+    chosen = rows.select("language", "print").distinct().withColumn("rank", rank).filter(F.col("rank") <= sample).drop("rank")
+    rows = rows.join(F.broadcast(chosen), ["language", "print"]).select("language", "text").distinct()
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)")))
     words = rows.select("language", word.alias("term")).groupBy("language", "term").agg(F.count("*").alias("n")).checkpoint()
     languages = sorted(r[0] for r in words.select("language").distinct().collect())

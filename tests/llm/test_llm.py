@@ -96,6 +96,18 @@ def test_language_backs_off_to_endings(spark):
     assert score(None) == score("12 !") == (language.UNKNOWN, 0.0)
 
 
+def test_language_is_learnt_despite_copies_and_few_texts(spark):
+    english = [f"the cat number {'abcdefghij'[i % 10]} is walking in the garden with {'klmnopqrst'[i // 10]}" for i in range(100)]
+    german = [f"die katze {'abcdefghij'[i % 10]} ist in dem garten mit {'klmnopqrst'[i // 10]} gegangen" for i in range(100)]
+    rows = [(t, "en") for t in english] + [(t, "de") for t in german] + [("kissa istuu puutarhassa", "fi")]
+    copies = [(t, "en") for t in english[:1] * 3000]
+    model = language.train(spark.createDataFrame(rows + copies, "text string, lang string"), sample=50)
+    score = model.scorer()
+    assert model.languages == ["de", "en", "fi"]
+    found = {t: score(t)[0] for t in ("the garden is walking", "die katze ist gegangen", "kissa puutarhassa", "with the cat", "mit dem garten")}
+    assert list(found.values()) == ["en", "de", "fi", "en", "de"]
+
+
 def test_near_duplicate_documents(docs, texts):
     sets = {}
     for i, t in enumerate(texts):
