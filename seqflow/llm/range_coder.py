@@ -19,12 +19,16 @@ import zlib
 
 import numpy as np
 
-MAGIC = 0x314B4C42
+MAGIC = 0x324B4C42
 LANES = 4096
 STEPS_AT_LEAST = 64
 CONTEXTS = 1 << 18
 SEEN_WEIGHT = 32
 STANDING = 8
+#: Bits of the sum of the order-0 frequencies, and of the total with both guesses.
+#: An interval can be little wider than 2 ** 32, and each part of the total needs a share of it.
+FREQUENCY_BITS = 23
+TOTAL_BITS = 30
 _U = np.uint64
 _LOW = _U(0xFFFFFFFF)
 
@@ -47,14 +51,15 @@ class _Model:
     def predict(self) -> None:
         """Set the weights of the guesses and the cumulative frequencies."""
         if self.step == self.refresh:
-            self.below = np.concatenate([[0], np.cumsum(self.counts)])
-            self.frequency = self.counts.copy()
+            excess = (int(self.counts.sum()) >> FREQUENCY_BITS).bit_length()
+            self.frequency = np.maximum(self.counts >> excess, 1)
+            self.below = np.concatenate([[0], np.cumsum(self.frequency)])
             self.refresh += 1 + self.step // 8
         self.first, self.second = self.guess1[self.last], self.guess2[self.context]
         self.standing = self.trust2[self.context] * STANDING + self.trust1[self.last]
         total = self.below[-1]
         odds = np.minimum(self.seen[:, 1:] / self.seen[:, :1], 64.0)
-        weights = (odds * total).astype(np.int64) + 1
+        weights = np.minimum((odds * total).astype(np.int64), ((1 << TOTAL_BITS) - total) // 2) + 1
         self.weight2 = weights[self.standing, 0]
         self.weight1 = weights[self.standing, 1] * (self.first != self.second)
         self.total = total + self.weight1 + self.weight2
@@ -101,6 +106,8 @@ def _shape(n: int) -> tuple[int, int]:
 
 def compress(ids: np.ndarray, n_ids: int) -> bytes:
     """Code a block of ids below ``n_ids``, of at most 2 ** 24 ids."""
+    if n_ids > 1 << TOTAL_BITS - 1:
+        raise ValueError(f"a vocabulary of {n_ids} ids is too large")
     if len(ids) and int(ids.max()) >= n_ids:
         raise ValueError(f"id {int(ids.max())} is not below {n_ids}")
     lanes, steps = _shape(len(ids))

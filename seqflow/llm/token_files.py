@@ -1,9 +1,10 @@
 """Token ids of a corpus as compressed, checksummed blocks in document order.
 
 Documents are dealt to tasks by ranges of their order, so every task codes its
-documents as they come and writes one file. A file holds rows of one block
-each: about ``BLOCK_IDS`` ids of whole documents (see :mod:`.range_coder`), the
-documents' keys and lengths, and the ids that precede the block in its file.
+documents as they come and writes one file. A row of a file holds about
+``BLOCK_IDS`` ids of whole documents as one block (see :mod:`.range_coder`), the
+documents' keys and lengths, and the number of ids that precede the row in its
+file. A document that is much longer goes on in further blocks of its row.
 Parquet is the container, uncompressed: its committer drops what a lost or
 repeated task wrote, and any store that Spark reads will do. Blocks are coded
 independently, so a reader can start at any of them.
@@ -25,7 +26,7 @@ from seqflow.llm.bpe import Encoder
 from seqflow.llm.range_coder import compress, decompress
 
 BLOCK_IDS = 1 << 21
-BLOCKS = "file int, first_id long, n_ids long, keys array<long>, lengths array<long>, block binary"
+BLOCKS = "file int, first_id long, n_ids long, keys array<long>, lengths array<long>, blocks array<binary>"
 TOKENS = "key long, start long, n_tokens long, ids binary"
 
 
@@ -40,7 +41,7 @@ def _library_encoder(tokenizer_json: str) -> tuple[Encoder, int]:
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: Broadcast, end_id: int,
-                      key: str = "doc_id", text: str = "text") -> None:
+                      key: str = "doc_id", text: str = "text", block_ids: int = BLOCK_IDS) -> None:
     """Tokenise ``text`` (null: empty), end every document with ``end_id`` and
     write the ids to ``path`` in ascending order of ``key``.
 
@@ -61,10 +62,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: Broadcast, end_id:
 
         def block() -> pa.RecordBatch:
             ids = np.concatenate(parts)
-            row = [[file], [first], [len(ids)], [keys], [[len(p) for p in parts]], [compress(ids, max(n_ids, end_id + 1))]]
+            blocks = [compress(b, max(n_ids, end_id + 1)) for b in np.array_split(ids, -(-len(ids) // (2 * block_ids)))]
+            row = [[file], [first], [len(ids)], [keys], [[len(p) for p in parts]], [blocks]]
             return pa.RecordBatch.from_arrays(
-                [pa.array(v, t) for v, t in zip(row, (pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()), strict=True)],
-                ["file", "first_id", "n_ids", "keys", "lengths", "block"])
+                [pa.array(v, t) for v, t in zip(row, (pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.binary())), strict=True)],
+                ["file", "first_id", "n_ids", "keys", "lengths", "blocks"])
 
         for batch in batches:
             at = 0
@@ -73,7 +75,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: Broadcast, end_id:
                     keys.append(batch.column(0)[at + i].as_py())
                     parts.append(np.append(ids[bounds[i]:bounds[i + 1]], np.uint32(end_id)))
                     size += len(parts[-1])
-                    if size >= BLOCK_IDS:
+                    if size >= block_ids:
                         yield block()
                         keys, parts, first, size = [], [], first + size, 0
                 at += len(bounds) - 1
@@ -94,7 +96,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                ids = decompress(row["block"]).astype("<u4")
+                ids = np.concatenate([decompress(b) for b in row["blocks"]]).astype("<u4")
                 ends = np.cumsum(row["lengths"])
                 starts = ends - row["lengths"]
                 yield pa.RecordBatch.from_arrays([

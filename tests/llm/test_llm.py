@@ -77,8 +77,17 @@ def test_range_coder_round_trips(n, vocabulary):
         range_coder.decompress(block[:-4])
 
 
-def test_token_files_hold_documents_in_order(spark, docs, texts, scratch):
-    token_files.write_token_files(docs, f"{scratch}/tokens", bpe.share_tokenizer(spark, FILE), 2)
+def test_range_coder_round_trips_long_repetitive_blocks():
+    rng = np.random.default_rng(2)
+    ids = np.concatenate([rng.integers(0, 50_000, 2_100_000), np.tile(rng.integers(0, 50_000, 700), 3_000)])
+    assert (range_coder.decompress(range_coder.compress(ids, 50_000)) == ids).all()
+
+
+@pytest.mark.parametrize("block_ids", [token_files.BLOCK_IDS, 40])
+def test_token_files_hold_documents_in_order(spark, docs, texts, scratch, block_ids):
+    token_files.write_token_files(docs, f"{scratch}/tokens", bpe.share_tokenizer(spark, FILE), 2, block_ids=block_ids)
+    longest = spark.read.parquet(f"{scratch}/tokens").agg(F.max(F.size("blocks"))).first()[0]
+    assert (longest > 1) == (block_ids == 40)
     library, start = Tokenizer.from_file(FILE), 0
     for row in token_files.read_token_files(spark, f"{scratch}/tokens").orderBy("key").collect():
         ids = np.array([*library.encode(texts[row.key] or "", add_special_tokens=False).ids, 2], "<u4")
