@@ -3,9 +3,11 @@
 Words are brought to a template: numbers, names and units of measure become
 placeholders, all else is lower-cased without punctuation. Windows of template
 words are joined by hash, and so are windows of the plain lower-cased words: a
-copy in other letter case has other names, but the same words. Where a document matches an item along one diagonal,
-the values in its slots must map one to one to those of the item, as they do
-when a question was re-parameterised; a chance match of placeholders fails.
+copy in other letter case has other names, but the same words. A window
+that holds word for word is a leak, whatever stands around it. Where a document and
+an item only match as templates, the values in the slots along one diagonal must
+map one to one, as they do when a question was re-parameterised; a chance match of
+placeholders fails.
 
 Everything here is DataFrame functions.
 """
@@ -67,7 +69,7 @@ def _places(rows: DataFrame, key: str, words: str, at: str) -> DataFrame:
 def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                  item: str = "item_id", item_text: str = "text") -> DataFrame:
     """Pairs of documents and the benchmark items they hold: ``key, item,
-    n_windows`` (matching windows) and ``verbatim`` (no slot was changed).
+    n_windows`` (matching windows) and ``verbatim`` (a window holds word for word).
 
     Null and empty texts match nothing, items of fewer than ``WINDOW`` words only
     an equally short document. Repeated keys are told apart by their texts.
@@ -90,9 +92,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
     is_slot = lambda word: word.startswith(NAME) | word.rlike(r"\p{Nd}")
     slots = F.array_distinct(F.filter("pairs", lambda p: is_slot(p["theirs"])))
     n_of = lambda side: F.size(F.array_distinct(F.transform("slots", lambda p: p[side])))
-    checked = (both.select("key", "item", F.size("places").alias("n_windows"), pairs.alias("pairs"))
+    same = let(F.split(_plain(F.col("words")), " "), lambda mine: let(F.split(_plain(F.col("item_words")), " "), lambda theirs: F.exists(
+        "places", lambda p: F.slice(mine, p + F.col("shift") + 1, F.least(F.size(theirs), F.lit(WINDOW))) == F.slice(theirs, p + 1, WINDOW))))
+    checked = (both.select("key", "item", F.size("places").alias("n_windows"), pairs.alias("pairs"), same.alias("verbatim"))
                .withColumn("slots", slots)
-               .withColumn("verbatim", F.forall("pairs", lambda p: _plain(p["mine"]) == _plain(p["theirs"])))
                .withColumn("literal", F.size(F.filter("pairs", lambda p: ~is_slot(p["theirs"])))))
     consistent = (F.size("slots") == n_of("mine")) & (F.size("slots") == n_of("theirs")) & (F.col("literal") >= LITERAL)
     return (checked.filter(F.col("verbatim") | consistent).groupBy("key", "item")

@@ -174,10 +174,11 @@ def test_components_of_a_long_chain(spark):
 def test_benchmark_questions_with_other_values(spark):
     item = "If Anna drives 120 km in 2 hours and then stops, how far does Anna get in the next 3 hours on that road?"
     other = item.replace("Anna", "Boris").replace("120 km", "90 miles").replace("2", "4").replace("3", "7")
-    mixed = item.replace("does Anna", "does Boris")  # two people where the question has one
-    rows = [(1, f"Look here. {item} So it goes."), (2, other), (3, mixed), (4, "nothing of the kind is found in this text at all"), (5, None), (6, "")]
+    mixed = item.replace("does Anna", "does Boris")  # one name of two changed, after many words that were not
+    chance = other.replace("does Boris", "does Carla")  # two people where the question has one, and no window word for word
+    rows = [(1, f"Look here. {item} So it goes."), (2, other), (3, mixed), (4, "nothing of the kind is found in this text at all"), (5, None), (6, ""), (7, chance)]
     found = decontaminate.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(9, item), (8, None)], "item_id long, text string"))
-    assert {(r.doc_id, r.item_id, r.verbatim) for r in found.collect()} == {(1, 9, True), (2, 9, False)}
+    assert {(r.doc_id, r.item_id, r.verbatim) for r in found.collect()} == {(1, 9, True), (2, 9, False), (3, 9, True)}
 
 
 def test_benchmark_questions_in_other_letter_case(spark):
