@@ -50,19 +50,21 @@ def _plain(marked: Column) -> Column:
     return F.translate(marked, NAME, "")
 
 
-def _windows(text: Column) -> Column:
-    """Hashes of all runs of ``WINDOW`` words; a shorter text is one window."""
+def _windows(text: Column, size: int = WINDOW) -> Column:
+    """Hashes of all runs of ``size`` words; a shorter text is one window."""
     def hashes(words: Column) -> Column:
-        last = F.greatest(F.size(words) - WINDOW, F.lit(0))
+        last = F.greatest(F.size(words) - size, F.lit(0))
         # Words past the end are null, which the hash leaves out.
-        return F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(WINDOW)]))
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(size)]))
 
     return F.when(text != "", let(F.split(text, " "), hashes))
 
 
-def _places(rows: DataFrame, key: str, words: str, at: str) -> DataFrame:
-    """``key, at, window`` of all windows, as templates and as plain words."""
-    kinds = F.array(_windows(_template(F.col(words))), _windows(_plain(F.col(words))))
+def _places(rows: DataFrame, key: str, words: str, at: str, short: list[int]) -> DataFrame:
+    """``key, at, window`` of all windows, as templates and as plain words; of
+    plain words also in the sizes ``short``."""
+    plain = _plain(F.col(words))
+    kinds = F.array(_windows(_template(F.col(words))), *[_windows(plain, size) for size in (WINDOW, *short)])
     return rows.select(key, F.explode(kinds).alias("windows")).select(key, F.posexplode("windows").alias(at, "window"))
 
 
@@ -71,13 +73,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
     """Pairs of documents and the benchmark items they hold: ``key, item,
     n_windows`` (matching windows) and ``verbatim`` (a window holds word for word).
 
-    Null and empty texts match nothing, items of fewer than ``WINDOW`` words only
-    an equally short document. Repeated keys are told apart by their texts.
+    Null and empty texts match nothing. Of an item of fewer than ``WINDOW`` words, all
+    words must stand together in the document, unless it is equally short.
+    Repeated keys are told apart by their texts.
     """
     items = benchmark.select(F.col(item).alias("item"), _marked(F.col(item_text)).alias("item_words")).distinct()
-    windows = _places(items, "item", "item_words", "item_at").distinct().checkpoint()
+    windows = _places(items, "item", "item_words", "item_at", []).distinct().checkpoint()
+    n_words = F.size(F.split("item_words", " "))
+    short = [r[0] for r in items.filter((F.col("item_words") != "") & (n_words < WINDOW)).select(n_words).distinct().collect()]
     texts = docs.select(F.col(key).alias("key"), _marked(F.col(text)).alias("words"))
-    found = (_places(texts, "key", "words", "at")
+    found = (_places(texts, "key", "words", "at", short)
              .join(broadcast_if_small(windows, BROADCAST_WINDOWS), "window")
              .groupBy("key", "item", (F.col("at") - F.col("item_at")).alias("shift"))
              .agg(F.collect_set("item_at").alias("places")).checkpoint())

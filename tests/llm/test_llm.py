@@ -188,6 +188,14 @@ def test_benchmark_questions_in_other_letter_case(spark):
     assert {(r.doc_id, r.verbatim) for r in found.collect()} == {(1, True), (2, True), (3, True)}
 
 
+def test_short_benchmark_questions_inside_documents(spark):
+    items = [(1, "Who was Ada Lovelace?"), (2, "Why is the sky blue?"), (3, "?")]
+    rows = [(1, "In the quiz they asked: who was Ada Lovelace? Nobody knew it then."), (2, "Tell me now, children, why is the SKY blue"),
+            (3, "He asked who was Eva Lovelace, and why the sky is blue today."), (4, "Why is the sky blue?"), (5, "why is")]
+    found = decontaminate.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.verbatim) for r in found.collect()} == {(1, 1, True), (2, 2, True), (4, 2, True)}
+
+
 def test_personal_data_and_the_terms_that_reveal_it(spark):
     # All names, addresses and numbers are made up for the test.
     rows = [(i, f"note {'abcde'[i] * 5} from zanzibarov reached me@host.example today") for i in range(5)]
