@@ -2,7 +2,7 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by
 pattern. The corpus then tells which other words reveal them: a word that
-stands near one identifier in several different contexts, and hardly anywhere
+shares several different documents with one identifier, and hardly stands anywhere
 else, identifies its owner as well as the identifier does. Its disclosure is
 P(identifier | word), the share of the documents with the word that hold the
 identifier. Above ``GENERALISE`` the word is replaced by a placeholder, above
@@ -18,9 +18,7 @@ from pyspark.sql import functions as F
 
 from seqflow.llm.columns import broadcast_if_small, let
 
-#: Characters on either side of an identifier whose words may reveal it.
-CONTEXT = 60
-#: Different contexts in which a word must stand by an identifier.
+#: Different documents that a word must share with an identifier.
 SUPPORT = 3
 GENERALISE = 0.5
 REMOVE = 0.9
@@ -98,32 +96,30 @@ def identifiers(text: Column) -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]{4,}"), F.lit(0)))
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
 
 
 def revealing_terms(found: DataFrame) -> DataFrame:
     """Terms that reveal identifiers: ``term, disclosure, action``.
 
-    Takes ``text, spans`` of all documents. Copies of one context count once, so
-    a much copied page doesn't make its rare words look telling.
+    Takes ``text, spans`` of all documents. Copies of a text count once as support,
+    so a much copied page doesn't make its rare words look telling.
     """
-    spans = found.filter(F.size("spans") > 0).select("text", F.explode("spans").alias("span"))
-    entity = F.concat_ws(":", "span.kind", F.lower("span.value"))
-    before = F.substring("text", F.greatest(F.col("span.start") - CONTEXT, F.lit(0)) + 1, F.least(F.col("span.start"), F.lit(CONTEXT)))
-    near = spans.select(entity.alias("entity"), F.concat_ws(
-        " ", before, F.substring("text", F.col("span.end") + 1, F.lit(CONTEXT))).alias("context")).distinct()
-    together = (near.select("entity", F.explode(_words(F.col("context"))).alias("term"))
-                .groupBy("entity", "term").count().filter(F.col("count") >= SUPPORT).select("entity", "term").checkpoint())
-    if together.isEmpty():
-        return together.select("term", F.lit(0.0).alias("disclosure"), F.lit("").alias("action"))
-    terms = broadcast_if_small(together.select("term").distinct().checkpoint(), BROADCAST_TERMS)
-    entities = F.transform("spans", lambda s: F.concat_ws(":", s["kind"], F.lower(s["value"])))
-    texts = found.select(F.explode(_words(F.col("text"))).alias("term"), F.array_distinct(entities).alias("entities")).join(terms, "term")
-    texts = texts.groupBy("term", "entities").count().checkpoint()  # most have no entities: few rows
-    with_term = texts.groupBy("term").agg(F.sum("count").alias("n_term"))
-    with_both = texts.select("term", F.explode("entities").alias("entity"), "count").groupBy("term", "entity").agg(F.sum("count").alias("n_both"))
-    share = F.max(F.col("n_both") / F.col("n_term"))
-    return (with_both.join(together, ["entity", "term"]).join(with_term, "term").groupBy("term").agg(share.alias("disclosure"))
+    entities = F.array_distinct(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], F.lower(s["value"]))))
+    # The parts of an identifier are no words of the text.
+    words = _words(redact(F.col("text"), F.transform("spans", lambda s: s.withField("kind", F.lit("")))))
+    holders = found.filter(F.size("spans") > 0)
+    frequent = (holders.select(F.explode(entities).alias("entity")).groupBy("entity").count()
+                .filter(F.col("count") >= SUPPORT).select("entity").checkpoint())
+    texts = holders.groupBy("text", "spans").agg(F.count("*").alias("copies"))
+    together = (texts.select(words.alias("words"), "copies", F.explode(entities).alias("entity"))
+                .join(broadcast_if_small(frequent, BROADCAST_TERMS), "entity")
+                .select("entity", "copies", F.explode("words").alias("term")).groupBy("entity", "term")
+                .agg(F.count("*").alias("support"), F.sum("copies").alias("n_both")).filter(F.col("support") >= SUPPORT)
+                .groupBy("term").agg(F.max("n_both").alias("n_both")).checkpoint())
+    with_term = (found.select(F.explode(words).alias("term")).join(broadcast_if_small(together.select("term"), BROADCAST_TERMS), "term")
+                 .groupBy("term").agg(F.count("*").alias("n_term")))
+    return (together.join(with_term, "term").select("term", (F.col("n_both") / F.col("n_term")).alias("disclosure"))
             .filter(F.col("disclosure") >= GENERALISE)
             .withColumn("action", F.when(F.col("disclosure") >= REMOVE, "remove").otherwise("generalise")))
 

@@ -209,6 +209,15 @@ def test_personal_data_and_the_terms_that_reveal_it(spark):
     assert rows[12].clean is None and rows[13].clean == ""
 
 
+def test_short_and_distant_names_reveal_their_owner(spark):
+    # The name and the address are made up for the test.
+    filler = lambda i: " ".join(f"w{i}x{j}" for j in range(40))
+    rows = [(i, f"Lee {filler(i)} wrote from q@host.example") for i in range(4)] + [(9 + i, "they wrote from home") for i in range(9)]
+    found = sanitise.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    clean = {r.doc_id: r.clean for r in found.select("doc_id", sanitise.redact(F.col("text"), F.col("spans")).alias("clean")).collect()}
+    assert all(clean[i] == f" {filler(i)} wrote from <email>" for i in range(4)) and clean[9] == "they wrote from home"
+
+
 def test_shards_are_even_and_stable():
     names = [f"s{i}" for i in range(7)]
     before, after = sharding.lookup_table(names, 1009), sharding.lookup_table(names[:-1], 1009)
