@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seqflow.llm import bpe, decontaminate, language, minhash, passages, sanitise, sharding, suffixes, token_files, vectors
+from seqflow.llm import (bpe, decontaminate, language, minhash, mixing, passages, phrases, sanitise, sharding, suffixes, token_files,
+                         vectors)
 from seqflow.session import ensure_checkpoint_dir
 from seqflow.sources.sinks import job_folder
 
 END_OF_DOCUMENT = 2
+SOURCE_WEIGHTS = (3, 1, 2)
+GOOD_QUALITY = 2.0
 SHARDS = [f"shard-{i:03d}" for i in range(128)]
 
 
@@ -89,3 +92,19 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 100 bytes seen earlier."""
     kept = suffixes.remove_repeated_strings(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of one and a half times the corpus takes.
+    Sources weigh 3, 1 and 2 in turn; documents labelled as good tend to come first."""
+    def weigh(sources: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
+        return sources.withColumn("weight", F.get(F.array(*map(F.lit, SOURCE_WEIGHTS)), rank % len(SOURCE_WEIGHTS)))
+
+    good = _table(spark, folder, "labels").filter("quality = 1").select("doc_id", F.lit(GOOD_QUALITY).alias("quality"))
+    return mixing.mix(_table(spark, folder, "documents"), weigh, good).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 best phrases of two and three words in every language."""
+    return phrases.collocations(_table(spark, folder, "documents"))
