@@ -16,7 +16,6 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import repeat
 
 import ahocorasick
 import numpy as np
@@ -26,10 +25,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import arrow_udf
 
-from seqflow.llm.text import PrefixHashes
-
 CHARS_AT_ONCE = 1 << 20
-CACHED_PIECES = 1_000_000
+# Known pieces and pairs of tokens are forgotten beyond these sizes.
+CACHE_BYTES = 48 << 20
+ENTRY_BYTES = 200
+CACHED_PAIRS = 200_000
 DECODE_IDS = 1 << 20
 SPACE, LETTER, NUMBER, OTHER = range(4)
 # Endings that the split pattern sets apart when an apostrophe begins a piece.
@@ -44,17 +44,21 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def spellings(spec: dict) -> dict[int, bytes]:
+    """Bytes of every token of a tokenizer file, special ones included."""
+    alphabet = _byte_alphabet()
+    words = {i: bytes(alphabet[c] for c in token) for token, i in spec["model"]["vocab"].items()}
+    return words | {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+
+
 class Vocabulary:
     """Tokens, merges and special tokens of a byte-level BPE tokenizer file."""
 
     def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)
-        alphabet = _byte_alphabet()
-        spell = lambda token: bytes(alphabet[c] for c in token)
         vocab = spec["model"]["vocab"]
-        self.spelling = {i: spell(t) for t, i in vocab.items()}
+        self.spelling = spellings(spec)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.spelling.update({i: t.encode() for t, i in self.special.items()})
         self.rank: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int, int]] = {}
         for rank, merge in enumerate(spec["model"]["merges"]):
@@ -95,7 +99,7 @@ class Vocabulary:
                     rank = self.rank.get((a, b))
                     if rank is not None and rank < a_until and rank <= b_until:
                         known = False
-            if len(self.compatible) > 1_000_000:
+            if len(self.compatible) >= CACHED_PAIRS:
                 self.compatible.clear()
             self.compatible[left, right] = known
         return known
@@ -164,8 +168,8 @@ def piece_starts(chars: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Texts to token ids. Each distinct piece is encoded once and its ids are
-    kept, under the piece's 64-bit fingerprint, for up to ``CACHED_PIECES``."""
+    """Texts to token ids. Each distinct piece is encoded once, and its ids are kept
+    until the known pieces take ``CACHE_BYTES``."""
 
     def __init__(self, special: dict[str, int], encode_pieces: Callable[[list[str]], list[list[int]]]):
         self.encode_pieces = encode_pieces
@@ -175,12 +179,13 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.known: dict[bytes, int] = {}
+        self.known_bytes = 0
         self.ids = np.zeros(1 << 16, np.uint32)
         self.ends = np.zeros(1 << 16, np.int64)  # of piece i: ids[ends[i]:ends[i + 1]]
 
-    def _learn(self, prints: list[int], pieces: list[str]) -> None:
-        for fingerprint, ids in zip(prints, self.encode_pieces(pieces), strict=True):
+    def _learn(self, pieces: list[bytes]) -> None:
+        for piece, ids in zip(pieces, self.encode_pieces([piece.decode() for piece in pieces]), strict=True):
             n = len(self.known)
             end = self.ends[n] + len(ids)
             if n + 2 > len(self.ends):
@@ -189,10 +194,8 @@ class Encoder:
                 self.ids = np.resize(self.ids, 2 * len(self.ids))
             self.ids[self.ends[n]:end] = ids
             self.ends[n + 1] = end
-            self.known[fingerprint] = n
-
-    def _entries(self, prints: np.ndarray) -> np.ndarray:
-        return np.fromiter(map(self.known.get, prints.tolist(), repeat(-1)), np.int64, len(prints))
+            self.known[piece] = n
+            self.known_bytes += ENTRY_BYTES + len(piece) + 4 * len(ids)
 
     def _plain(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of texts without special tokens, and where each text's begin."""
@@ -200,16 +203,17 @@ class Encoder:
         chars = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
         bounds = np.concatenate([[0], np.cumsum([len(t) for t in texts], dtype=np.int64)])
         start = piece_starts(chars, bounds)
-        end = np.append(start[1:], len(chars))
-        prints = PrefixHashes(chars.astype(np.uint64) + np.uint64(1)).spans(start, end)
-        if len(self.known) > CACHED_PIECES:
+        # Bytes before each character in UTF-8, so that pieces are cut from it in place.
+        before = np.zeros(len(chars) + 1, np.int64)
+        np.cumsum(1 + (chars >= 0x80).astype(np.int8) + (chars >= 0x800) + (chars >= 0x10000), out=before[1:])
+        offsets = before[np.append(start, len(chars))]
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(joined.encode())])
+        pieces = pieces.dictionary_encode()
+        if self.known_bytes > CACHE_BYTES:
             self._forget()
-        entry = self._entries(prints)
-        new = np.flatnonzero(entry < 0)
-        if len(new):
-            unseen, example = np.unique(prints[new], return_index=True)
-            self._learn(unseen.tolist(), [joined[start[i]:end[i]] for i in new[example]])
-            entry[new] = self._entries(prints[new])
+        distinct = pieces.dictionary.to_pylist()
+        self._learn([piece for piece in distinct if piece not in self.known])
+        entry = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[pieces.indices.to_numpy()]
         size = self.ends[entry + 1] - self.ends[entry]
         done = np.concatenate([[0], np.cumsum(size)])
         ids = self.ids[np.arange(done[-1]) + np.repeat(self.ends[entry] - done[:-1], size)]
@@ -264,10 +268,14 @@ class Decoder:
 
 
 @lru_cache(1)
-def _vocabulary(tokenizer_json: str) -> tuple[Encoder, Decoder]:
+def _encoder(tokenizer_json: str) -> Encoder:
     vocabulary = Vocabulary(tokenizer_json)
-    encode_pieces = lambda pieces: [vocabulary.encode_piece(piece) for piece in pieces]
-    return Encoder(vocabulary.special, encode_pieces), Decoder(vocabulary.spelling)
+    return Encoder(vocabulary.special, lambda pieces: [vocabulary.encode_piece(piece) for piece in pieces])
+
+
+@lru_cache(1)
+def _decoder(tokenizer_json: str) -> Decoder:
+    return Decoder(spellings(json.loads(tokenizer_json)))
 
 
 def packed(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -286,7 +294,7 @@ def encode(text: Column, tokenizer: Broadcast) -> Column:
     """Packed token ids of a text column; a null or empty text has none."""
 
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder, _ = _vocabulary(tokenizer.value)
+        encoder = _encoder(tokenizer.value)
         for batch in batches:
             found = [packed(*some) for some in encoder.batches(batch)]
             yield pa.concat_arrays(found) if found else pa.array([], pa.binary())
@@ -298,7 +306,7 @@ def decode(ids: Column, tokenizer: Broadcast) -> Column:
     """Text of a column of packed token ids; null reads as no ids."""
 
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        _, decoder = _vocabulary(tokenizer.value)
+        decoder = _decoder(tokenizer.value)
         for batch in batches:
             yield pa.array((decoder(i.as_py() or b"") for i in batch), pa.string())
 

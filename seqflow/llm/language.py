@@ -18,6 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -32,7 +33,9 @@ GRAM_SIZES = (5, 4, 3, 2, 1)
 CACHED_WORDS = 300_000
 # How much the mean score per word must favour a language to give it most of the probability.
 SHARPNESS = 8.0
+# Words by the faster pattern, which also takes signs such as ½; these alone make no text.
 LETTERS = re.compile(r"[^\W\d_]+")
+LETTER = regex.compile(r"\p{L}")
 
 
 class LanguageModel:
@@ -59,7 +62,7 @@ class LanguageModel:
 
         def score(text: str | None) -> tuple[str, float]:
             words = LETTERS.findall((text or "").lower())
-            if not words or not self.languages:
+            if not self.languages or not any(map(LETTER.search, words)):
                 return UNKNOWN, 0.0
             mean = scores.mean(words) * SHARPNESS
             odds = np.exp(mean - mean.max())

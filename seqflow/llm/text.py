@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 PIECE_BYTES = 2 << 20
 
@@ -106,9 +107,12 @@ def words(piece: Piece, lower: bool = False) -> Words:
     ends[1:] = inside[:-1] & ~inside[1:]
     ends[cuts[1:]] |= inside[cuts[1:] - 1] & (cuts[1:] > 0)
     end = np.flatnonzero(ends)
-    codes = _BYTE_CODES[_LOWER] if lower else _BYTE_CODES
-    hashes = PrefixHashes(codes[piece.data])
-    return Words(start, end, hashes.spans(start, end), np.searchsorted(start, piece.bounds))
+    data = (_LOWER if lower else _AS_IS)[piece.data[inside[:-1]]]
+    offsets = np.concatenate([[0], np.cumsum(end - start)])
+    spelt = pa.Array.from_buffers(pa.large_binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).dictionary_encode()
+    distinct = spelt.dictionary.to_pylist()
+    codes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[spelt.indices.to_numpy()]
+    return Words(start, end, codes, np.searchsorted(start, piece.bounds))
 
 
 def byte_hashes(piece: Piece) -> PrefixHashes:

@@ -57,6 +57,28 @@ def smallest_reachable(nodes, links) -> dict:
     return label
 
 
+def structured_words() -> list[str]:
+    """Two different words that polynomial hashes modulo a power of two can't tell apart."""
+    word = "a"
+    while len(word) < 1024:
+        word += word.translate({97: "b", 98: "a"})
+    return [word, word.translate({97: "b", 98: "a"})]
+
+
+def test_structured_words_are_told_apart(spark):
+    first, second = structured_words()
+    same = " ".join(f"w{i}" for i in range(34))
+    rows = [(0, first), (1, second), (2, f"{same} {first}"), (3, f"{same} {second}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    groups = {r.doc_id: r.component_id for r in minhash.near_duplicates(docs).collect()}
+    assert groups[0] != groups[1]
+    assert {r.n_removed for r in passages.remove_repeated_passages(docs).collect()} == {0}
+    shared = bpe.share_tokenizer(spark, FILE)
+    ids = [r.ids for r in docs.select(bpe.encode(F.col("text"), shared).alias("ids")).collect()]
+    library = Tokenizer.from_file(FILE)
+    assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [library.encode(t, add_special_tokens=False).ids for _, t in rows]
+
+
 def test_bpe_matches_the_library_and_round_trips(spark, docs, texts):
     library = Tokenizer.from_file(FILE)
     shared = bpe.share_tokenizer(spark, FILE)
@@ -102,7 +124,7 @@ def test_language_backs_off_to_endings(spark):
     score = language.train(labelled).scorer()
     assert score("the dog")[0] == "en" and score("der garten")[0] == "de"
     assert score("talking")[0] == "en"
-    assert score(None) == score("12 !") == (language.UNKNOWN, 0.0)
+    assert score(None) == score("12 !") == score("½ ²") == (language.UNKNOWN, 0.0)
 
 
 def test_language_is_learnt_despite_copies_and_few_texts(spark):
