@@ -25,11 +25,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import arrow_udf
 
-CHARS_AT_ONCE = 1 << 20
+CHARS_AT_ONCE = 1 << 18
 # Known pieces and pairs of tokens are forgotten beyond these sizes.
-CACHE_BYTES = 48 << 20
+CACHE_BYTES = 40 << 20
 ENTRY_BYTES = 200
-CACHED_PAIRS = 200_000
+CACHED_PAIRS = 150_000
 DECODE_IDS = 1 << 20
 SPACE, LETTER, NUMBER, OTHER = range(4)
 # Endings that the split pattern sets apart when an apostrophe begins a piece.
@@ -73,7 +73,7 @@ class Vocabulary:
             self.automaton.add_word(word, (len(word), i))
         self.automaton.make_automaton()
         self.edges: dict[tuple[int, int], list[tuple[int, float]]] = {}
-        self.compatible: dict[tuple[int, int], bool] = {}
+        self.compatible: dict[int, bool] = {}
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """Tokens that lie at one edge of ``token`` while it is built, each with
@@ -91,7 +91,8 @@ class Vocabulary:
         """Whether merging leaves the border between two tokens in place. A merge
         across it happens if it ranks before those that absorb its two sides; of
         equal ranks, the one further left goes first."""
-        known = self.compatible.get((left, right))
+        pair = left << 32 | right
+        known = self.compatible.get(pair)
         if known is None:
             known = True
             for a, a_until in self._edge(left, 1):
@@ -101,7 +102,7 @@ class Vocabulary:
                         known = False
             if len(self.compatible) >= CACHED_PAIRS:
                 self.compatible.clear()
-            self.compatible[left, right] = known
+            self.compatible[pair] = known
         return known
 
     def encode_piece(self, piece: str) -> list[int]:
@@ -248,6 +249,18 @@ class Encoder:
             yield self(some)
 
 
+    def column(self, texts: pa.Array) -> pa.Array:
+        """Packed ids of a string column. Every token spells a byte at least, so the ids
+        are written in place into room for that many; pages that stay empty cost nothing."""
+        room = np.empty(texts.nbytes, "<u4")
+        bounds, done = [np.zeros(1, np.int64)], 0
+        for ids, ends in self.batches(texts):
+            room[done:done + len(ids)] = ids
+            bounds.append(ends[1:] + done)
+            done += len(ids)
+        return packed(room[:done], np.concatenate(bounds))
+
+
 class Decoder:
     """Packed ids to text, by the offsets of all tokens in one byte table."""
 
@@ -281,7 +294,7 @@ def _decoder(tokenizer_json: str) -> Decoder:
 def packed(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """A binary column that holds ``ids[bounds[i]:bounds[i + 1]]`` in row ``i``."""
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [
-        None, pa.py_buffer((4 * bounds).astype(np.int64)), pa.py_buffer(ids.astype("<u4"))]).cast(pa.binary())
+        None, pa.py_buffer((4 * bounds).astype(np.int64)), pa.py_buffer(ids.astype("<u4", copy=False))]).cast(pa.binary())
 
 
 def share_tokenizer(spark: SparkSession, tokenizer_file: str) -> Broadcast:
@@ -296,8 +309,7 @@ def encode(text: Column, tokenizer: Broadcast) -> Column:
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(tokenizer.value)
         for batch in batches:
-            found = [packed(*some) for some in encoder.batches(batch)]
-            yield pa.concat_arrays(found) if found else pa.array([], pa.binary())
+            yield encoder.column(batch)
 
     return arrow_udf(encoded, "binary")(text)
 

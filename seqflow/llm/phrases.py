@@ -4,6 +4,9 @@ Every task counts the phrases of its texts in a trie over word numbers
 (:class:`PhraseTrie`): hash tables hold phrases with close beginnings and burst in two
 when they grow too large. A full trie gives up its largest subtrees as runs sorted by
 beginning; Spark brings the runs of one beginning together and adds them up.
+
+Only the longest phrase from each word on is counted, of three words or up to the end of
+its piece of text. A pair's count is then the sum over all phrases that begin with it.
 """
 
 from __future__ import annotations
@@ -21,8 +24,8 @@ from seqflow.llm import text
 WORD_BITS = 21
 MOST_WORDS = 1 << WORD_BITS
 BURST_ENTRIES = 1 << 15
-MOST_ENTRIES = 1_500_000
-PIECE_BYTES = 8 << 20
+MOST_ENTRIES = 600_000
+PIECE_BYTES = 4 << 20
 NO_LANGUAGE = "und"
 
 _CODES = np.arange(256, dtype=np.uint8)
@@ -32,7 +35,7 @@ _IN_WORD = ~_ENDS_PIECE & (_CODES != 0x20) & (_CODES != 0x09)
 
 
 class PhraseTrie:
-    """Counts of phrases of up to three words, each packed into one number: word by
+    """Counts of phrases of two and three words, each packed into one number: word by
     word, ``WORD_BITS`` each, every word's number plus one. Phrases with the same
     beginning are neighbours in this order."""
 
@@ -41,6 +44,7 @@ class PhraseTrie:
         self.starts = [0]  # least phrase of every hash table
         self.tables: list[dict[int, int]] = [{}]
         self.entries = 0
+        self.single = np.zeros(1, np.int64)  # how often each word occurs
 
     def number(self, words: list[bytes]) -> np.ndarray:
         numbers = self.numbers
@@ -124,26 +128,37 @@ def _count(trie: PhraseTrie, piece: text.Piece) -> int:
         return 0
     encoded = words.dictionary_encode()
     code = (trie.number(encoded.dictionary.to_pylist()) + 1).astype(np.uint64)[encoded.indices.to_numpy()]
-    first = code << np.uint64(2 * WORD_BITS)
-    second = np.append(code[1:], np.uint64(0)) << np.uint64(WORD_BITS)
-    third = np.append(code[2:], np.zeros(min(2, len(code)), np.uint64))
-    for phrases in (first, (first | second)[follow > 0], (first | second | third)[follow > 1]):
-        trie.add(*np.unique(phrases, return_counts=True))
+    seen = np.bincount(code.astype(np.int64), minlength=len(trie.single))
+    seen[:len(trie.single)] += trie.single
+    trie.single = seen
+    second, third = np.zeros((2, len(code)), np.uint64)
+    second[:-1], third[:-2] = code[1:], code[2:]
+    third[follow < 2] = 0
+    phrases = code << np.uint64(2 * WORD_BITS) | second << np.uint64(WORD_BITS) | third
+    trie.add(*np.unique(phrases[follow > 0], return_counts=True))
     return len(words)
 
 
+def _batch(language: str, head: pa.Array, last: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.repeat(language, len(n)), head.cast(pa.string()), last.cast(pa.string()), pa.array(n)]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "head", "last", "n"])
+
+
 def _run(trie: PhraseTrie, language: str, keep: int) -> pa.RecordBatch:
-    """A sorted run: language, beginning (all words but the last), last word, count."""
+    """A sorted run: language, first two words, third word (empty if none), count."""
     phrases, counts = trie.spill(keep)
     spelling = pa.array([b"", *trie.numbers], pa.binary())
     mask = np.uint64(MOST_WORDS - 1)
-    one, two, three = (phrases >> np.uint64(2 * WORD_BITS), phrases >> np.uint64(WORD_BITS) & mask, phrases & mask)
-    spell = lambda codes: spelling.take(pa.array(codes.astype(np.int64)))
-    joined = pc.binary_join_element_wise(spell(one), spell(two), pa.scalar(b" "))
-    head = pc.if_else(pa.array(three > 0), joined, pc.if_else(pa.array(two > 0), spell(one), pa.scalar(b"")))
-    last = spell(np.where(three > 0, three, np.where(two > 0, two, one)))
-    columns = [pa.repeat(language, len(phrases)), head.cast(pa.string()), last.cast(pa.string()), pa.array(counts)]
-    return pa.RecordBatch.from_arrays(columns, ["lang", "head", "last", "n"])
+    spell = lambda shift: spelling.take(pa.array((phrases >> np.uint64(shift) & mask).astype(np.int64)))
+    head = pc.binary_join_element_wise(spell(2 * WORD_BITS), spell(WORD_BITS), pa.scalar(b" "))
+    return _batch(language, head, spell(0), counts)
+
+
+def _last_runs(trie: PhraseTrie, language: str) -> Iterator[pa.RecordBatch]:
+    """All that a trie still holds, and its single words, which have no third word."""
+    yield _run(trie, language, 0)
+    words = pa.array(trie.numbers, pa.binary())
+    yield _batch(language, words, pa.nulls(len(words)), trie.single[1:])
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,17 +169,16 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             trie = tries.setdefault(language, PhraseTrie())
             for piece in text.pieces(batch.filter(pc.equal(batch["lang"], language))["text"], PIECE_BYTES):
                 # A piece has at most one word in two bytes.
-                if len(trie.numbers) + len(piece.data) // 2 + 2 >= MOST_WORDS and trie.entries:
-                    yield _run(trie, language, 0)
+                if len(trie.numbers) + len(piece.data) // 2 + 2 >= MOST_WORDS and trie.numbers:
+                    yield from _last_runs(trie, language)
                     trie = tries[language] = PhraseTrie()
                 totals[language] = totals.get(language, 0) + _count(trie, piece)
                 while sum(t.entries for t in tries.values()) > MOST_ENTRIES:
                     largest = max(tries, key=lambda name: tries[name].entries)
                     yield _run(tries[largest], largest, tries[largest].entries // 2)
     for language, trie in tries.items():
-        yield _run(trie, language, 0)
-    yield pa.RecordBatch.from_arrays([pa.array(totals.keys(), pa.string()), pa.array([""] * len(totals), pa.string()),
-                                      pa.array([""] * len(totals), pa.string()), pa.array(totals.values(), pa.int64())], ["lang", "head", "last", "n"])
+        yield from _last_runs(trie, language)
+        yield _batch(language, pa.array([b""]), pa.nulls(1), np.array([totals[language]]))
 
 
 def phrase_counts(documents: DataFrame, least: int = 10) -> DataFrame:
@@ -178,10 +192,13 @@ def phrase_counts(documents: DataFrame, least: int = 10) -> DataFrame:
     """
     texts = documents.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
     runs = texts.mapInArrow(_counted, "lang string, head string, last string, n long").repartition("lang", "head")
-    total = runs.groupBy("lang", "head", "last").agg(F.sum("n").alias("n"))
-    phrase = F.when(F.col("head") == "", F.col("last")).otherwise(F.concat_ws(" ", "head", "last"))
-    words = F.when(F.col("last") == "", 0).otherwise(F.size(F.split(phrase, " ")))
-    return total.filter((F.col("n") >= least) | (F.col("last") == "")).select("lang", phrase.alias("phrase"), words.alias("words"), "n")
+    # Single words have no ``last`` to count. Both sums read the same shuffled runs, as long
+    # as neither drops rows by a column: Spark would do that before the shuffle.
+    heads = runs.groupBy("lang", "head").agg(F.sum("n").alias("n"), F.count("last").alias("pairs"))
+    words = F.when(F.col("head") == "", 0).when(F.col("pairs") > 0, 2).otherwise(1)
+    triples = runs.groupBy("lang", "head", "last").agg(F.sum("n").alias("n"), F.max(F.length("last")).alias("letters"))
+    return (heads.filter((F.col("n") >= least) | (F.col("head") == "")).select("lang", F.col("head").alias("phrase"), words.alias("words"), "n")
+            .unionByName(triples.filter((F.col("n") >= least) & (F.col("letters") > 0)).select("lang", F.concat_ws(" ", "head", "last").alias("phrase"), F.lit(3).alias("words"), "n")))
 
 
 def collocations(documents: DataFrame, least: int = 10, inside: int = 50, most: int = 2000) -> DataFrame:

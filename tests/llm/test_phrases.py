@@ -71,7 +71,10 @@ def test_full_tries_give_up_sorted_runs(monkeypatch):
     for run in phrases._counted(iter([batch, batch])):
         runs += 1
         for head, last, n in zip(*(run[c].to_pylist() for c in ("head", "last", "n")), strict=True):
-            found[tuple(w for w in [*head.split(" "), last] if w)] += n
+            words = tuple(filter(None, head.split(" ")))
+            found[words] += n
+            if last:
+                found[*words, last] += n
     assert runs > 10
     assert found == plain_counts(texts * 2)
 
