@@ -10,42 +10,34 @@ batches of the rows a callback needs.
 * :func:`rolling_fold`: a two-row reduce per key in arrival order, emitting
   the folded row after every input.
 * :func:`window_apply`: a whole-window function per key and tumbling window.
-* :func:`keyed_process`: a keyed callback with value state and timers, run
-  per row and per expiring timer (batch replay on a clock column).
-* :func:`two_input_process`: a reading callback that sees state set by a
-  keyless control stream sharing the readings' arrival order.
+* :func:`two_input_process`: callbacks for readings and for a keyless control
+  stream that share state and the order of arrival.
+
+Callbacks with a value and timers for each key run on streams: see
+:mod:`seqflow.streaming.callbacks`.
 """
 
 from __future__ import annotations
 
-import heapq
 from typing import Any, Callable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructField, StructType
 
 from seqflow.functions.columns import window_end_ms
 from seqflow.operators.asof import latest_control
-from seqflow.operators.ordered import BLOCK, DEFAULT_BLOCKING, Blocking, block_column
+from seqflow.operators.ordered import BLOCK, DEFAULT_BLOCKING, Blocking, fit_blocks
 
 Row = dict
 
 
-def _records(pdf: pd.DataFrame) -> list[Row]:
-    return pdf.to_dict("records")
-
-
-def _missing(v) -> bool:
-    return v is None or (isinstance(v, float) and pd.isna(v))
-
-
-def _frame(rows: list[Row], schema: StructType) -> pd.DataFrame:
-    cols = [f.name for f in schema.fields]
-    if not rows:
-        return pd.DataFrame({c: pd.Series([], dtype=object) for c in cols})
-    return pd.DataFrame.from_records(rows, columns=cols)
+def _batch(rows: list[Row], schema: StructType) -> pa.RecordBatch:
+    """Rows as Arrow in the declared types, so that whole numbers stay exact beside nulls."""
+    return pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema))
 
 
 def _sorted_batches(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
@@ -59,27 +51,17 @@ def map_rows(df: DataFrame, fn: Callable[[Row], Row], schema: StructType) -> Dat
     """Apply ``fn`` to every row (a dict) and emit the row it returns. Rows
     move to Python in Arrow batches; prefer Column expressions when they can
     say the same."""
-    names = [f.name for f in schema.fields]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = [fn(row) for row in _records(pdf)]
-            if out:
-                yield _frame([{c: r.get(c) for c in names} for r in out], schema)
-
-    return df.mapInPandas(run, schema)
+    return flat_map(df, lambda row: [fn(row)], schema)
 
 
 def flat_map(df: DataFrame, fn: Callable[[Row], list], schema: StructType) -> DataFrame:
     """Apply ``fn`` to every row and emit each row of the list it returns
     (none, one or many)."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = [r for row in _records(pdf) for r in (fn(row) or [])]
-            if out:
-                yield _frame(out, schema)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _batch([r for row in batch.to_pylist() for r in (fn(row) or [])], schema)
 
-    return df.mapInPandas(run, schema)
+    return df.mapInArrow(run, schema)
 
 
 # ----------------------------------------------------------- rolling fold
@@ -99,86 +81,51 @@ def rolling_fold(df: DataFrame, key: str, order_col: str,
     block), and each row combines the carry of earlier blocks with its local
     fold. Otherwise each key is folded in one sorted pass.
     """
-    names = [f.name for f in df.schema.fields]
+    names = df.columns
     schema = StructType(df.schema.fields + [StructField("emitted_after", df.schema[order_col].dataType)])
 
-    def fixed(acc: Row, row: Row) -> Row:
-        return dict(acc, emitted_after=row[order_col])
-
-    if not associative:
-        def fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            acc_key, acc = object(), None
-            for pdf in batches:
-                out = []
-                for row in _records(pdf):
-                    if acc is None or row[key] != acc_key:
-                        acc_key, acc = row[key], row
-                    else:
-                        acc = reduce(acc, row)
-                    out.append(fixed(acc, row))
-                if out:
-                    yield _frame(out, schema)
-
-        return _sorted_batches(df, [key], order_col).mapInPandas(fold_partition, schema)
-
-    stats = stats if stats is not None else df
-    blocked = df.withColumn(BLOCK, block_column(order_col, stats, blocking))
-    local_schema = StructType(df.schema.fields + [blocked.schema[BLOCK]])
-
-    def local_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cur, acc = object(), None
-        for pdf in batches:
+    if associative:
+        blocks = fit_blocks(stats if stats is not None else df, order_col, blocking)
+        df = df.withColumn(BLOCK, blocks.of(F.col(order_col)))
+    else:
+        df = df.withColumn(BLOCK, F.lit(0).cast("long"))
+    local_schema = StructType(schema.fields + [df.schema[BLOCK]])
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, acc = None, None
+        for batch in batches:
             out = []
-            for row in _records(pdf):
-                part = (row[key], row[BLOCK])
-                if acc is None or part != cur:
-                    cur, acc = part, row
-                else:
-                    acc = dict(reduce(acc, row), **{BLOCK: row[BLOCK]})
-                out.append(dict(acc, _emitted_after=row[order_col]))
-            if out:
-                yield _frame(out, local_ext)
-
-    local_ext = StructType(local_schema.fields
-                           + [StructField("_emitted_after", df.schema[order_col].dataType)])
-    local = (_sorted_batches(blocked, [key, BLOCK], order_col)
-             .mapInPandas(local_fold, local_ext))
+            for row in batch.to_pylist():
+                block = row.pop(BLOCK)
+                acc = row if acc is None or part != (row[key], block) else reduce(acc, row)
+                part = row[key], block
+                out.append(acc | {"emitted_after": row[order_col], BLOCK: block})
+            yield _batch(out, local_schema)
+
+    local = _sorted_batches(df, [key, BLOCK], order_col).mapInArrow(fold, local_schema)
+    if not associative or not blocks.starts:
+        return local.drop(BLOCK)
+
     # Block totals: the local fold at each block's last input row.
-    last = F.max_by(F.struct(*[F.col(c) for c in names]), F.col("_emitted_after"))
-    totals = local.groupBy(key, BLOCK).agg(last.alias("_t")).select(BLOCK, "_t.*")
-    carry_schema = StructType(local_schema.fields + [StructField("_has_carry", BooleanType())])
+    total = F.max_by(F.struct(*names), F.col("emitted_after"))
+    totals = local.groupBy(key, BLOCK).agg(total.alias("total")).select(F.col(key).alias("_of"), BLOCK, "total")
+    carry_schema = StructType([totals.schema["_of"], totals.schema[BLOCK], StructField("carry", totals.schema["total"].dataType)])
 
-    def carry_fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows = sorted(_records(pdf), key=lambda r: r[BLOCK])
+    def carry_on(blocks_of_key: pa.Table) -> pa.Table:
         out, acc = [], None
-        for row in rows:
-            if acc is not None:
-                out.append(dict(acc, **{BLOCK: row[BLOCK], "_has_carry": True}))
-                acc = reduce(acc, row)
-            else:
-                out.append({c: None for c in names} | {key: row[key], BLOCK: row[BLOCK],
-                                                        "_has_carry": False})
-                acc = row
-        return _frame(out, carry_schema)
-
-    carry = totals.groupBy(key).applyInPandas(carry_fold, carry_schema) \
-        .filter(F.col("_has_carry"))
-    carry = carry.select(key, BLOCK, F.struct(*[F.col(c) for c in names]).alias("_carry"))
-    joined = local.join(carry, [key, BLOCK], "left")
-
-    def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for row in _records(pdf):
-                c = row.pop("_carry")
-                after = row.pop("_emitted_after")
-                row.pop(BLOCK, None)
-                acc = row if _missing(c) else reduce(dict(c), row)
-                out.append(dict(acc, emitted_after=after))
-            if out:
-                yield _frame(out, schema)
+        for row in sorted(blocks_of_key.to_pylist(), key=lambda r: r[BLOCK]):
+            out.append({"_of": row["_of"], BLOCK: row[BLOCK], "carry": acc})
+            acc = row["total"] if acc is None else reduce(acc, row["total"])
+        return pa.Table.from_batches([_batch(out, carry_schema)])
 
-    return joined.select(*names, "_emitted_after", "_carry").mapInPandas(combine, schema)
+    carry = totals.groupBy("_of").applyInArrow(carry_on, carry_schema).filter("carry IS NOT NULL").withColumnRenamed(BLOCK, "_at")
+    joined = local.join(carry, local[key].eqNullSafe(carry["_of"]) & (local[BLOCK] == carry["_at"]), "left")
+
+    def combine(row: Row) -> Row:
+        carry, after = row.pop("carry"), row.pop("emitted_after")
+        return (row if carry is None else reduce(carry, row)) | {"emitted_after": after}
+
+    return map_rows(joined.select(*names, "emitted_after", "carry"), combine, schema)
 
 
 # ---------------------------------------------------------- window apply
@@ -221,146 +168,39 @@ def window_apply(df: DataFrame, key: str, ts_col: str, size_ms: int,
             pending, done = pdf[tail], pdf[~tail]
             rows = [r for _, g in done.groupby([key, end_col], sort=False, dropna=False) for r in call(g)]
             if rows:
-                yield _frame(rows, schema)
+                yield pd.DataFrame.from_records(rows, columns=names)
         if pending is not None and len(pending):
             rows = call(pending)
             if rows:
-                yield _frame(rows, schema)
+                yield pd.DataFrame.from_records(rows, columns=names)
 
     keyed = df.withColumn(end_col, window_end_ms(ts_col, size_ms))
     return _sorted_batches(keyed, [key, end_col], end_col).mapInPandas(run, schema)
 
 
-# --------------------------------------------------------- keyed process
-
-class KeyedContext:
-    """What a keyed callback may touch: its key's value state and timers,
-    the current clock, and an output collector."""
-
-    def __init__(self) -> None:
-        self.key = None
-        self.now = None
-        self._state: Any = None
-        self._timers: list[int] = []
-        self._out: list[Row] = []
-
-    # value state
-    def get_state(self, default=None):
-        return default if self._state is None else self._state
-
-    def update_state(self, value) -> None:
-        self._state = value
-
-    def clear_state(self) -> None:
-        self._state = None
-
-    # timers (on the replay clock)
-    def register_timer(self, at: int) -> None:
-        if at not in self._timers:
-            heapq.heappush(self._timers, at)
-
-    def delete_timer(self, at: int) -> None:
-        if at in self._timers:
-            self._timers.remove(at)
-            heapq.heapify(self._timers)
-
-    def timers(self) -> list[int]:
-        return sorted(self._timers)
-
-    def emit(self, row: Row) -> None:
-        self._out.append(row)
-
-
-class KeyedProcessFunction:
-    """Base class of keyed callbacks. Override ``process`` and ``on_timer``."""
-
-    def process(self, row: Row, ctx: KeyedContext) -> None:
-        raise NotImplementedError
-
-    def on_timer(self, at: int, ctx: KeyedContext) -> None:
-        pass
-
-
-def keyed_process(df: DataFrame, key: str, order_col: str, clock_col: str,
-                  function: KeyedProcessFunction, schema: StructType, *,
-                  horizon: int | None = None) -> DataFrame:
-    """Replay ``function`` per key in ``order_col`` order on the clock column.
-
-    Before each row, timers due at or before its clock fire (earliest
-    first); then ``process`` runs. At the end of a key, timers due at or
-    before ``horizon`` (default: the highest clock of all rows) fire.
-    Keys are co-located and sorted by Spark; each partition is streamed
-    through the callback in Arrow batches, so memory holds one key's state,
-    not its rows.
-    """
-    if horizon is None:
-        horizon_col = df.agg(F.max(clock_col)).scalar()
-    else:
-        horizon_col = F.lit(horizon)
-    rows = df.withColumn("_horizon", horizon_col)
-
-    def fire_due(ctx: KeyedContext, until: int) -> None:
-        while ctx._timers and ctx._timers[0] <= until:
-            at = heapq.heappop(ctx._timers)
-            ctx.now = at
-            function.on_timer(at, ctx)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out: list[Row] = []
-        ctx, first, hz = KeyedContext(), True, None
-        for pdf in batches:
-            for row in _records(pdf):
-                hz = row.pop("_horizon")
-                if first or row[key] != ctx.key:
-                    if not first:
-                        fire_due(ctx, hz)
-                        out.extend(ctx._out)
-                    first = False
-                    ctx = KeyedContext()
-                    ctx.key = row[key]
-                fire_due(ctx, row[clock_col])
-                ctx.now = row[clock_col]
-                function.process(row, ctx)
-            out.extend(ctx._out)
-            ctx._out = []
-            if out:
-                yield _frame(out, schema)
-                out = []
-        if not first:
-            fire_due(ctx, hz)
-            out.extend(ctx._out)
-            if out:
-                yield _frame(out, schema)
-
-    return _sorted_batches(rows, [key], order_col).mapInPandas(run, schema)
-
-
 # ------------------------------------------------------ two-input process
 
 def two_input_process(readings: DataFrame, control: DataFrame, control_cols: Sequence[str],
                       on_reading: Callable[[Row, Row | None], list[Row]],
-                      schema: StructType, *, order_col: str = "seq",
-                      stats: DataFrame | None = None, dedup_readings: bool = False,
+                      schema: StructType, *, on_control: Callable[[Row, Row], Row] | None = None,
+                      order_col: str = "seq", stats: DataFrame | None = None, dedup_readings: bool = False,
                       blocking: Blocking = DEFAULT_BLOCKING) -> DataFrame:
-    """Run ``on_reading(reading, control_state)`` for every reading, where the
-    shared state is the latest control row (columns ``control_cols``) that
-    arrived before it, or ``None``. Control rows emit nothing.
+    """Run callbacks over readings and control rows in their common order of arrival.
+
+    Control rows set a state that all readings share; only readings emit rows, those
+    that ``on_reading(reading, state)`` returns. The state is a row of ``order_col`` and
+    ``control_cols``, or ``None`` before the first control row. It is the latest control
+    row, or what ``on_control(state, control row)`` makes of it: counts, sums, extremes
+    or other folds for which ``f(f(a, b), c) == f(a, f(b, c))``.
 
-    The state is broadcast-style (set by control rows, read by readings), so
-    it is resolved exactly by the blocked as-of join and the callbacks then
-    run in parallel with no ordering between readings.
+    Control rows are folded in parallel blocks, each of which starts from the folded
+    state of those before it; readings then look up their state by the blocked as-of
+    join, and the callbacks run in parallel with no ordering between readings.
     """
+    if on_control is not None:
+        control = control.select(order_col, *control_cols, F.lit(0).alias("_all"))
+        folded = rolling_fold(control, "_all", order_col, on_control, associative=True, blocking=blocking)
+        control = folded.drop(order_col).withColumnRenamed("emitted_after", order_col)
     joined = latest_control(readings, control, control_cols, order_col=order_col,
                             stats=stats, dedup_readings=dedup_readings, blocking=blocking)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for row in _records(pdf):
-                ctl = row.pop("_ctl")
-                state = None if _missing(ctl) else dict(ctl)
-                out.extend(on_reading(row, state) or [])
-            if out:
-                yield _frame(out, schema)
-
-    return joined.mapInPandas(run, schema)
+    return flat_map(joined, lambda row: on_reading(row, row.pop("_ctl")), schema)

@@ -8,10 +8,10 @@ row before each reading. A plain window ``partitionBy(key).orderBy(seq)``
 sorts a key's whole history in one task, and a window with no key sorts the
 whole log in one task; both break on a hot key or a large log.
 
-The scans here cut the order axis into **blocks** of contiguous ``seq``
-ranges. Block bounds come from the min, max and count of the order column,
-evaluated as scalar subqueries inside the plan (one small aggregate, merged
-by the optimizer, and answerable from Parquet statistics). Then:
+The scans here cut the order axis into **blocks** of about equal row counts: a
+sample of the order column gives the quantiles at which blocks begin
+(:func:`fit_blocks`), so gaps and outlying values leave the blocks even. A log
+that fits one block is scanned by a plain window. Otherwise:
 
 1. each ``(key, block)`` is scanned by a window, in parallel;
 2. each ``(key, block)`` is summarised to one row (map-side partial
@@ -35,9 +35,10 @@ Aggregates must be associative: ``sum``, ``max`` and ``min`` (``max`` and
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 BLOCK = "_block"
@@ -45,6 +46,28 @@ KEY = "_key"
 HOT = "_hot_key"
 
 
+# Sampled order values for each block when its bounds are looked for.
+SAMPLE_PER_BLOCK = 1000
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """Blocks of one table: its number of rows, and the order values with which
+    the second and later blocks begin. One block has none."""
+
+    rows: int
+    starts: tuple[int, ...] = ()
+
+    def of(self, position: Column) -> Column:
+        """Number of the block that holds a row, by binary search."""
+        if not self.starts:
+            return F.lit(0).cast("long")
+        starts = F.split(F.lit(",".join(map(str, self.starts))), ",").cast("array<long>")
+        steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(self.starts).bit_length()))])
+        return F.aggregate(steps, F.lit(0), lambda found, step: F.when(
+            F.get(starts, found + step - 1) <= position, found + step).otherwise(found)).cast("long")
+
+
 @dataclass(frozen=True)
 class Blocking:
     """How finely the order axis is cut. Results never depend on it.
@@ -52,13 +75,15 @@ class Blocking:
     With ``hot_keys_only`` a keyed scan cuts only keys holding more than
     ``max(rows_per_block, rows / max_blocks)`` rows; every other key stays
     in one block and needs no carry, so the summary and carry tables grow
-    with the hot keys, not with the number of keys.
+    with the hot keys, not with the number of keys. Jobs that scan one table
+    several times set ``fitted``, so that its blocks are looked for once.
     """
 
     rows_per_block: int = 2_000_000
     min_blocks: int = 1
     max_blocks: int = 65_536
     hot_keys_only: bool = True
+    fitted: Blocks | None = None
 
 
 DEFAULT_BLOCKING = Blocking()
@@ -90,46 +115,57 @@ def _combine(kind: str, local: Column, carry: Column) -> Column:
     raise ValueError(f"unsupported prefix kind {kind!r}")
 
 
-def block_column(order_col: str, stats: DataFrame, blocking: Blocking) -> Column:
-    """Block number of each row: contiguous ranges of ``order_col``.
+def fit_blocks(stats: DataFrame, order_col: str, blocking: Blocking = DEFAULT_BLOCKING) -> Blocks:
+    """Blocks of about equal row counts over the whole numbers in ``order_col``.
 
-    ``stats`` is any DataFrame with an ``order_col`` column covering the rows
-    (normally the raw scan projected to that column); its min, max and count
-    enter the plan as scalar subqueries.
+    ``stats`` is any DataFrame with that column covering the rows (normally the
+    raw scan projected to it). It is read at once, for its count and, if there
+    is more than one block, for the quantiles of a sample.
     """
-    lo, hi, n = _bounds(order_col, stats)
-    n_blocks = F.least(F.lit(blocking.max_blocks),
-                       F.greatest(F.lit(blocking.min_blocks),
-                                  F.ceil(n / F.lit(blocking.rows_per_block))))
-    width = F.greatest(F.lit(1), F.ceil((hi - lo + F.lit(1)) / n_blocks))
-    blk = F.floor((F.col(order_col) - lo) / width)
-    return F.least(F.greatest(blk, F.lit(0)), n_blocks - F.lit(1)).cast("long")
-
-
-def _bounds(order_col: str, stats: DataFrame):
-    b = stats.agg(F.struct(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                           F.count(order_col).alias("n")).alias("b")).scalar()
-    return b["lo"], b["hi"], b["n"]
-
-
-def hot_keys(df: DataFrame, keys: Sequence[str], order_col: str, stats: DataFrame,
-             blocking: Blocking = DEFAULT_BLOCKING) -> DataFrame:
+    if blocking.fitted is not None:
+        return blocking.fitted
+    rows = stats.agg(F.count(order_col)).first()[0]
+    blocks = min(blocking.max_blocks, max(blocking.min_blocks, ceil(rows / blocking.rows_per_block)))
+    if blocks <= 1 or not rows:
+        return Blocks(rows)
+    fraction = SAMPLE_PER_BLOCK * blocks / rows
+    sample = stats.select(order_col)
+    if fraction < 1:
+        sample = sample.sample(fraction, seed=0)
+    shares = [i / blocks for i in range(1, blocks)]
+    starts = sample.agg(F.percentile_approx(order_col, shares, max(10_000, 20 * blocks))).first()[0]
+    return Blocks(rows, tuple(sorted(set(starts or []))))
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], blocks: Blocks, blocking: Blocking = DEFAULT_BLOCKING) -> DataFrame:
     """Keys holding more than ``max(rows_per_block, rows / max_blocks)`` rows.
     At most ``max_blocks`` keys can pass that bar, so the result may be
     broadcast. Counts are partially aggregated before the shuffle. Jobs that
     scan the same keys several times compute this once and pass it on."""
-    _, _, n = _bounds(order_col, stats)
-    bar = F.greatest(F.lit(blocking.rows_per_block), n / F.lit(blocking.max_blocks))
+    bar = max(blocking.rows_per_block, blocks.rows / blocking.max_blocks)
     return (df.groupBy(F.struct(*[F.col(k) for k in keys]).alias(KEY))
             .agg(F.count(F.lit(1)).alias("_rows"))
             .filter(F.col("_rows") > bar).select(KEY, F.lit(True).alias("_hot")))
 
 
+def _frame(w: WindowSpec, prefix: Prefix) -> WindowSpec:
+    return w.rowsBetween(Window.unboundedPreceding, Window.currentRow if prefix.inclusive else -1)
+
+
+def _collapse_copies(df: DataFrame, order_col: str, w: WindowSpec) -> DataFrame:
+    """Keep the first of neighbours that share an order value."""
+    prev = "_prev_order"
+    return (df.withColumn(prev, F.lag(order_col).over(w))
+            .filter(F.col(prev).isNull() | (F.col(prev) != F.col(order_col)))
+            .drop(prev))
+
+
 def ordered_prefix(df: DataFrame, order_col: str, prefixes: Sequence[Prefix],
                    keys: Sequence[str] = (), *, stats: DataFrame | None = None,
                    dedup: bool = False, descending: bool = False,
                    blocking: Blocking = DEFAULT_BLOCKING,
-                   hot: DataFrame | None = None, keep_blocks: bool = False) -> DataFrame:
+                   hot: DataFrame | None = None, keep_blocks: bool = False,
+                   position: str | None = None) -> DataFrame:
     """Add one column per ``Prefix``: its aggregate over the key's rows before
     (or up to) each row in ``order_col`` order (reverse order when
     ``descending``).
@@ -138,14 +174,24 @@ def ordered_prefix(df: DataFrame, order_col: str, prefixes: Sequence[Prefix],
     ``dedup=True`` rows repeating an ``order_col`` value are treated as copies
     and collapsed to one inside the same shuffle the scan needs anyway.
 
+    Rows may also be ordered by several values, such as time and then log
+    offset: ``order_col`` is then a struct of them, and ``position`` names the
+    column of the first, by which blocks are cut.
+
     With ``keep_blocks`` the block columns stay on the output, and a later
     scan over the same keys and order reuses them: its rows are already
     partitioned by ``(key, block)``, so it needs no row-level shuffle.
     """
     keys = list(keys)
-    stats = stats if stats is not None else df
+    position = position or order_col
+    order = F.col(order_col).desc() if descending else F.col(order_col).asc()
+    blocks = fit_blocks(stats if stats is not None else df, position, blocking)
+    if not blocks.starts and BLOCK not in df.columns:
+        w = Window.partitionBy(*keys).orderBy(order)
+        d = _collapse_copies(df, order_col, w) if dedup else df
+        return d.select("*", *[_AGG[p.kind](p.expr).over(_frame(w, p)).alias(p.name) for p in prefixes])
     reuse = BLOCK in df.columns and (KEY in df.columns) == bool(keys)
-    blk = block_column(order_col, stats, blocking)
+    blk = blocks.of(F.col(position))
     # The keys travel as one struct: struct equality matches null fields, so a
     # null key keeps its carry under a plain equi-join, and the window, the
     # summary and the join all use the same hash partitioning.
@@ -157,7 +203,7 @@ def ordered_prefix(df: DataFrame, order_col: str, prefixes: Sequence[Prefix],
         d = df.withColumn(KEY, F.struct(*[F.col(k) for k in keys]))
         if split_hot:
             if hot is None:
-                hot = hot_keys(df, keys, order_col, stats, blocking)
+                hot = hot_keys(df, keys, blocks, blocking)
             d = (d.join(F.broadcast(hot), on=[KEY], how="left")
                  .withColumn(HOT, F.coalesce(F.col("_hot"), F.lit(False))).drop("_hot")
                  .withColumn(BLOCK, F.when(F.col(HOT), blk).otherwise(F.lit(0).cast("long"))))
@@ -168,13 +214,9 @@ def ordered_prefix(df: DataFrame, order_col: str, prefixes: Sequence[Prefix],
     key_cols = [KEY] if keys else []
     part = key_cols + [BLOCK]
     blocked = d
-    order = F.col(order_col).desc() if descending else F.col(order_col).asc()
     w = Window.partitionBy(*part).orderBy(order)
     if dedup:
-        prev = "_prev_order"
-        d = (d.withColumn(prev, F.lag(order_col).over(w))
-             .filter(F.col(prev).isNull() | (F.col(prev) != F.col(order_col)))
-             .drop(prev))
+        d = _collapse_copies(d, order_col, w)
 
     # Copies cannot change a max or min, so those summaries aggregate the
     # rows before the collapse: partial aggregation then shrinks each map
@@ -195,9 +237,7 @@ def ordered_prefix(df: DataFrame, order_col: str, prefixes: Sequence[Prefix],
                  for i, p in enumerate(prefixes)])
 
     for i, p in enumerate(prefixes):
-        frame = w.rowsBetween(Window.unboundedPreceding,
-                              Window.currentRow if p.inclusive else -1)
-        d = d.withColumn(f"_l{i}", _AGG[p.kind](p.expr).over(frame))
+        d = d.withColumn(f"_l{i}", _AGG[p.kind](p.expr).over(_frame(w, p)))
 
     if keys:
         joined = d.join(carry, on=part, how="left")

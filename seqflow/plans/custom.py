@@ -7,8 +7,8 @@ built-in jobs so the hooks can be checked against them:
   max °F and mean °C per sensor and 10 s window; equals
   ``sensor_window_stats``.
 * ``custom_keyed_process_function``: the sustained-rise detector written as a
-  keyed callback with value state and timers; equals
-  ``rising_temperature_alerts``.
+  keyed callback with a stored value and timers, run on the readings as a
+  stream; equals ``rising_temperature_alerts``.
 * ``custom_two_input_function``: the fire rule written as a callback over
   readings and the smoke level they see; equals ``fire_alerts``.
 """
@@ -22,9 +22,7 @@ from pyspark.sql.types import (DoubleType, LongType, StringType, StructField,
                                StructType)
 
 from seqflow.functions.columns import FIRE_ALERT_MESSAGE, RISING_ALERT_TEMPLATE
-from seqflow.operators.custom import (KeyedContext, KeyedProcessFunction,
-                                      keyed_process, rolling_fold,
-                                      two_input_process, window_apply)
+from seqflow.operators.custom import rolling_fold, two_input_process, window_apply
 from seqflow.operators.ordered import DEFAULT_BLOCKING, Blocking
 from seqflow.plans import inputs
 from seqflow.plans.alerts import RISING_TEMPERATURE_ALERTS_SQL
@@ -32,6 +30,8 @@ from seqflow.plans.control import FIRE_ALERTS_SQL
 from seqflow.plans.rolling import ROLLING_MAX_READING_SQL
 from seqflow.plans.sql_common import CELSIUS, VALID_READINGS, window_end
 from seqflow.sources import tables as t
+from seqflow.streaming import jobs, sinks
+from seqflow.streaming.callbacks import KeyedFunction, keyed_process
 
 
 def hottest(acc: dict, row: dict) -> dict:
@@ -81,35 +81,41 @@ RISE_SCHEMA = StructType([
 ])
 
 
-class SustainedRise(KeyedProcessFunction):
+class SustainedRise(KeyedFunction):
     """Warn when a sensor goes ``timer_ms`` without a drop after a
-    non-falling reading. State: the previous temperature; one timer."""
+    non-falling reading. Value: the previous temperature; one timer."""
+
+    value_schema = "previous double"
 
     def __init__(self, timer_ms: int = 500):
         self.timer_ms = timer_ms
 
-    def process(self, row: dict, ctx: KeyedContext) -> None:
-        prev = ctx.get_state()
-        temp = row["temperature"]
-        ctx.update_state(temp)
-        pending = ctx.timers()
-        if prev is None:
-            return
-        if temp < prev and pending:
-            for at in pending:
-                ctx.delete_timer(at)
-        elif temp >= prev and not pending:
-            ctx.register_timer(ctx.now + self.timer_ms)
-
-    def on_timer(self, at: int, ctx: KeyedContext) -> None:
+    def process(self, row: dict, value: tuple | None, timers: set[int]) -> tuple[tuple, list]:
+        if value is not None and row["temperature"] < value[0]:
+            timers.clear()
+        elif value is not None and not timers:
+            timers.add(row["recv_ms"] + self.timer_ms)
+        return (row["temperature"],), []
+
+    def on_timer(self, key: str, at: int, value: tuple | None, timers: set[int]) -> tuple[tuple | None, list]:
         head, tail = RISING_ALERT_TEMPLATE
-        ctx.emit({"sensor_id": ctx.key, "fire_ms": at, "message": head + ctx.key + tail})
+        return value, [{"sensor_id": key, "fire_ms": at, "message": head + key + tail}]
+
+
+def build_custom_keyed_process(raw: DataFrame, out: str, timer_ms: int = 500):
+    """The detector over a stream of raw readings, appending to a table in ``out``."""
+    rows = jobs.collapse_replays(t.valid_reading_rows(raw)).select("seq", "sensor_id", "recv_ms", "temperature")
+    alerts = keyed_process(rows, "sensor_id", "seq", "recv_ms", SustainedRise(timer_ms), RISE_SCHEMA)
+    table = f"{out}/alerts"
+    writer = alerts.writeStream.foreachBatch(lambda b, i: sinks.write_batch(b, table, i)).option("checkpointLocation", f"{out}/_checkpoint")
+    return writer, table
 
 
-def custom_keyed_process_function(spark: SparkSession, root: str,
-                                  timer_ms: int = 500) -> DataFrame:
-    rows = inputs.clean_readings(spark, root).select("seq", "sensor_id", "recv_ms", "temperature")
-    return keyed_process(rows, "sensor_id", "seq", "recv_ms", SustainedRise(timer_ms), RISE_SCHEMA)
+def custom_keyed_process_function(spark: SparkSession, root: str, timer_ms: int = 500) -> DataFrame:
+    out = sinks.run_folder(spark, "custom_keyed_process")
+    writer, table = build_custom_keyed_process(jobs.stream_source(spark, root, t.READINGS), out, timer_ms)
+    sinks.run_until_drained(writer)
+    return sinks.read_table(spark, table, RISE_SCHEMA)
 
 
 FIRE_SCHEMA = StructType([

@@ -133,8 +133,9 @@ SELECT * FROM w WHERE wm_ms IS NOT NULL AND ts_ms < wm_ms
 
 # ------------------------------------------------------ classification
 
-def late_row_classification(spark: SparkSession, root: str) -> DataFrame:
-    return classified_readings(spark, root).select(
+def late_row_classification(spark: SparkSession, root: str,
+                            blocking: Blocking = DEFAULT_BLOCKING) -> DataFrame:
+    return classified_readings(spark, root, blocking=blocking).select(
         "seq", "sensor_id", "window_end_ms", "wm_ms", "status", "flagged")
 
 

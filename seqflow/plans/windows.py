@@ -109,11 +109,12 @@ def distinct_sensors_per_window_approx(spark: SparkSession, root: str, size_ms:
     """Readings and a HyperLogLog estimate of distinct sensors per window. With
     2^14 buckets the standard error is under 1%, and the sketch keeps the
     hashes of a small window's sensors as they are, so few sensors are told
-    apart exactly."""
+    apart exactly. Ids enter with a letter in front: the sketch skips empty texts,
+    and the empty id is a sensor as well."""
     r = inputs.clean_readings(spark, root)
     return (r.groupBy(window_end_ms("ts_ms", size_ms).alias("window_end_ms"))
             .agg(F.count(F.lit(1)).alias("readings"),
-                 F.hll_sketch_estimate(F.hll_sketch_agg("sensor_id", F.lit(log_buckets))).cast("double").alias("approx_sensors")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("s"), "sensor_id"), F.lit(log_buckets))).cast("double").alias("approx_sensors")))
 
 
 def temperature_quantiles_per_sensor_approx(spark: SparkSession, root: str,

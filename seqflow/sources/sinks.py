@@ -7,19 +7,18 @@
   writes version ``n`` from version ``n - 1`` and the batch, so re-applying
   the same batch (a replay) rewrites the same version and leaves the table
   unchanged.
-* :func:`append_parts`: one table fed by several producers, each writing its
-  own part, so re-running a producer replaces its part instead of adding
-  rows twice.
+* :class:`RunLog`: a log that later runs add to; a repeated run adds nothing.
 """
 
 from __future__ import annotations
 
 import uuid
-from typing import Callable
+from typing import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from seqflow.session import path_exists, shared_dir
 
@@ -50,17 +49,33 @@ def write_outputs(outputs: dict, folder: str, shared: DataFrame | None = None) -
             shared.unpersist()
 
 
-def append_parts(parts: dict, table: str, part_col: str) -> str:
-    """Write each producer's rows as the ``part_col=<name>`` part of one
-    table, all in one job. Dynamic partition overwrite replaces only the
-    parts being written, so re-running a producer replaces its own part."""
-    tagged = [df.withColumn(part_col, F.lit(name)) for name, df in parts.items()]
-    rows = tagged[0]
-    for df in tagged[1:]:
-        rows = rows.unionByName(df)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(part_col).parquet(table))
-    return table
+class RunLog:
+    """A table that later runs add to, one folder for each run at ``path``.
+
+    A run counts once Spark has marked its folder as complete, so what a stopped run
+    left behind is never read. One run may write at a time."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def runs(self) -> list[str]:
+        """Folders of the complete runs."""
+        pattern = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/run=*/_SUCCESS")
+        found = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+        return sorted(f.getPath().getParent().toString() for f in found or [])
+
+    def read(self, schema: StructType) -> DataFrame:
+        runs = self.runs()
+        return self.spark.read.schema(schema).parquet(*runs) if runs else self.spark.createDataFrame([], schema)
+
+    def append(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add the rows whose ``keys`` (null equals null) are not in the log yet, as a
+        new run, and return the whole log."""
+        known = self.read(rows.schema).select(F.struct(*keys).alias("_known"))
+        new = rows.join(known, F.struct(*[rows[k] for k in keys]).eqNullSafe(known["_known"]), "left_anti") if self.runs() else rows
+        new.write.parquet(f"{self.path}/run={uuid.uuid4().hex}")
+        return self.read(rows.schema)
 
 
 class UpsertTable:

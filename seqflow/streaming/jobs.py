@@ -133,7 +133,7 @@ def build_freezing_monitor(raw: DataFrame, out: str, threshold_f: float = 32.0):
 def freezing_alarms_stream(spark: SparkSession, root: str) -> DataFrame:
     out = sinks.run_folder(spark, "freezing_monitor")
     writer, tables = build_freezing_monitor(stream_source(spark, root, t.READINGS), out)
-    sinks.run_until_drained(writer)
+    sinks.run_live_until_drained(writer, CHECKPOINT_INTERVAL)
     return sinks.read_table(spark, tables["freezing"]).select("seq", "sensor_id", "message")
 
 
@@ -221,7 +221,7 @@ def build_window_counts_on_time(raw: DataFrame, out: str, size_ms: int = 10000,
 def window_counts_on_time_stream(spark: SparkSession, root: str) -> DataFrame:
     out = sinks.run_folder(spark, "window_counts_on_time")
     writer, tables = build_window_counts_on_time(stream_source(spark, root, t.READINGS), out)
-    sinks.run_until_drained(writer)
+    sinks.run_live_until_drained(writer, CHECKPOINT_INTERVAL)
     return read_drained_windows(spark, tables, OPEN_COUNTS)
 
 
@@ -288,7 +288,7 @@ def read_window_count_revisions(spark: SparkSession, tables: dict) -> DataFrame:
 def window_count_revisions_stream(spark: SparkSession, root: str) -> DataFrame:
     out = sinks.run_folder(spark, "window_count_revisions")
     writer, tables = build_window_count_revisions(stream_source(spark, root, t.READINGS), out)
-    sinks.run_until_drained(writer)
+    sinks.run_live_until_drained(writer, CHECKPOINT_INTERVAL)
     return read_window_count_revisions(spark, tables)
 
 
@@ -544,9 +544,9 @@ def rising_temperature_alerts_live(spark: SparkSession, root: str, linger_s: flo
             rows = [p.get("numInputRows", 0) for p in query.recentProgress]
             status = query.status
             idle = not status.get("isDataAvailable") and not status.get("isTriggerActive")
-            # Drained: rows were read, and a later batch read none or the
-            # query waits with no data available.
-            if any(rows) and (rows[-1] == 0 or idle):
+            # Drained: a batch read no rows (the first, if the feed is empty), or
+            # the query waits with no data available.
+            if rows and (rows[-1] == 0 or idle):
                 break
             time.sleep(0.5)
         time.sleep(linger_s)

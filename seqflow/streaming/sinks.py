@@ -77,6 +77,16 @@ def run_live(writer, interval: str = "10 seconds") -> StreamingQuery:
     return writer.trigger(processingTime=interval).start()
 
 
+def run_live_until_drained(writer, interval: str) -> StreamingQuery:
+    """Run a stream at its live pace until it has processed what is there now."""
+    query = run_live(writer, interval)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return query
+
+
 def console(df: DataFrame, output_mode: str = "append"):
     """A writer that prints every result row of a stream (for watching a live
     job); pick the trigger and start it like any other writer."""

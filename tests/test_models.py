@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from conftest import write_tables
+from seqflow.operators.alerts import sustained_rise_alerts
 from seqflow.operators.ordered import Blocking
 from seqflow.plans import alerts, control, lateness
 
@@ -59,11 +60,11 @@ def model_revisions(rows, size=10000, delay=5000, lateness_ms=5000):
     return sorted((sid, end, c, "first" if first[sid] == (end, c) else "update") for sid, end, c in fired)
 
 
-def model_rising(rows, timer=500):
-    vs = valid(rows)
-    horizon = max(r[3] for r in vs)
+def model_rising(rows, timer=500, event_time=False):
+    vs = [(r[2] if event_time else r[3], r[0], r[1], r[4]) for r in valid(rows)]
+    horizon = max(r[0] for r in vs)
     state, out = {}, []
-    for seq, sid, _, clock, temp in vs:
+    for clock, _, sid, temp in sorted(vs) if event_time else vs:
         prev, due = state.get(sid, (None, None))
         if due is not None and due <= clock:
             out.append((sid, due))
@@ -109,6 +110,32 @@ def test_rising_matches_row_by_row_model(spark, tmp_path, seed):
         assert got == model_rising(rows)
 
 
+@pytest.mark.parametrize("seed", SEEDS)
+def test_rising_on_event_time_matches_row_by_row_model(spark, tmp_path, seed):
+    rng = np.random.default_rng(seed)
+    # Close event times with many ties, in no order of arrival.
+    rows = [(seq, sid, int(rng.integers(-3_000, 9_000)) // 50 * 50, recv, temp) for seq, sid, _, recv, temp in dict(
+        (r[0], r) for r in random_readings(seed, 400)).values()]
+    rows += rows[::9]
+    root = write_tables(spark, str(tmp_path), sensor_readings=rows)
+    for blocking in (Blocking(), Blocking(rows_per_block=9)):
+        got = sorted((r.sensor_id, r.fire_ms) for r in alerts.rising_temperature_alerts_event_time(spark, root, blocking=blocking).collect())
+        assert got == model_rising(rows, event_time=True)
+
+
+@pytest.mark.parametrize("cell_ms", [40, 60_000])
+def test_stuck_sensor_is_never_gathered(spark, cell_ms):
+    """A sensor stuck for the whole log, and one that now and then drops or falls silent."""
+    rng = np.random.default_rng(cell_ms)
+    rows, clock = [], 0
+    for i in range(3_000):
+        clock += int(rng.integers(0, 9)) + 700 * (i % 1_000 == 999)
+        rows.append((i, "stuck" if i % 2 else "busy", 0, clock, 50.0 - (i % 500 == 0)))
+    table = spark.createDataFrame([(r[0], r[1], r[3], r[4]) for r in rows], "seq long, sensor_id string, recv_ms long, temperature double")
+    found = sustained_rise_alerts(table, timer_ms=20, cell_ms=cell_ms, blocking=Blocking(rows_per_block=700))
+    assert sorted((r.sensor_id, r.fire_ms) for r in found.collect()) == model_rising(rows, timer=20)
+
+
 @pytest.mark.parametrize("seed", SEEDS)
 def test_fire_alerts_match_row_by_row_model(spark, tmp_path, seed):
     rng = np.random.default_rng(seed + 100)

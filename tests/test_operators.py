@@ -7,11 +7,12 @@ import os
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from conftest import assert_same_rows, data_dir, write_tables
-from seqflow.operators.alerts import timer_chain
-from seqflow.operators.ordered import Blocking, Prefix, ordered_prefix
+from seqflow.operators.alerts import readings_with_runs
+from seqflow.operators.custom import rolling_fold, two_input_process
+from seqflow.operators.ordered import Blocking, Prefix, fit_blocks, ordered_prefix
 from seqflow.plans import alerts, control, custom, ingest, lateness, rolling, windows
 from seqflow.sources.sinks import UpsertTable
 
@@ -72,10 +73,34 @@ def test_custom_window_and_keyed_and_two_input_equal_builtins(spark):
                      control.fire_alerts(spark, root).toPandas())
 
 
-def test_timer_chain_walk():
-    assert timer_chain(np.array([100, 200, 600, 700]), 800, 500) == [600]
-    assert timer_chain(np.array([100]), 600, 500) == [600]
-    assert timer_chain(np.array([100]), 599, 500) == []
+def test_folds_keep_large_integers(spark):
+    """Whole numbers that no float can hold, in a key that spans blocks and in one with a single row."""
+    big = 2 ** 53 + 1
+    rows = [(i, "a", big + i % 3, None if i % 2 else 1) for i in range(40)] + [(100, None, big, None)]
+    df = spark.createDataFrame(rows, "seq long, k string, v long, w long")
+    top = lambda acc, row: acc if acc["v"] > row["v"] else row
+    for blocking in (Blocking(), Blocking(rows_per_block=7)):
+        found = rolling_fold(df, "k", "seq", top, associative=True, blocking=blocking)
+        got = {r.emitted_after: (r.v, r.k) for r in found.collect()}
+        assert got == {i: (big + min(i, 2), "a") for i in range(40)} | {100: (big, None)}
+
+
+def test_readings_see_state_folded_over_control_rows(spark):
+    """Each reading gets the number of HIGH rows that arrived before it."""
+    control = spark.createDataFrame([(10 * i, int(i % 3 == 0)) for i in range(60)], "seq long, high long")
+    readings = spark.createDataFrame([(10 * i + 5, f"r{i}") for i in range(-1, 60)], "seq long, name string")
+    schema = StructType([StructField("name", StringType()), StructField("high", LongType())])
+    for blocking in (Blocking(), Blocking(rows_per_block=11)):
+        found = two_input_process(readings, control, ["high"], lambda r, s: [{"name": r["name"], "high": s and s["high"]}], schema,
+                                  on_control=lambda state, row: row | {"high": state["high"] + row["high"]}, blocking=blocking)
+        assert {r.name: r.high for r in found.collect()} == {"r-1": None} | {f"r{i}": i // 3 + 1 for i in range(60)}
+
+
+def test_blocks_are_even_despite_an_outlying_value(spark):
+    df = spark.range(10_000).selectExpr("IF(id = 0, -9000000000000, IF(id = 1, 9000000000000000, id)) AS seq")
+    blocks = fit_blocks(df, "seq", Blocking(rows_per_block=500))
+    sizes = [r["count"] for r in df.groupBy(blocks.of(F.col("seq"))).count().collect()]
+    assert len(sizes) == 20 and max(sizes) < 600
 
 
 def test_approximate_jobs_within_bounds(spark):
@@ -116,18 +141,24 @@ def test_column_jobs_stay_jvm_side_and_push_filters(spark):
             assert "GreaterThan(temperature,100.0)" in plan
 
 
+def rise_runs(spark, root, blocking):
+    rows = spark.read.parquet(f"{root}/sensor_readings.parquet").selectExpr(
+        "struct(seq) AS at", "seq AS position", "sensor_id", "temperature AS v", "recv_ms AS clock")
+    return readings_with_runs(rows, 500, None, True, blocking)
+
+
 @pytest.mark.parametrize("job", [windows.window_avg_celsius, lateness.late_row_classification,
-                                 rolling.rolling_max_reading, control.fire_alerts,
-                                 alerts.rising_temperature_alerts])
+                                 rolling.rolling_max_reading, control.fire_alerts, rise_runs])
 def test_row_level_windows_are_partitioned(spark, job):
     root = os.path.join(data_dir(), "sf0.001")
-    plan = _plan(job(spark, root))
+    plan = _plan(job(spark, root, blocking=Blocking(rows_per_block=500)))
     # Every window ordered by seq runs per block (and per key): none sorts the
     # whole log in one task. Only the per-block summaries are ordered globally.
-    assert "windowspecdefinition(seq" not in plan
+    assert "windowspecdefinition(seq" not in plan and "windowspecdefinition(at" not in plan
     assert "windowspecdefinition(_block" in plan or "windowspecdefinition(_key" in plan
 
 
+
 def test_map_and_flat_map_reproduce_column_jobs(spark):
     from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
     from seqflow.operators.custom import flat_map, map_rows
@@ -177,3 +208,19 @@ def test_ingest_writes_what_it_rejects(spark, scratch, monkeypatch):
     root = write_tables(spark, scratch, int_triples=[(1, [1, 2, 3]), (2, None), (3, [1])])
     assert [r.seq for r in ingest.ingest_int_triples(spark, root).collect()] == [1]
     assert {r.seq for r in spark.read.parquet(f"{scratch}/int_triples/rejected").collect()} == {2, 3}
+
+
+def test_alert_log_takes_new_alerts_once(spark, scratch):
+    """Two runs, the second over more readings and transactions, end in one log."""
+    names = ["sensor_readings", "smoke_levels", "card_transactions"]
+    tables = {name: spark.read.parquet(f"{odd_root()}/{name}.parquet") for name in names}
+    for part, share in (("some", 3), ("all", 1)):
+        for name, rows in tables.items():
+            rows.filter(F.col(rows.columns[0]) % share == 0).write.parquet(f"{scratch}/{part}/{name}.parquet")
+    log = f"{scratch}/log"
+    keys = lambda rows: sorted(map(str, rows.select(alerts.ALERT_KEYS).collect()))
+    first = keys(alerts.unified_alert_log(spark, f"{scratch}/some", log))
+    assert keys(alerts.unified_alert_log(spark, f"{scratch}/some", log)) == first
+    both = keys(alerts.unified_alert_log(spark, f"{scratch}/all", log))
+    assert both == sorted({*first, *keys(alerts.unified_alert_log(spark, f"{scratch}/all"))})
+    assert len(both) > len(first) > 0

@@ -9,8 +9,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same_rows, data_dir
-from seqflow.plans import ingest, transforms, windows
+from conftest import assert_same_rows, data_dir, write_tables
+from seqflow.plans import alerts, custom, ingest, transforms, windows
 from seqflow.sources import tables as t
 from seqflow.streaming import jobs, sinks
 
@@ -114,7 +114,6 @@ def test_account_alert_sink_ignores_redeliveries(spark, scratch):
         p = os.path.join(feed, f)
         pq.write_table(pq.read_table(p).rename_columns(["txn_id", "account_id", "ts_ms", "amount"]), p)
         os.utime(p, (1_000_000 + i, 1_000_000 + i))  # keep the files in delivery order
-    from seqflow.plans import alerts
     expected = alerts.account_alerts(spark, root).toPandas()
     writer, out = jobs.build_account_alert_sink(t.read_table_stream(spark, feed, t.TRANSACTIONS, 1), os.path.join(scratch, "a"))
     drain(writer)
@@ -205,6 +204,20 @@ def test_keyed_state_streams_restart_equal_batch(spark, scratch, odd_readings):
                      alerts.rising_temperature_alerts(spark, batch_root).toPandas())
 
 
+def test_keyed_callback_restart_equals_batch(spark, scratch, odd_readings):
+    """Value and timers of the caller's function outlive a stop between two micro-batches."""
+    table, root = odd_readings
+    feed = os.path.join(scratch, "feed_callback")
+    split_feed(table, feed, 4)
+    out = _restart_run(spark, feed, os.path.join(scratch, "callback"), custom.build_custom_keyed_process, t.READINGS)
+    assert_same_rows(sinks.read_table(spark, out).toPandas(), alerts.rising_temperature_alerts(spark, root).toPandas())
+
+
+def test_live_timers_end_on_an_empty_feed(spark, scratch):
+    root = write_tables(spark, scratch, sensor_readings=[])
+    assert jobs.rising_temperature_alerts_live(spark, root, linger_s=0).count() == 0
+
+
 def test_rolling_sum_stream_restart_equals_batch(spark, scratch):
     from seqflow.plans import rolling
     from seqflow.streaming import stateful
