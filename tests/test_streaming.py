@@ -8,11 +8,12 @@ import shutil
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from conftest import assert_same_rows, data_dir, write_tables
+from conftest import assert_same_rows, data_dir, duck, write_tables
 from seqflow.plans import alerts, custom, ingest, transforms, windows
 from seqflow.sources import tables as t
-from seqflow.streaming import jobs, sinks
+from seqflow.streaming import jobs, sinks, traces
 
 
 def split_feed(table: pa.Table, folder: str, parts: int) -> list:
@@ -218,6 +219,24 @@ def test_live_timers_end_on_an_empty_feed(spark, scratch):
     assert jobs.rising_temperature_alerts_live(spark, root, linger_s=0).count() == 0
 
 
+def test_window_traces_restart_equals_sql(spark, scratch, odd_readings):
+    """Traces, and what a caller's function makes of them, don't depend on the cut or a stop."""
+    table, root = odd_readings
+    feed = os.path.join(scratch, "feed_traces")
+    split_feed(table, feed, 5)
+    expected = duck(root, traces.WINDOW_TRACES_STREAM_SQL)
+    tables = _restart_run(spark, feed, os.path.join(scratch, "traces"), traces.build_window_traces, t.READINGS)
+    assert_same_rows(traces.read_window_traces(spark, tables).toPandas(), expected)
+    late = sinks.read_table(spark, tables["late"]).count()
+    assert late == ingest.ingest_sensor_readings(spark, root).count() - expected["times"].map(len).sum() > 0
+
+    schema = StructType([StructField("sensor_id", StringType()), StructField("cnt", LongType()), StructField("last_f", DoubleType())])
+    summary = lambda w: [{"sensor_id": w["sensor_id"], "cnt": len(w["times"]), "last_f": w["temperatures"][-1]}]
+    tables = _restart_run(spark, feed, os.path.join(scratch, "calls"), traces.build_window_traces, t.READINGS, on_window=summary, schema=schema)
+    expected = expected.assign(cnt=expected["times"].map(len), last_f=expected["temperatures"].map(lambda v: v[-1]))
+    assert_same_rows(traces.read_window_traces(spark, tables, schema).toPandas(), expected[["sensor_id", "cnt", "last_f"]])
+
+
 def test_rolling_sum_stream_restart_equals_batch(spark, scratch):
     from seqflow.plans import rolling
     from seqflow.streaming import stateful
