@@ -19,19 +19,27 @@ from pyspark.sql import functions as F
 
 from seqflow.functions.columns import (FIRE_ALERT_MESSAGE, array_text, fahrenheit_to_celsius, freezing_message,
                                       late_reading_message, rising_message)
-from seqflow.operators.asof import latest_control
 from seqflow.operators.lateness import (LATE_ACCEPTED, ON_TIME, TOO_LATE, classify_lateness,
                                         lateness_counts, on_time_counts, with_watermark_ms)
+from seqflow.operators.ordered import DEFAULT_BLOCKING, Blocking, Prefix
 from seqflow.plans.sql_common import CELSIUS, VALID_READINGS, window_end
 from seqflow.plans.transforms import id_token_rows
 from seqflow.sources import tables as t
 from seqflow.streaming import sinks, stateful
 from seqflow.session import path_exists
+from seqflow.streaming.levels import LevelHistory
+from seqflow.streaming.merged import MergedState
 from seqflow.streaming.open_windows import WINDOW, add_up, carried, emit_closed, is_closed, label_firings
+from seqflow.streaming.replays import each_once
+from seqflow.streaming.rolling import rolling_batches
 from seqflow.streaming.watermarks import BatchWatermark
 
 OPEN_AVERAGES = "sensor_id string, window_end_ms long, sum_c double, n long"
 OPEN_COUNTS = "sensor_id string, window_end_ms long, cnt long"
+BEST_READINGS = "sensor_id string, best struct<temperature: double, seq: long, ts_ms: long>"
+SUMS = "key int, running_sum long, first struct<seq: long, vals: array<int>>"
+ROLLING_MAX = "seq long, sensor_id string, best_seq long, best_ts_ms long, best_temperature double"
+ROLLING_SUMS = "seq long, key int, running_sum long, out_vals array<long>, text string"
 WAITING_READINGS = "seq long, sensor_id string, temperature double, ts_ms long"
 LATENESS_REPORT = "sensor_id string, readings long, on_time long, late_accepted long, too_late long, flagged long"
 
@@ -47,8 +55,8 @@ def stream_source(spark: SparkSession, root: str, name: str,
                                max_files_per_trigger)
 
 
-# By default every seq ever seen is kept in state (RocksDB, on disk), which is
-# exact however late a copy or a reading arrives. A feed known to be appended in
+# Jobs with keyed timers or callbacks need distinct rows before Spark's keyed state; all
+# others use each_once. Here every seq ever seen is kept in RocksDB, which is exact however late a copy or a reading arrives. A feed known to be appended in
 # order may name a horizon: state then holds recent append times only, and
 # rows further behind than that are taken for copies.
 REPLAY_HORIZON = None
@@ -67,10 +75,10 @@ def collapse_replays(raw: DataFrame, horizon: str | None = REPLAY_HORIZON) -> Da
 
 # ------------------------------------------------------------- ingest
 
-def build_reading_ingest(raw: DataFrame, out: str, horizon: str | None = REPLAY_HORIZON):
+def build_reading_ingest(raw: DataFrame, out: str):
     """Collapse replayed seqs across micro-batches, then append clean rows and
     rejected rows to their own tables."""
-    distinct = collapse_replays(raw, horizon).withColumn("reason", t.reading_reject_reason())
+    judged = raw.withColumn("reason", t.reading_reject_reason())
 
     def routes(batch: DataFrame) -> dict:
         return {
@@ -79,8 +87,8 @@ def build_reading_ingest(raw: DataFrame, out: str, horizon: str | None = REPLAY_
         }
 
     tables = {"clean": f"{out}/clean", "rejected": f"{out}/rejected"}
-    return (distinct.writeStream
-            .foreachBatch(sinks.route_batches(routes, tables))
+    return (judged.writeStream
+            .foreachBatch(each_once(sinks.route_batches(routes, tables), f"{out}/_seen"))
             .option("checkpointLocation", f"{out}/_checkpoint")), tables
 
 
@@ -93,15 +101,13 @@ def ingest_sensor_readings_stream(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------ stateless jobs
 
-def _valid_distinct_readings(raw: DataFrame) -> DataFrame:
-    return collapse_replays(t.valid_reading_rows(raw))
-
-
 def build_sensor_id_tokens(raw: DataFrame, out: str):
-    tokens = id_token_rows(_valid_distinct_readings(raw))
     table = f"{out}/tokens"
-    writer = (tokens.writeStream
-              .foreachBatch(lambda b, i: sinks.write_batch(b, table, i))
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(id_token_rows(batch), table, batch_id)
+
+    writer = (t.valid_reading_rows(raw).writeStream.foreachBatch(each_once(run, f"{out}/_seen"))
               .option("checkpointLocation", f"{out}/_checkpoint"))
     return writer, table
 
@@ -115,7 +121,7 @@ def sensor_id_tokens_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def build_freezing_monitor(raw: DataFrame, out: str, threshold_f: float = 32.0):
     """Both outputs of the freezing monitor, from one pass per micro-batch."""
-    readings = _valid_distinct_readings(raw)
+    readings = t.valid_reading_rows(raw)
 
     def routes(batch: DataFrame) -> dict:
         return {
@@ -125,7 +131,7 @@ def build_freezing_monitor(raw: DataFrame, out: str, threshold_f: float = 32.0):
         }
 
     tables = {"main": f"{out}/main", "freezing": f"{out}/freezing"}
-    writer = (readings.writeStream.foreachBatch(sinks.route_batches(routes, tables))
+    writer = (readings.writeStream.foreachBatch(each_once(sinks.route_batches(routes, tables), f"{out}/_seen"))
               .option("checkpointLocation", f"{out}/_checkpoint"))
     return writer, tables
 
@@ -147,25 +153,21 @@ def build_window_avg_celsius(raw: DataFrame, out: str, size_ms: int = 1000, dela
     """Per-sensor °C means per window, each appended to ``closed`` once the
     watermark passes its end; readings too late for the watermark of the earlier
     micro-batches (:mod:`.watermarks`) are dropped."""
-    readings = _valid_distinct_readings(raw).select("seq", "sensor_id", "ts_ms", "temperature")
+    readings = t.valid_reading_rows(raw).select("seq", "sensor_id", "ts_ms", "temperature")
     mark = BatchWatermark(f"{out}/_watermark", delay_ms)
     tables = {"closed": f"{out}/closed", "open": f"{out}/open"}
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            mark.record(batch, batch_id)
-            counted = classify_lateness(_with_batch_watermark(batch, batch_id, mark), size_ms, 0) \
-                .filter(F.col("status") == F.lit(ON_TIME))
-            partial = counted.groupBy(*WINDOW).agg(
-                F.sum(fahrenheit_to_celsius("temperature")).alias("sum_c"), F.count(F.lit(1)).alias("n"))
-            emit_closed(carried(spark, tables["open"], batch_id - 1, OPEN_AVERAGES), partial, ["sum_c", "n"],
-                        mark.after(spark, batch_id), tables["closed"], tables["open"], batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = (readings.writeStream.foreachBatch(run)
+        mark.record(batch, batch_id)
+        counted = classify_lateness(_with_batch_watermark(batch, batch_id, mark), size_ms, 0) \
+            .filter(F.col("status") == F.lit(ON_TIME))
+        partial = counted.groupBy(*WINDOW).agg(
+            F.sum(fahrenheit_to_celsius("temperature")).alias("sum_c"), F.count(F.lit(1)).alias("n"))
+        emit_closed(carried(spark, tables["open"], batch_id - 1, OPEN_AVERAGES), partial, ["sum_c", "n"],
+                    mark.after(spark, batch_id), tables["closed"], tables["open"], batch_id)
+
+    writer = (readings.writeStream.foreachBatch(each_once(run, f"{out}/_seen"))
               .option("checkpointLocation", f"{out}/_checkpoint"))
     return writer, tables
 
@@ -195,25 +197,21 @@ def build_window_counts_on_time(raw: DataFrame, out: str, size_ms: int = 10000,
     """On-time counts per sensor and window, appended to ``closed`` when the
     window closes, with readings for closed windows diverted to a late side
     output; every reading lands in exactly one."""
-    readings = _valid_distinct_readings(raw).select("seq", "sensor_id", "ts_ms")
+    readings = t.valid_reading_rows(raw).select("seq", "sensor_id", "ts_ms")
     mark = BatchWatermark(f"{out}/_watermark", delay_ms)
     tables = {"closed": f"{out}/closed", "open": f"{out}/open", "late": f"{out}/late"}
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            mark.record(batch, batch_id)
-            cls = classify_lateness(_with_batch_watermark(batch, batch_id, mark), size_ms, 0)
-            emit_closed(carried(spark, tables["open"], batch_id - 1, OPEN_COUNTS), on_time_counts(cls), ["cnt"],
-                        mark.after(spark, batch_id), tables["closed"], tables["open"], batch_id)
-            sinks.write_batch(cls.filter(F.col("status") != F.lit(ON_TIME)).select(
-                "seq", "sensor_id", "window_end_ms",
-                late_reading_message("sensor_id").alias("message")), tables["late"], batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = (readings.writeStream.foreachBatch(run)
+        mark.record(batch, batch_id)
+        cls = classify_lateness(_with_batch_watermark(batch, batch_id, mark), size_ms, 0)
+        emit_closed(carried(spark, tables["open"], batch_id - 1, OPEN_COUNTS), on_time_counts(cls), ["cnt"],
+                    mark.after(spark, batch_id), tables["closed"], tables["open"], batch_id)
+        sinks.write_batch(cls.filter(F.col("status") != F.lit(ON_TIME)).select(
+            "seq", "sensor_id", "window_end_ms",
+            late_reading_message("sensor_id").alias("message")), tables["late"], batch_id)
+
+    writer = (readings.writeStream.foreachBatch(each_once(run, f"{out}/_seen"))
               .option("checkpointLocation", f"{out}/_checkpoint"))
     return writer, tables
 
@@ -235,49 +233,46 @@ def build_window_count_revisions(raw: DataFrame, out: str, size_ms: int = 10000,
     between ``first`` and ``update``. Readings that come too late are reported
     in ``dropped``.
     """
-    readings = _valid_distinct_readings(raw).select("seq", "sensor_id", "ts_ms")
+    readings = t.valid_reading_rows(raw).select("seq", "sensor_id", "ts_ms")
     mark = BatchWatermark(f"{out}/_watermark", delay_ms)
-    tables = {name: f"{out}/{name}" for name in ("firings", "open", "fired_sensors", "dropped")}
+    tables = {name: f"{out}/{name}" for name in ("firings", "open", "dropped")}
+    fired_sensors = MergedState(f"{out}/fired_sensors", "sensor_id string", DataFrame.distinct)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            mark.record(batch, batch_id)
-            before, after = mark.before(spark, batch_id), mark.after(spark, batch_id)
-            cls = classify_lateness(_with_batch_watermark(batch, batch_id, mark), size_ms, lateness_ms)
-            new = cls.filter(F.col("status") != F.lit(TOO_LATE)).groupBy(*WINDOW).agg(
-                F.count_if(F.col("status") == F.lit(ON_TIME)).alias("cnt"),
-                F.count_if(F.col("status") == F.lit(LATE_ACCEPTED)).alias("n_late"))
-            earlier = carried(spark, tables["open"], batch_id - 1, OPEN_COUNTS).withColumn("n_late", F.lit(0).cast("long"))
-            windows = add_up(earlier, new, ["cnt", "n_late"]).persist()
-            # Late readings raise the count of a window that was closed before this batch, one firing each.
-            high = F.col("cnt") + F.col("n_late")
-            late = windows.filter("n_late > 0").select(*WINDOW, (F.col("cnt") + 1).alias("low"), high.alias("high"))
-            closing = windows.filter((F.col("cnt") > 0) & is_closed(after) & ~is_closed(before)).select(
-                *WINDOW, F.col("cnt").alias("low"), F.col("cnt").alias("high"))
-            fired = late.unionByName(closing)
-            known = carried(spark, tables["fired_sensors"], batch_id - 1, "sensor_id string")
-            sinks.write_batch(label_firings(fired, known), tables["firings"], batch_id)
-            sinks.write_batch(known.unionByName(fired.select("sensor_id")).distinct(), tables["fired_sensors"], batch_id)
-            sinks.write_batch(windows.filter(~is_closed(after, lateness_ms)).select(*WINDOW, high.alias("cnt")),
-                              tables["open"], batch_id)
-            sinks.write_batch(cls.filter(F.col("status") == F.lit(TOO_LATE))
-                              .select("seq", "sensor_id", "ts_ms", "window_end_ms", "wm_ms"),
-                              tables["dropped"], batch_id)
-            windows.unpersist()
-        finally:
-            batch.unpersist()
-
-    writer = (readings.writeStream.foreachBatch(run)
+        mark.record(batch, batch_id)
+        before, after = mark.before(spark, batch_id), mark.after(spark, batch_id)
+        cls = classify_lateness(_with_batch_watermark(batch, batch_id, mark), size_ms, lateness_ms)
+        new = cls.filter(F.col("status") != F.lit(TOO_LATE)).groupBy(*WINDOW).agg(
+            F.count_if(F.col("status") == F.lit(ON_TIME)).alias("cnt"),
+            F.count_if(F.col("status") == F.lit(LATE_ACCEPTED)).alias("n_late"))
+        earlier = carried(spark, tables["open"], batch_id - 1, OPEN_COUNTS).withColumn("n_late", F.lit(0).cast("long"))
+        windows = add_up(earlier, new, ["cnt", "n_late"]).persist()
+        # Late readings raise the count of a window that was closed before this batch, one firing each.
+        high = F.col("cnt") + F.col("n_late")
+        late = windows.filter("n_late > 0").select(*WINDOW, (F.col("cnt") + 1).alias("low"), high.alias("high"))
+        closing = windows.filter((F.col("cnt") > 0) & is_closed(after) & ~is_closed(before)).select(
+            *WINDOW, F.col("cnt").alias("low"), F.col("cnt").alias("high"))
+        fired = late.unionByName(closing)
+        known = fired_sensors.before(spark, batch_id)
+        sinks.write_batch(label_firings(fired, known), tables["firings"], batch_id)
+        fired_sensors.add(fired.select("sensor_id"), batch_id)
+        sinks.write_batch(windows.filter(~is_closed(after, lateness_ms)).select(*WINDOW, high.alias("cnt")),
+                          tables["open"], batch_id)
+        sinks.write_batch(cls.filter(F.col("status") == F.lit(TOO_LATE))
+                          .select("seq", "sensor_id", "ts_ms", "window_end_ms", "wm_ms"),
+                          tables["dropped"], batch_id)
+        windows.unpersist()
+
+    writer = (readings.writeStream.foreachBatch(each_once(run, f"{out}/_seen"))
               .option("checkpointLocation", f"{out}/_checkpoint"))
-    return writer, tables | {"watermark": mark}
+    return writer, tables | {"watermark": mark, "fired_sensors": fired_sensors}
 
 
 def read_window_count_revisions(spark: SparkSession, tables: dict) -> DataFrame:
     """Every firing so far and, the feed being drained, those of the open windows."""
     last = sinks.last_batch(spark, tables["open"])
-    known = carried(spark, tables["fired_sensors"], last, "sensor_id string")
+    known = tables["fired_sensors"].before(spark, last + 1)
     waiting = carried(spark, tables["open"], last, OPEN_COUNTS).filter(~is_closed(tables["watermark"].after(spark, last)))
     at_end = label_firings(waiting.select(*WINDOW, F.col("cnt").alias("low"), F.col("cnt").alias("high")), known)
     if last < 0:
@@ -297,23 +292,19 @@ def build_lateness_summary(raw: DataFrame, out: str, size_ms: int = 10000, delay
     """A report with one row per sensor: how many of its readings were on time,
     late or behind the watermark. Every reading sees the watermark of all readings
     before it in the log, so the cut into micro-batches changes no count."""
-    readings = _valid_distinct_readings(raw).select("seq", "sensor_id", "ts_ms")
+    readings = t.valid_reading_rows(raw).select("seq", "sensor_id", "ts_ms")
     mark = BatchWatermark(f"{out}/_watermark", delay_ms)
     table = f"{out}/report"
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            rows = with_watermark_ms(batch, delay_ms).withColumn("wm_ms", F.greatest("wm_ms", mark.before(spark, batch_id)))
-            new = lateness_counts(classify_lateness(rows, size_ms, lateness_ms))
-            report = carried(spark, table, batch_id - 1, LATENESS_REPORT).unionByName(new)
-            sinks.write_batch(report.groupBy("sensor_id").agg(*[F.sum(c).alias(c) for c in new.columns[1:]]), table, batch_id)
-            mark.record(batch, batch_id)
-        finally:
-            batch.unpersist()
+        rows = with_watermark_ms(batch, delay_ms).withColumn("wm_ms", F.greatest("wm_ms", mark.before(spark, batch_id)))
+        new = lateness_counts(classify_lateness(rows, size_ms, lateness_ms))
+        report = carried(spark, table, batch_id - 1, LATENESS_REPORT).unionByName(new)
+        sinks.write_batch(report.groupBy("sensor_id").agg(*[F.sum(c).alias(c) for c in new.columns[1:]]), table, batch_id)
+        mark.record(batch, batch_id)
 
-    writer = (readings.writeStream.foreachBatch(run)
+    writer = (readings.writeStream.foreachBatch(each_once(run, f"{out}/_seen"))
               .option("checkpointLocation", f"{out}/_checkpoint"))
     return writer, table
 
@@ -332,22 +323,18 @@ def lateness_summary_by_sensor_stream(spark: SparkSession, root: str) -> DataFra
 def build_late_reading_tap(raw: DataFrame, out: str, delay_ms: int = 5000):
     """Every reading to the main output; readings behind the watermark of the
     earlier micro-batches also to the late output."""
-    readings = _valid_distinct_readings(raw).select("seq", "sensor_id", "ts_ms", "temperature")
+    readings = t.valid_reading_rows(raw).select("seq", "sensor_id", "ts_ms", "temperature")
     mark = BatchWatermark(f"{out}/_watermark", delay_ms)
     tables = {"main": f"{out}/main", "late": f"{out}/late"}
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            wm = _with_batch_watermark(batch, batch_id, mark)
-            sinks.write_batch(batch, tables["main"], batch_id)
-            sinks.write_batch(wm.filter(F.col("wm_ms").isNotNull() & (F.col("ts_ms") < F.col("wm_ms"))),
-                              tables["late"], batch_id)
-            mark.record(batch, batch_id)
-        finally:
-            batch.unpersist()
+        wm = _with_batch_watermark(batch, batch_id, mark)
+        sinks.write_batch(batch, tables["main"], batch_id)
+        sinks.write_batch(wm.filter(F.col("wm_ms").isNotNull() & (F.col("ts_ms") < F.col("wm_ms"))),
+                          tables["late"], batch_id)
+        mark.record(batch, batch_id)
 
-    writer = (readings.writeStream.foreachBatch(run)
+    writer = (readings.writeStream.foreachBatch(each_once(run, f"{out}/_seen"))
               .option("checkpointLocation", f"{out}/_checkpoint"))
     return writer, tables
 
@@ -359,55 +346,57 @@ def late_reading_tap_stream(spark: SparkSession, root: str) -> DataFrame:
     return sinks.read_table(spark, tables["late"]).select("seq", "sensor_id", "ts_ms", "temperature", "wm_ms")
 
 
-# ------------------------------------------------------ keyed state jobs
+# ------------------------------------------------- rolling aggregates
 
-def _stateful_sink(result: DataFrame, out: str, name: str):
-    table = f"{out}/{name}"
-    writer = (result.writeStream.outputMode("append")
-              .foreachBatch(lambda b, i: sinks.write_batch(b, table, i))
-              .option("checkpointLocation", f"{out}/_checkpoint"))
-    return writer, table
+def build_rolling_max(raw: DataFrame, out: str, blocking: Blocking = DEFAULT_BLOCKING):
+    """One output per reading with the sensor's hottest reading so far, the
+    newer one among equals."""
+    readings = t.valid_reading_rows(raw).select("seq", "sensor_id", "ts_ms", "temperature")
+    table = f"{out}/rolling_max"
+    best = Prefix("best", "max", F.struct("temperature", "seq", "ts_ms"))
 
+    def shape(rows: DataFrame) -> DataFrame:
+        return rows.select("seq", "sensor_id", F.col("best.seq").alias("best_seq"), F.col("best.ts_ms").alias("best_ts_ms"),
+                           F.col("best.temperature").alias("best_temperature"))
 
-def build_rolling_max(raw: DataFrame, out: str):
-    """One output per reading with the sensor's hottest reading so far; the
-    best reading per sensor is kept in the state store."""
-    readings = _valid_distinct_readings(raw).select("seq", "sensor_id", "ts_ms", "temperature")
-    result = readings.groupBy("sensor_id").transformWithStateInPandas(
-        statefulProcessor=stateful.RollingMax(), outputStructType=stateful.ROLLING_MAX_OUT,
-        outputMode="Append", timeMode="None")
-    return _stateful_sink(result, out, "rolling_max")
+    run = rolling_batches("sensor_id", [best], BEST_READINGS, shape, table, f"{out}/best", blocking)
+    writer = (readings.writeStream.foreachBatch(each_once(run, f"{out}/_seen"))
+              .option("checkpointLocation", f"{out}/_checkpoint"))
+    return writer, table
 
 
 def rolling_max_reading_stream(spark: SparkSession, root: str) -> DataFrame:
-    stateful.use_rocksdb_state(spark)
     out = sinks.run_folder(spark, "rolling_max_reading")
     writer, table = build_rolling_max(stream_source(spark, root, t.READINGS), out)
     sinks.run_until_drained(writer)
-    return sinks.read_table(spark, table).select(*stateful.ROLLING_MAX_OUT.names)
+    return spark.read.schema(ROLLING_MAX).parquet(f"{table}/{sinks.BATCH_COL}=*")
 
 
-def build_rolling_sum_triples(raw: DataFrame, out: str):
-    """Keyed 64-bit running sums of element 1, totals kept in state."""
-    triples = collapse_replays(t.usable_triples(raw))
-    result = triples.groupBy("key").transformWithStateInPandas(
-        statefulProcessor=stateful.RollingSum(), outputStructType=stateful.ROLLING_SUM_OUT,
-        outputMode="Append", timeMode="None")
-    out_vals = F.transform(
-        F.col("first_vals"),
-        lambda x, i: F.when(i == 1, F.col("running_sum")).otherwise(x.cast("long")))
-    shaped = (result.withColumn("out_vals", out_vals)
-              .select("seq", "key", "running_sum", "out_vals", array_text("out_vals").alias("text")))
-    return _stateful_sink(shaped, out, "rolling_sum")
+def build_rolling_sum_triples(raw: DataFrame, out: str, blocking: Blocking = DEFAULT_BLOCKING):
+    """Keyed 64-bit running sums of element 1, shown in the key's first array."""
+    table = f"{out}/rolling_sum"
+    prefixes = [Prefix("running_sum", "sum", F.get("vals", 1).cast("long")),
+                Prefix("first", "min", F.struct("seq", "vals"))]
+
+    def shape(rows: DataFrame) -> DataFrame:
+        out_vals = F.transform("first.vals", lambda x, i: F.when(i == 1, F.col("running_sum")).otherwise(x.cast("long")))
+        return (rows.withColumn("out_vals", out_vals)
+                .select("seq", "key", "running_sum", "out_vals", array_text("out_vals").alias("text")))
+
+    run = rolling_batches("key", prefixes, SUMS, shape, table, f"{out}/sums", blocking)
+    writer = (t.usable_triples(raw).writeStream.foreachBatch(each_once(run, f"{out}/_seen"))
+              .option("checkpointLocation", f"{out}/_checkpoint"))
+    return writer, table
 
 
 def rolling_sum_triples_stream(spark: SparkSession, root: str) -> DataFrame:
-    stateful.use_rocksdb_state(spark)
     out = sinks.run_folder(spark, "rolling_sum_triples")
     writer, table = build_rolling_sum_triples(stream_source(spark, root, t.TRIPLES), out)
     sinks.run_until_drained(writer)
-    return sinks.read_table(spark, table).select("seq", "key", "running_sum", "out_vals", "text")
+    return spark.read.schema(ROLLING_SUMS).parquet(f"{table}/{sinks.BATCH_COL}=*")
+
 
+# ------------------------------------------------------ control stream
 
 def build_smoke_levels_seen(raw_readings: DataFrame, raw_smoke: DataFrame, out: str, above_f: float | None = None):
     """Readings (only those above ``above_f``, if given) with the smoke level in
@@ -422,38 +411,23 @@ def build_smoke_levels_seen(raw_readings: DataFrame, raw_smoke: DataFrame, out:
         readings = readings.filter(F.col("temperature") > above_f)
     feed = readings.select("seq", "sensor_id", "temperature", "ts_ms", F.lit(None).cast("string").alias("level")).unionByName(
         t.smoke_levels(raw_smoke).select("seq", "level"), allowMissingColumns=True)
-    tables = {"settled": f"{out}/settled", "waiting": f"{out}/waiting", "levels": f"{out}/levels"}
+    levels = LevelHistory(f"{out}/levels")
+    tables = {"settled": f"{out}/settled", "waiting": f"{out}/waiting", "levels": levels}
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            sinks.write_batch(batch.filter(F.col("level").isNotNull()).select("seq", "level"), tables["levels"], batch_id)
-            levels = _levels(spark, tables).filter(F.col(sinks.BATCH_COL) <= batch_id)
-            waiting = carried(spark, tables["waiting"], batch_id - 1, WAITING_READINGS).unionByName(
-                batch.filter(F.col("level").isNull()).drop("level"))
-            passed = F.coalesce(F.col("seq") < levels.agg(F.max("seq")).scalar(), F.lit(False))
-            sinks.write_batch(waiting.filter(~passed), tables["waiting"], batch_id)
-            sinks.write_batch(_level_seen(waiting.filter(passed), levels), tables["settled"], batch_id)
-        finally:
-            batch.unpersist()
-
-    writer = (collapse_replays(feed).writeStream.foreachBatch(run)
+        levels.add(batch.filter(F.col("level").isNotNull()).select("seq", "level"), batch_id)
+        waiting = carried(spark, tables["waiting"], batch_id - 1, WAITING_READINGS).unionByName(
+            batch.filter(F.col("level").isNull()).drop("level"))
+        passed = F.coalesce(F.col("seq") < F.lit(levels.last_seq(spark, batch_id)), F.lit(False))
+        sinks.write_batch(waiting.filter(~passed), tables["waiting"], batch_id)
+        sinks.write_batch(levels.seen_by(waiting.filter(passed), batch_id), tables["settled"], batch_id)
+
+    writer = (feed.writeStream.foreachBatch(each_once(run, f"{out}/_seen"))
               .option("checkpointLocation", f"{out}/_checkpoint"))
     return writer, tables
 
 
-def _levels(spark: SparkSession, tables: dict) -> DataFrame:
-    return spark.read.schema(f"seq long, level string, {sinks.BATCH_COL} long").parquet(tables["levels"])
-
-
-def _level_seen(readings: DataFrame, levels: DataFrame) -> DataFrame:
-    """Look only at the levels from the one before the first reading on."""
-    first = levels.filter(F.col("seq") < readings.agg(F.min("seq")).scalar()).agg(F.max("seq")).scalar()
-    seen = latest_control(readings, levels.filter(F.col("seq") >= F.coalesce(first, F.col("seq"))).select("seq", "level"), ["level"])
-    return seen.select(*readings.columns, F.col("_ctl.seq").alias("level_seq"), F.coalesce("_ctl.level", F.lit("LOW")).alias("level"))
-
-
 def read_smoke_levels_seen(spark: SparkSession, tables: dict) -> DataFrame:
     """The settled readings and, both feeds being drained, those still waiting."""
     last = sinks.last_batch(spark, tables["waiting"])
@@ -461,7 +435,7 @@ def read_smoke_levels_seen(spark: SparkSession, tables: dict) -> DataFrame:
     if last < 0:
         return waiting.select("*", F.lit(None).cast("long").alias("level_seq"), F.lit("LOW").alias("level"))
     settled = spark.read.schema(f"{WAITING_READINGS}, level_seq long, level string").parquet(tables["settled"]).drop(sinks.BATCH_COL)
-    return settled.unionByName(_level_seen(waiting, _levels(spark, tables)))
+    return settled.unionByName(tables["levels"].seen_by(waiting, last))
 
 
 def smoke_level_asof_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -487,6 +461,20 @@ def fire_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
     return read_fire_alerts(spark, tables)
 
 
+# ------------------------------------------------------ keyed state jobs
+
+def _stateful_sink(result: DataFrame, out: str, name: str):
+    table = f"{out}/{name}"
+    writer = (result.writeStream.outputMode("append")
+              .foreachBatch(lambda b, i: sinks.write_batch(b, table, i))
+              .option("checkpointLocation", f"{out}/_checkpoint"))
+    return writer, table
+
+
+def _valid_distinct_readings(raw: DataFrame) -> DataFrame:
+    return collapse_replays(t.valid_reading_rows(raw))
+
+
 def build_rising_alerts(raw: DataFrame, out: str, timer_ms: int = 500):
     """Sustained-rise alerts with per-sensor state on the append clock."""
     readings = _valid_distinct_readings(raw).select("seq", "sensor_id", "temperature", "recv_ms")

@@ -25,16 +25,10 @@ def write_batch(df: DataFrame, table_path: str, batch_id: int, partition_by: lis
 
 
 def route_batches(routes: Callable[[DataFrame], dict], tables: dict) -> Callable:
-    """A ``foreachBatch`` function writing each named route of a batch to its
-    table. The batch is persisted while its routes are written so it is
-    computed once per batch."""
+    """A ``foreachBatch`` function writing each named route of a batch to its table."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            for name, out in routes(batch).items():
-                write_batch(out, tables[name], batch_id)
-        finally:
-            batch.unpersist()
+        for name, out in routes(batch).items():
+            write_batch(out, tables[name], batch_id)
     return run
 
 

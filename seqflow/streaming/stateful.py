@@ -1,8 +1,7 @@
 """Keyed state for the streaming jobs, with ``transformWithStateInPandas``.
 
 Each processor keeps one small value per key in Spark's checkpointed state
-store, so totals, best rows, control levels and pending timers survive
-micro-batch boundaries and restarts. Within a micro-batch a key's rows are
+store, so pending timers survive micro-batch boundaries and restarts. Within a micro-batch a key's rows are
 sorted by ``seq`` (arrival order) before they are folded.
 
 Replayed copies are collapsed before the rows get here. A row that arrives in a
@@ -15,8 +14,7 @@ from typing import Iterator
 
 import pandas as pd
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType,
-                               StructField, StructType)
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from seqflow.functions.columns import RISING_ALERT_TEMPLATE
 
@@ -41,82 +39,6 @@ def _frame(rows: list, schema: StructType) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame.from_records(rows, columns=[f.name for f in schema.fields])
 
 
-# ------------------------------------------------------------ rolling max
-
-ROLLING_MAX_OUT = StructType([
-    StructField("seq", LongType()), StructField("sensor_id", StringType()),
-    StructField("best_seq", LongType()), StructField("best_ts_ms", LongType()),
-    StructField("best_temperature", DoubleType()),
-])
-
-
-class RollingMax(StatefulProcessor):
-    """One output per reading: the sensor's hottest reading so far (the newer
-    one wins ties). State: the best reading."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.best = handle.getValueState("best", StructType([
-            StructField("seq", LongType()), StructField("ts_ms", LongType()),
-            StructField("temperature", DoubleType())]))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _sorted(rows)
-        if pdf is None:
-            return
-        state = self.best.get() if self.best.exists() else None
-        best = None if state is None else tuple(state)
-        out = []
-        for seq, ts, temp in zip(pdf["seq"], pdf["ts_ms"], pdf["temperature"]):
-            seq, ts, temp = int(seq), int(ts), float(temp)
-            if best is None or temp >= best[2]:
-                best = (seq, ts, temp)
-            out.append((seq, key[0], best[0], best[1], best[2]))
-        if best is not None:
-            self.best.update(best)
-        yield from _frame(out, ROLLING_MAX_OUT)
-
-    def close(self) -> None:
-        pass
-
-
-# ------------------------------------------------------------ rolling sum
-
-ROLLING_SUM_OUT = StructType([
-    StructField("seq", LongType()), StructField("key", IntegerType()),
-    StructField("running_sum", LongType()), StructField("first_vals", ArrayType(IntegerType())),
-])
-
-
-class RollingSum(StatefulProcessor):
-    """One output per usable array: the key's 64-bit running sum of element 1
-    and the key's first array. State: total and first array."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.total = handle.getValueState("total", StructType([
-            StructField("total", LongType()), StructField("first_vals", ArrayType(IntegerType()))]))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _sorted(rows)
-        if pdf is None:
-            return
-        state = self.total.get() if self.total.exists() else None
-        total = 0 if state is None else int(state[0])
-        first = None if state is None else list(state[1])
-        out = []
-        for seq, vals in zip(pdf["seq"], pdf["vals"]):
-            vals = [None if v is None or pd.isna(v) else int(v) for v in vals]
-            if first is None:
-                first = vals
-            total += vals[1]
-            out.append((int(seq), key[0], total, first))
-        if first is not None:
-            self.total.update((total, first))
-        yield from _frame(out, ROLLING_SUM_OUT)
-
-    def close(self) -> None:
-        pass
-
-
 # ------------------------------------------------------- sustained rise
 
 RISE_OUT = StructType([

@@ -21,6 +21,7 @@ from seqflow.plans.sql_common import VALID_READINGS, window_end
 from seqflow.sources import tables as t
 from seqflow.streaming import jobs, sinks
 from seqflow.streaming.open_windows import WINDOW, carried, is_closed
+from seqflow.streaming.replays import each_once
 from seqflow.streaming.watermarks import BatchWatermark
 
 OPEN_READINGS = "seq long, sensor_id string, ts_ms long, temperature double, window_end_ms long"
@@ -42,7 +43,7 @@ def build_window_traces(raw: DataFrame, out: str, size_ms: int = 10000, delay_ms
     ``on_window`` gets each trace as a dict of the fields of ``TRACES``; the rows it
     returns, of the given ``schema``, are written in place of the trace.
     """
-    readings = jobs.collapse_replays(t.valid_reading_rows(raw)).select("seq", "sensor_id", "ts_ms", "temperature")
+    readings = t.valid_reading_rows(raw).select("seq", "sensor_id", "ts_ms", "temperature")
     mark = BatchWatermark(f"{out}/_watermark", delay_ms)
     tables = {name: f"{out}/{name}" for name in ("closed", "open", "late")}
 
@@ -51,23 +52,19 @@ def build_window_traces(raw: DataFrame, out: str, size_ms: int = 10000, delay_ms
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            seen = with_watermark_ms(batch, delay_ms).withColumn("wm_ms", F.greatest("wm_ms", mark.before(spark, batch_id)))
-            judged = classify_lateness(seen, size_ms, 0).persist()
-            mark.record(batch, batch_id)
-            on_time = judged.filter(F.col("status") == F.lit(ON_TIME)).select("seq", "sensor_id", "ts_ms", "temperature", "window_end_ms")
-            windows = carried(spark, tables["open"], batch_id - 1, OPEN_READINGS).unionByName(on_time)
-            closed = is_closed(mark.after(spark, batch_id))
-            sinks.write_batch(emitted(windows.filter(closed)), tables["closed"], batch_id)
-            sinks.write_batch(windows.filter(~closed), tables["open"], batch_id)
-            sinks.write_batch(judged.filter(F.col("status") != F.lit(ON_TIME))
-                              .select("seq", "sensor_id", "ts_ms", "temperature", "window_end_ms", "wm_ms"), tables["late"], batch_id)
-            judged.unpersist()
-        finally:
-            batch.unpersist()
-
-    writer = readings.writeStream.foreachBatch(run).option("checkpointLocation", f"{out}/_checkpoint")
+        seen = with_watermark_ms(batch, delay_ms).withColumn("wm_ms", F.greatest("wm_ms", mark.before(spark, batch_id)))
+        judged = classify_lateness(seen, size_ms, 0).persist()
+        mark.record(batch, batch_id)
+        on_time = judged.filter(F.col("status") == F.lit(ON_TIME)).select("seq", "sensor_id", "ts_ms", "temperature", "window_end_ms")
+        windows = carried(spark, tables["open"], batch_id - 1, OPEN_READINGS).unionByName(on_time)
+        closed = is_closed(mark.after(spark, batch_id))
+        sinks.write_batch(emitted(windows.filter(closed)), tables["closed"], batch_id)
+        sinks.write_batch(windows.filter(~closed), tables["open"], batch_id)
+        sinks.write_batch(judged.filter(F.col("status") != F.lit(ON_TIME))
+                          .select("seq", "sensor_id", "ts_ms", "temperature", "window_end_ms", "wm_ms"), tables["late"], batch_id)
+        judged.unpersist()
+
+    writer = readings.writeStream.foreachBatch(each_once(run, f"{out}/_seen")).option("checkpointLocation", f"{out}/_checkpoint")
     return writer, tables | {"emitted": emitted}
 
 
