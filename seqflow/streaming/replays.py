@@ -64,10 +64,10 @@ class SeenNumbers:
         self.intervals.add(fresh.select(range_of(number).alias("range"), number.alias("low"), number.alias("high")), batch_id)
 
 
-def each_once(run: Callable[[DataFrame, int], None], path: str) -> Callable[[DataFrame, int], None]:
+def each_once(run: Callable[[DataFrame, int], None], path: str, column: str = "seq") -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that hands ``run`` each row once, whatever was
     replayed. The rows are kept in memory or on disk while ``run`` works on them."""
-    seen = SeenNumbers(path)
+    seen = SeenNumbers(path, column)
 
     def once(batch: DataFrame, batch_id: int) -> None:
         fresh = seen.fresh(batch, batch_id).persist()

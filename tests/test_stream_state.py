@@ -7,11 +7,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from conftest import assert_same_rows, data_dir, duck
 from seqflow.operators.ordered import Blocking
 from seqflow.plans import rolling
 from seqflow.sources import tables as t
-from seqflow.streaming import jobs, sinks
+from seqflow.streaming import jobs, sinks, spend
 from seqflow.streaming.merged import MergedState, live_versions
 from seqflow.streaming.replays import RANGE, SeenNumbers
 
@@ -64,3 +64,26 @@ def test_rolling_streams_cut_a_hot_key_into_blocks(spark, scratch):
     writer, table = jobs.build_rolling_max(t.read_table_stream(spark, feed, t.READINGS, 1), scratch + "/max", Blocking(rows_per_block=7))
     sinks.run_until_drained(writer, 300)
     assert_same_rows(sinks.read_table(spark, table).toPandas(), rolling.rolling_max_reading(spark, root).toPandas())
+
+
+def test_spend_report_counts_late_and_resent_transactions_once(spark, scratch):
+    root = os.path.join(data_dir(), "odd")
+    table = pq.read_table(t.table_path(root, t.TRANSACTIONS))
+    # Made-up transactions: before 1970, without time, without amount, a refund.
+    extra = [(10**9, 5, -1, 2.0), (10**9 + 1, 5, None, 3.0), (10**9 + 2, 5, None, None), (10**9 + 3, 5, -1, -7.5)]
+    extra = pa.table(dict(zip(table.column_names, zip(*extra)))).cast(table.schema)
+    table = pa.concat_tables([table, extra])
+    feed, batch = os.path.join(scratch, "feed"), os.path.join(scratch, "batch")
+    for folder in (feed, batch):
+        os.makedirs(folder)
+    pq.write_table(table, t.table_path(batch, t.TRANSACTIONS))
+    half = table.num_rows // 2
+    for i, part in enumerate((table.slice(half), table.slice(0, half), table.slice(half - 20, 40))):
+        pq.write_table(part, os.path.join(feed, f"{i}.parquet"))
+        os.utime(os.path.join(feed, f"{i}.parquet"), (1_000_000 + i, 1_000_000 + i))
+        # A new run on the same checkpoint takes up each file.
+        writer, report = spend.build_spend_report(t.read_table_stream(spark, feed, t.TRANSACTIONS, 1), os.path.join(scratch, "out"))
+        sinks.run_until_drained(writer, 300)
+    got = spend.write_spend_report(spark, report, os.path.join(scratch, "report"))
+    assert_same_rows(got.toPandas(), duck(batch, spend.SPEND_REPORT_SQL))
+    assert {(r.hour_ms, r.transactions, r.charged, r.refunded) for r in got.filter("account_id = 5").collect()} >= {(-3_600_000, 2, 2.0, 7.5)}
