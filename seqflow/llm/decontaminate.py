@@ -34,10 +34,10 @@ UNITS = ("mm|cm|m|km|inch|inches|ft|feet|yards?|miles?|mg|g|kg|grams?|kilograms?
 
 def _marked(text: Column) -> Column:
     """The text without punctuation, in lower case, names marked by ``NAME``.
-    A capital inside a sentence makes a name."""
-    text = F.translate(text, NAME + NUMBER + UNIT, "")
-    text = F.regexp_replace(text, r"(?<=[\p{Ll}\p{Nd},;] )(?=\p{Lu})", NAME)
-    return F.trim(F.regexp_replace(F.lower(F.translate(text, PUNCTUATION, "")), r"\s+", " "))
+    Every word with a capital may be a name, also at the beginning of a sentence:
+    there, ordinary words are slots that keep their value."""
+    text = F.translate(text, PUNCTUATION + NAME + NUMBER + UNIT, "")
+    return F.trim(F.regexp_replace(F.lower(F.regexp_replace(text, r"(?<!\S)(?=\p{Lu})", NAME)), r"\s+", " "))
 
 
 def _template(marked: Column) -> Column:

@@ -188,6 +188,24 @@ def test_near_duplicate_vectors(spark):
         assert (row.n_links, row.component_id, row.kept) == (degree[row.vec_id], want[row.vec_id], want[row.vec_id] == row.vec_id)
 
 
+def test_vectors_join_across_cells_and_skip_distant_ones(spark):
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(30, 16))
+    points = np.concatenate([c + rng.normal(size=(20, 16)) * rng.choice([0.05, 0.12, 0.3]) for c in centres] + [rng.normal(size=(100, 16))])
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    label = np.where(np.arange(len(points)) % 7 == 0, "few", "many")
+    near = (unit @ unit.T >= 0.98) & (label[:, None] == label) & ~np.eye(len(points), dtype=bool)
+    want = smallest_reachable(range(len(points)), np.argwhere(near).tolist())
+    frame = spark.createDataFrame([(i, p.tolist(), str(k)) for i, (p, k) in enumerate(zip(points, label))], "vec_id long, embedding array<double>, label string")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_duplicates(frame, cell_size=25).collect()}
+    assert found == {i: (near[i].sum(), want[i]) for i in range(len(points))} and near.any()
+    distinct = frame.selectExpr("vec_id AS rep", "label", "1L AS size", "16 AS dims", "embedding AS vector")
+    cells = vectors._cells(distinct, 0.98, 25)
+    assert cells.filter("home").count() == len(points)
+    n_cells = cells.select("label", "cell").distinct().count()
+    assert n_cells > 10 and cells.count() < len(points) * n_cells / 4
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (5, 5)], "a long, b long")
     assert {r.component for r in connected_components(chain).filter("node < 50").collect()} == {0}
@@ -203,6 +221,14 @@ def test_benchmark_questions_with_other_values(spark):
     assert {(r.doc_id, r.item_id, r.verbatim) for r in found.collect()} == {(1, 9, True), (2, 9, False), (3, 9, True)}
 
 
+def test_benchmark_questions_whose_names_begin_sentences(spark):
+    item = "Tom has 3 cats. Tom buys 4 cats. How many cats has Tom now?"
+    rows = [(1, "Anna has 5 cats. Anna buys 9 cats. How many cats has Anna now?"), (2, "Well: " + item),
+            (3, "Anna has 5 cats. Boris buys 9 cats. Where are all of them today?"), (4, "The shop has 3 cats and sells them to Tom.")]
+    found = decontaminate.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(9, item)], "item_id long, text string"))
+    assert {(r.doc_id, r.verbatim) for r in found.collect()} == {(1, False), (2, True)}
+
+
 def test_benchmark_questions_in_other_letter_case(spark):
     item = "A farmer has twelve brown hens that lay two eggs each, so how many eggs does Maria collect there?"
     rows = [(1, f"Seen here: {item.title()} Well."), (2, f"so it goes {item.upper()}"), (3, item.lower())]
