@@ -23,9 +23,9 @@ SHARED_SHINGLES = (80, 100)
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters and those whose language is in doubt."""
     model = language.train(docs)
-    found = docs.withColumn("_found", language.detect(F.col("text"), model, spark))
-    known = (F.col("_found.language") != language.UNKNOWN) & (F.col("_found.score") >= SURE_ENOUGH)
-    return found.filter(known).select(*docs.columns)
+    found = docs.select(F.struct("*").alias("row"), language.detect(F.col("text"), model, spark).alias("found"))
+    known = (F.col("found.language") != language.UNKNOWN) & (F.col("found.score") >= SURE_ENOUGH)
+    return found.filter(known).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,17 +37,23 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark table."""
+    """Drop documents that hold an item of the benchmark table. Those without an id
+    are known by their text."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return docs.join(decontaminate.contaminated(docs, benchmark), "doc_id", "left_anti")
+    name = F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text "), F.sha2("text", 256)))
+    named = docs.select(F.struct("*").alias("row"), "text", name.alias("name"))
+    leaks = decontaminate.contaminated(named.select("name", "text"), benchmark, key="name")
+    return named.join(leaks, "name", "left_anti").select("row.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data in the texts by placeholders."""
-    found = sanitise.find_personal_data(docs.withColumnRenamed("spans", "_spans"))
-    text = sanitise.redact(F.col("text"), F.col("spans"))
-    return (found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).drop("spans")
-            .withColumnRenamed("_spans", "spans").select(*docs.columns))
+    others = F.struct(*[c for c in docs.columns if c != "text"])
+    found = sanitise.find_personal_data(docs.select(others.alias("row"), "text"))
+    clean = found.select("row", sanitise.redact(F.col("text"), F.col("spans")).alias("text"))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    columns = [(changed[c] if c in changed else F.col("row")[c]).alias(c) for c in docs.columns]
+    return clean.select(F.struct(*columns).alias("row")).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -136,18 +136,20 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     if terms.isEmpty():
         return found
     # Texts with such a term are few; they are told apart by hash, so copies share the work.
-    rows = found.withColumn("_print", F.xxhash64(text))
-    telling = (rows.select("_print", F.explode(_words(F.col(text))).alias("term"))
+    # The columns of the input travel as one, so none of them can clash with those added here.
+    rows = found.select(F.struct("*").alias("row"), F.xxhash64(text).alias("print"))
+    words, spans = F.col("row")[text], F.col("row")["spans"]
+    telling = (rows.select("print", F.explode(_words(words)).alias("term"))
                .join(broadcast_if_small(terms, BROADCAST_TERMS), "term")
-               .groupBy("_print").pivot("action", ["generalise", "remove"]).agg(F.array_join(F.array_sort(F.collect_set("term")), "|"))).checkpoint()
-    rows = rows.join(broadcast_if_small(telling, BROADCAST_TERMS), "_print", "left")
+               .groupBy("print").pivot("action", ["generalise", "remove"]).agg(F.array_join(F.array_sort(F.collect_set("term")), "|"))).checkpoint()
+    rows = rows.join(broadcast_if_small(telling, BROADCAST_TERMS), "print", "left")
     more = []
     for rank, action in enumerate(("generalise", "remove"), len(KINDS)):
         pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.col(action), F.lit(r")(?![\p{L}\p{N}])"))
         known = F.coalesce(F.col(action), F.lit("")) != ""
-        more.append(F.when(known, _matches(F.col(text), pattern, action, rank)).otherwise(F.array().cast(SPANS)))
-    free = F.filter(F.concat(*more), lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-    return rows.withColumn("spans", F.array_sort(F.concat("spans", free))).select(*found.columns)
+        more.append(F.when(known, _matches(words, pattern, action, rank)).otherwise(F.array().cast(SPANS)))
+    free = F.filter(F.concat(*more), lambda t: ~F.exists(spans, lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    return rows.select(F.col("row").withField("spans", F.array_sort(F.concat(spans, free))).alias("row")).select("row.*")
 
 
 def redact(text: Column, spans: Column) -> Column:

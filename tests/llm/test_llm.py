@@ -295,6 +295,24 @@ def test_pipeline_stages_keep_the_columns(spark, docs, scratch):
     assert 0 < len(ids) < docs.count() and 3 in ids and 25 not in ids
 
 
+def test_pipeline_stages_with_clashing_columns_and_no_ids(spark, scratch):
+    # The names and the address are made up for the test.
+    item = "how many brown hens does the farmer need to fill all of his twelve boxes with eggs"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    texts = [f"Lee wrote a letter number {i} from q@host.example" for i in range(4)] + [f"they wrote again {i} from home" for i in range(9)]
+    rows = [(i, t, "en", 0, "r", "g", "p", "f", "w", "n") for i, t in enumerate(texts)]
+    rows += [(None, f"Asked: {item}", *rows[0][2:]), (None, "a clean text without any id", *rows[0][2:])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_chars long, remove string, generalise string, print string, found string, row string, name string")
+    found = sanitise.find_personal_data(docs)
+    assert found.columns == [*docs.columns, "spans"] and found.filter("remove = 'r' AND exists(spans, s -> s.kind = 'remove')").count() == 4
+    stages = dict(corpus_pipeline.STAGES)
+    left = stages["benchmark"](spark, docs, scratch)
+    assert left.columns == docs.columns and left.count() == len(rows) - 1 and left.filter("doc_id IS NULL").first().text.startswith("a clean")
+    for name in ("language", "personal data"):
+        kept = stages[name](spark, docs, scratch)
+        assert kept.columns == docs.columns and {tuple(r)[4:] for r in kept.collect()} == {rows[0][4:]}
+
+
 def test_text_pieces_cover_all_rows():
     import pyarrow as pa
     column = pa.array(["ab c", None, "", " d", "e"] * 10)
