@@ -346,3 +346,12 @@ def test_window_revisions_stream_restart_matches_model(spark, scratch):
     expected = model_batched_revisions(batches)
     assert len(expected) > len({(r[0], r[1]) for r in expected})  # some windows re-fire
     assert got == expected
+
+
+def test_console_writer_prints_every_row(spark, scratch):
+    spark.range(3).write.parquet(f"{scratch}/ids")
+    rows = spark.readStream.schema("id long").parquet(f"{scratch}/ids")
+    query = sinks.run_until_drained(sinks.console(rows))
+    assert query.exception() is None
+    progress = [p for p in query.recentProgress if p["numInputRows"]]
+    assert sum(p["numInputRows"] for p in progress) == 3 and "Console" in progress[0]["sink"]["description"]
