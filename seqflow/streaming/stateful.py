@@ -10,7 +10,14 @@ later micro-batch than its successors is folded when it arrives; none is skipped
 
 from __future__ import annotations
 
-from typing import Iterator
+import heapq
+import pickle
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
+from itertools import islice
+from operator import itemgetter
+from tempfile import TemporaryFile
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
@@ -21,17 +28,47 @@ from seqflow.functions.columns import RISING_ALERT_TEMPLATE
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+# Rows of one key that are sorted in memory, and those read back from a file at a time.
+MOST_ROWS, PIECE = 200_000, 500
+
+
 def use_rocksdb_state(spark) -> None:
     """State for transformWithState lives in RocksDB (spills to local disk,
     snapshots to the checkpoint)."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
-def _sorted(rows: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
-    frames = [r for r in rows if len(r)]
-    if not frames:
-        return None
-    return pd.concat(frames, ignore_index=True).sort_values("seq", kind="stable")
+def in_order(rows: Iterable[tuple], place: int = 0, most: int = MOST_ROWS) -> Iterator[tuple]:
+    """Rows sorted by their value at ``place``. Spark hands a key's rows over in any order,
+    and a busy key may have any number of them: beyond ``most``, sorted stretches wait in
+    temporary files and are merged, so memory doesn't grow with the key."""
+    by = itemgetter(place)
+    rows, files = iter(rows), []
+    stretch = sorted(islice(rows, most), key=by)
+    if len(stretch) < most:
+        yield from stretch
+        return
+    with ExitStack() as opened:
+        while stretch:
+            file = opened.enter_context(TemporaryFile())
+            for i in range(0, len(stretch), PIECE):
+                pickle.dump(stretch[i:i + PIECE], file, pickle.HIGHEST_PROTOCOL)
+            files.append(file)
+            stretch = sorted(islice(rows, most), key=by)
+        yield from heapq.merge(*map(_read_back, files), key=by)
+
+
+def _read_back(file: BinaryIO) -> Iterator[tuple]:
+    end = file.tell()
+    file.seek(0)
+    while file.tell() < end:
+        yield from pickle.load(file)
+
+
+def _sorted(rows: Iterator[pd.DataFrame], *columns: str) -> Iterator[tuple]:
+    """The given columns of a key's rows, by ``seq``."""
+    for _, *values in in_order(row for pdf in rows for row in zip(*[pdf[c].tolist() for c in ("seq", *columns)])):
+        yield tuple(values)
 
 
 def _frame(rows: list, schema: StructType) -> Iterator[pd.DataFrame]:
@@ -63,14 +100,11 @@ class SustainedRise(StatefulProcessor):
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         sid = key[0]
         head, tail = RISING_ALERT_TEMPLATE
-        pdf = _sorted(rows)
-        if pdf is None:
-            return
         state = self.state.get() if self.state.exists() else None
         prev, due = (None, None) if state is None else state
-        out = []
-        for temp, clock in zip(pdf["temperature"], pdf["recv_ms"]):
-            temp, clock = float(temp), int(clock)
+        out, latest = [], None
+        for temp, clock in _sorted(rows, "temperature", "recv_ms"):
+            latest = clock if latest is None else max(latest, clock)
             if due is not None and due <= clock:
                 out.append(("alert", sid, due, head + sid + tail))
                 due = None
@@ -80,11 +114,13 @@ class SustainedRise(StatefulProcessor):
                 elif temp >= prev and due is None:
                     due = clock + self.timer_ms
             prev = temp
+            if len(out) >= PIECE:
+                yield from _frame(out, RISE_OUT)
+                out = []
+        if latest is None:
+            return
         self.state.update((prev, due))
-        out.append(("pending", sid, due, None))
-        if len(pdf):
-            out.append(("clock", sid, int(pdf["recv_ms"].max()), None))
-        yield from _frame(out, RISE_OUT)
+        yield from _frame([*out, ("pending", sid, due, None), ("clock", sid, latest, None)], RISE_OUT)
 
     def close(self) -> None:
         pass
@@ -115,9 +151,6 @@ class LiveSustainedRise(StatefulProcessor):
             StructField("prev", DoubleType()), StructField("due", LongType())]))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _sorted(rows)
-        if pdf is None:
-            return
         now = timerValues.getCurrentProcessingTimeInMs()
         state = self.state.get() if self.state.exists() else None
         prev, due = (None, None) if state is None else state
@@ -127,7 +160,7 @@ class LiveSustainedRise(StatefulProcessor):
             self.handle.deleteTimer(due)
             yield self._alert(key[0], due)
             due = None
-        for temp in map(float, pdf["temperature"]):
+        for temp, in _sorted(rows, "temperature"):
             if prev is not None:
                 if temp < prev and due is not None:
                     self.handle.deleteTimer(due)

@@ -14,6 +14,7 @@ from seqflow.sources import tables as t
 from seqflow.streaming import jobs, sinks, spend
 from seqflow.streaming.merged import MergedState, live_versions
 from seqflow.streaming.replays import RANGE, SeenNumbers
+from seqflow.streaming.stateful import in_order
 
 
 def test_few_folders_hold_the_state_at_any_age():
@@ -87,3 +88,11 @@ def test_spend_report_counts_late_and_resent_transactions_once(spark, scratch):
     got = spend.write_spend_report(spark, report, os.path.join(scratch, "report"))
     assert_same_rows(got.toPandas(), duck(batch, spend.SPEND_REPORT_SQL))
     assert {(r.hour_ms, r.transactions, r.charged, r.refunded) for r in got.filter("account_id = 5").collect()} >= {(-3_600_000, 2, 2.0, 7.5)}
+
+
+def test_busy_keys_are_sorted_in_stretches():
+    rows = [(f"row {i}", i * 7919 % 1000) for i in range(1000)]
+    held = in_order(iter(rows), place=1, most=64)
+    assert [n for _, n in held] == list(range(1000))
+    assert list(in_order(iter(rows[:5]), place=1, most=64)) == sorted(rows[:5], key=lambda r: r[1])
+    assert list(in_order(iter([]))) == []
