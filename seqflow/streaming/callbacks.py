@@ -6,6 +6,7 @@ micro-batches and restarts.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import DataFrame, Row
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import StructType
 
-from seqflow.streaming.stateful import use_rocksdb_state
+from seqflow.streaming.stateful import in_order, use_rocksdb_state
 
 Rows = list[dict]
 
@@ -63,15 +64,22 @@ class KeyedProcessor(StatefulProcessor):
         else:
             self.value.update(value)
 
+    def _in_order(self, rows: Iterator[Row]) -> Iterator[dict]:
+        first = next(rows, None)
+        if first is not None:
+            names = first.__fields__
+            for row in in_order(map(tuple, chain([first], rows)), names.index(self.order_col)):
+                yield dict(zip(names, row))
+
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         def events(value, timers):
-            for row in sorted(rows, key=lambda r: r[self.order_col]):
+            for row in self._in_order(rows):
                 while timers and min(timers) <= row[self.clock_col]:
                     at = min(timers)
                     timers.remove(at)
                     value, out = self.function.on_timer(key[0], at, value, timers)
                     yield value, out
-                value, out = self.function.process(row.asDict(), value, timers)
+                value, out = self.function.process(row, value, timers)
                 yield value, out
 
         yield from self._run(events)
