@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from typing import Any, Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -147,15 +148,25 @@ def window_apply(df: DataFrame, key: str, ts_col: str, size_ms: int,
     names = [f.name for f in schema.fields]
     end_col = "_window_end_ms"
 
-    def call(group: pd.DataFrame) -> list:
-        end = int(group[end_col].iloc[0])
-        out = fn(group[key].iloc[0], end - size_ms, end, group.drop(columns=[end_col]))
+    def call(of: Any, end: int, rows: pd.DataFrame) -> list:
+        out = fn(of, end - size_ms, end, rows)
         if isinstance(out, dict):
             return [out]
         if isinstance(out, pd.DataFrame):
             return out[names].to_dict("records")
         return list(out or [])
 
+    def windows(pdf: pd.DataFrame) -> list[int]:
+        """The positions at which windows begin in sorted rows."""
+        of, ends = pd.factorize(pdf[key], use_na_sentinel=False)[0], pdf[end_col].to_numpy()
+        return [0, *(np.flatnonzero((of[1:] != of[:-1]) | (ends[1:] != ends[:-1])) + 1).tolist()]
+
+    def called(pdf: pd.DataFrame, bounds: list[int]) -> Iterator[pd.DataFrame]:
+        of, ends, rows = pdf[key], pdf[end_col], pdf.drop(columns=[end_col])
+        out = [r for a, b in zip(bounds, bounds[1:]) for r in call(of.iloc[a], int(ends.iloc[a]), rows.iloc[a:b])]
+        if out:
+            yield pd.DataFrame.from_records(out, columns=names)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pending = None
         for pdf in batches:
@@ -163,16 +174,11 @@ def window_apply(df: DataFrame, key: str, ts_col: str, size_ms: int,
                 pdf = pd.concat([pending, pdf], ignore_index=True)
             if not len(pdf):
                 continue
-            last = (pdf[key].iloc[-1], pdf[end_col].iloc[-1])
-            tail = (pdf[key] == last[0]) & (pdf[end_col] == last[1])
-            pending, done = pdf[tail], pdf[~tail]
-            rows = [r for _, g in done.groupby([key, end_col], sort=False, dropna=False) for r in call(g)]
-            if rows:
-                yield pd.DataFrame.from_records(rows, columns=names)
-        if pending is not None and len(pending):
-            rows = call(pending)
-            if rows:
-                yield pd.DataFrame.from_records(rows, columns=names)
+            bounds = windows(pdf)
+            pending = pdf.iloc[bounds[-1]:]
+            yield from called(pdf, bounds)
+        if pending is not None:
+            yield from called(pending, [0, len(pending)])
 
     keyed = df.withColumn(end_col, window_end_ms(ts_col, size_ms))
     return _sorted_batches(keyed, [key, end_col], end_col).mapInPandas(run, schema)

@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from conftest import assert_same_rows, data_dir, write_tables
 from seqflow.operators.alerts import readings_with_runs
-from seqflow.operators.custom import rolling_fold, two_input_process
+from seqflow.operators.custom import rolling_fold, two_input_process, window_apply
 from seqflow.operators.ordered import Blocking, Prefix, fit_blocks, ordered_prefix
 from seqflow.plans import alerts, control, custom, ingest, lateness, rolling, windows
 from seqflow.sources.sinks import UpsertTable
@@ -224,3 +224,14 @@ def test_alert_log_takes_new_alerts_once(spark, scratch):
     both = keys(alerts.unified_alert_log(spark, f"{scratch}/all", log))
     assert both == sorted({*first, *keys(alerts.unified_alert_log(spark, f"{scratch}/all"))})
     assert len(both) > len(first) > 0
+
+
+def test_window_function_gets_a_window_whole_without_a_key(spark):
+    rows = spark.range(40).selectExpr("if(id < 30, null, 'a') AS k", "id AS ts")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        seen = window_apply(rows, "k", "ts", 100, lambda key, start, end, found: {"n": len(found)},
+                            StructType([StructField("n", LongType())])).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted(r.n for r in seen) == [10, 30]
