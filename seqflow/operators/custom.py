@@ -24,7 +24,7 @@ from typing import Any, Callable, Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
@@ -41,9 +41,24 @@ def _batch(rows: list[Row], schema: StructType) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema))
 
 
-def _sorted_batches(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
+def _rows(batch: pa.RecordBatch) -> list[Row]:
+    """The rows of an Arrow batch, as ``to_pylist`` gives them. Texts, and numbers without
+    nulls, are turned over a column at a time, which takes a fraction of the time."""
+    def values(column: pa.Array) -> list:
+        if column.null_count == len(column):
+            return [None] * len(column)
+        number = pa.types.is_integer(column.type) or pa.types.is_floating(column.type)
+        if pa.types.is_string(column.type) or (number and not column.null_count):
+            return column.to_numpy(zero_copy_only=False).tolist()
+        return column.to_pylist()
+
+    names = batch.schema.names
+    return [dict(zip(names, row)) for row in zip(*map(values, batch.columns))]
+
+
+def _sorted_batches(df: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
     """Co-locate each key and sort it by arrival order inside its partition."""
-    return df.repartition(*keys).sortWithinPartitions(*keys, order_col)
+    return df.repartition(*keys).sortWithinPartitions(*keys, *order)
 
 
 # ------------------------------------------------------- map, flat map
@@ -60,7 +75,7 @@ def flat_map(df: DataFrame, fn: Callable[[Row], list], schema: StructType) -> Da
     (none, one or many)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _batch([r for row in batch.to_pylist() for r in (fn(row) or [])], schema)
+            yield _batch([r for row in _rows(batch) for r in (fn(row) or [])], schema)
 
     return df.mapInArrow(run, schema)
 
@@ -78,55 +93,58 @@ def rolling_fold(df: DataFrame, key: str, order_col: str,
 
     With ``associative=True`` (``reduce(reduce(a, b), c) == reduce(a,
     reduce(b, c))``) a key is folded in parallel seq blocks: each block is
-    folded locally, block totals are folded per key (a table of one row per
-    block), and each row combines the carry of earlier blocks with its local
-    fold. Otherwise each key is folded in one sorted pass.
+    folded to its total, totals are folded per key (a table of one row per
+    block), and then each block is folded row by row from the total of those
+    before it. Otherwise each key is folded in one sorted pass.
     """
-    names = df.columns
     schema = StructType(df.schema.fields + [StructField("emitted_after", df.schema[order_col].dataType)])
 
-    if associative:
-        blocks = fit_blocks(stats if stats is not None else df, order_col, blocking)
-        df = df.withColumn(BLOCK, blocks.of(F.col(order_col)))
-    else:
-        df = df.withColumn(BLOCK, F.lit(0).cast("long"))
-    local_schema = StructType(schema.fields + [df.schema[BLOCK]])
-
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, acc = None, None
         for batch in batches:
             out = []
-            for row in batch.to_pylist():
-                block = row.pop(BLOCK)
-                acc = row if acc is None or part != (row[key], block) else reduce(acc, row)
-                part = row[key], block
-                out.append(acc | {"emitted_after": row[order_col], BLOCK: block})
-            yield _batch(out, local_schema)
-
-    local = _sorted_batches(df, [key, BLOCK], order_col).mapInArrow(fold, local_schema)
+            for row in _rows(batch):
+                of, carried = (row[key], row.pop(BLOCK)), row.pop("_carry", None)
+                if carried is not None:
+                    part, acc = of, carried
+                    continue
+                acc = reduce(acc, row) if of == part else row
+                part = of
+                out.append(acc | {"emitted_after": row[order_col]})
+            yield _batch(out, schema)
+
+    blocks = fit_blocks(stats if stats is not None else df, order_col, blocking) if associative else None
     if not associative or not blocks.starts:
-        return local.drop(BLOCK)
+        return _sorted_batches(df.withColumn(BLOCK, F.lit(0).cast("long")), [key], order_col).mapInArrow(fold, schema)
+
+    rows = df.withColumn(BLOCK, blocks.of(F.col(order_col)))
+    carry_schema = StructType([df.schema[key], rows.schema[BLOCK], StructField("_carry", df.schema)])
 
-    # Block totals: the local fold at each block's last input row.
-    total = F.max_by(F.struct(*names), F.col("emitted_after"))
-    totals = local.groupBy(key, BLOCK).agg(total.alias("total")).select(F.col(key).alias("_of"), BLOCK, "total")
-    carry_schema = StructType([totals.schema["_of"], totals.schema[BLOCK], StructField("carry", totals.schema["total"].dataType)])
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, acc = None, None
+        for batch in batches:
+            out = []
+            for row in _rows(batch):
+                of = row[key], row.pop(BLOCK)
+                if part is not None and of != part:
+                    out.append({key: part[0], BLOCK: part[1], "_carry": acc})
+                acc = reduce(acc, row) if of == part else row
+                part = of
+            yield _batch(out, carry_schema)
+        if part is not None:
+            yield _batch([{key: part[0], BLOCK: part[1], "_carry": acc}], carry_schema)
 
     def carry_on(blocks_of_key: pa.Table) -> pa.Table:
         out, acc = [], None
         for row in sorted(blocks_of_key.to_pylist(), key=lambda r: r[BLOCK]):
-            out.append({"_of": row["_of"], BLOCK: row[BLOCK], "carry": acc})
-            acc = row["total"] if acc is None else reduce(acc, row["total"])
+            out.append(row | {"_carry": acc})
+            acc = row["_carry"] if acc is None else reduce(acc, row["_carry"])
         return pa.Table.from_batches([_batch(out, carry_schema)])
 
-    carry = totals.groupBy("_of").applyInArrow(carry_on, carry_schema).filter("carry IS NOT NULL").withColumnRenamed(BLOCK, "_at")
-    joined = local.join(carry, local[key].eqNullSafe(carry["_of"]) & (local[BLOCK] == carry["_at"]), "left")
-
-    def combine(row: Row) -> Row:
-        carry, after = row.pop("carry"), row.pop("emitted_after")
-        return (row if carry is None else reduce(carry, row)) | {"emitted_after": after}
-
-    return map_rows(joined.select(*names, "emitted_after", "carry"), combine, schema)
+    totals = _sorted_batches(rows, [key, BLOCK], order_col).mapInArrow(total, carry_schema)
+    carry = totals.groupBy(key).applyInArrow(carry_on, carry_schema).filter("_carry IS NOT NULL")
+    started = rows.unionByName(carry, allowMissingColumns=True)
+    return _sorted_batches(started, [key, BLOCK], F.col("_carry").isNull(), order_col).mapInArrow(fold, schema)
 
 
 # ---------------------------------------------------------- window apply

@@ -235,3 +235,11 @@ def test_window_function_gets_a_window_whole_without_a_key(spark):
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert sorted(r.n for r in seen) == [10, 30]
+
+
+def test_blocked_fold_hands_each_row_to_python_twice(spark):
+    rows = spark.range(50).selectExpr("id AS seq", "id % 2 AS k", "id AS n")
+    add = lambda acc, row: row | {"n": acc["n"] + row["n"]}
+    found = rolling_fold(rows, "k", "seq", add, associative=True, blocking=Blocking(rows_per_block=9))
+    assert {r.emitted_after: r.n for r in found.collect()} == {i: sum(range(i % 2, i + 1, 2)) for i in range(50)}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 2
