@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from conftest import assert_same_rows, data_dir, write_tables
-from seqflow.operators.alerts import readings_with_runs
+from seqflow.operators.alerts import readings_with_runs, run_marks
 from seqflow.operators.custom import rolling_fold, two_input_process, window_apply
 from seqflow.operators.ordered import Blocking, Prefix, fit_blocks, ordered_prefix
 from seqflow.plans import alerts, control, custom, ingest, lateness, rolling, windows
@@ -243,3 +243,11 @@ def test_blocked_fold_hands_each_row_to_python_twice(spark):
     found = rolling_fold(rows, "k", "seq", add, associative=True, blocking=Blocking(rows_per_block=9))
     assert {r.emitted_after: r.n for r in found.collect()} == {i: sum(range(i % 2, i + 1, 2)) for i in range(50)}
     assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 2
+
+
+def test_runs_too_short_for_a_timer_leave_no_marks(spark):
+    log = spark.range(1000).selectExpr("struct(id AS seq) AS at", "id AS position", "'a' AS sensor_id", "double(id % 5) AS v", "id * 10 AS clock")
+    runs = readings_with_runs(log, 500, None, False, Blocking())
+    marks = runs.select(F.explode(F.array_compact(run_marks(500))).alias("m")).select("m.*").collect()
+    # Only the last run is open: it may still fire at the end of the log.
+    assert [(m.run.seq, m.clock, m.end_ms) for m in marks] == [(995, 9960, None)]
