@@ -99,8 +99,11 @@ def valid_reading_rows(raw: DataFrame) -> DataFrame:
 
 
 def valid_readings(raw: DataFrame) -> DataFrame:
-    """One row per valid distinct seq, columns unchanged."""
-    return valid_reading_rows(raw).dropDuplicates(["seq"])
+    """One row per valid distinct seq, columns unchanged.
+
+    Copies are few, so rows are dealt out by seq first: collapsing them within each input
+    split as well would sort every split whole."""
+    return valid_reading_rows(raw).repartition("seq").dropDuplicates(["seq"])
 
 
 def rejected_readings(raw: DataFrame) -> DataFrame:

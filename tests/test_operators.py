@@ -14,6 +14,7 @@ from seqflow.operators.alerts import readings_with_runs, run_marks
 from seqflow.operators.custom import rolling_fold, two_input_process, window_apply
 from seqflow.operators.ordered import Blocking, Prefix, fit_blocks, ordered_prefix
 from seqflow.plans import alerts, control, custom, ingest, lateness, rolling, windows
+from seqflow.sources import tables as t
 from seqflow.sources.sinks import UpsertTable
 
 
@@ -251,3 +252,8 @@ def test_runs_too_short_for_a_timer_leave_no_marks(spark):
     marks = runs.select(F.explode(F.array_compact(run_marks(500))).alias("m")).select("m.*").collect()
     # Only the last run is open: it may still fire at the end of the log.
     assert [(m.run.seq, m.clock, m.end_ms) for m in marks] == [(995, 9960, None)]
+
+
+def test_copies_of_readings_are_collapsed_after_they_meet(spark):
+    plan = t.valid_readings(t.read_table(spark, os.path.join(data_dir(), "sf0.001"), t.READINGS))._jdf.queryExecution().sparkPlan().toString()
+    assert "partial_first" not in plan
