@@ -160,15 +160,21 @@ class LiveSustainedRise(StatefulProcessor):
             self.handle.deleteTimer(due)
             yield self._alert(key[0], due)
             due = None
+        # The clock stands still within a micro-batch, so only the last state of the timer
+        # counts. Telling Spark of each change would cost a call for every other reading.
+        pending = due
         for temp, in _sorted(rows, "temperature"):
             if prev is not None:
-                if temp < prev and due is not None:
-                    self.handle.deleteTimer(due)
+                if temp < prev:
                     due = None
-                elif temp >= prev and due is None:
+                elif due is None:
                     due = now + self.timer_ms
-                    self.handle.registerTimer(due)
             prev = temp
+        if due != pending:
+            if pending is not None:
+                self.handle.deleteTimer(pending)
+            if due is not None:
+                self.handle.registerTimer(due)
         self.state.update((prev, due))
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:

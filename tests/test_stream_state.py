@@ -2,7 +2,9 @@
 
 import os
 import random
+from unittest.mock import Mock, call
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from seqflow.sources import tables as t
 from seqflow.streaming import jobs, sinks, spend
 from seqflow.streaming.merged import MergedState, live_versions
 from seqflow.streaming.replays import RANGE, SeenNumbers
-from seqflow.streaming.stateful import in_order
+from seqflow.streaming.stateful import LiveSustainedRise, in_order
 
 
 def test_few_folders_hold_the_state_at_any_age():
@@ -96,3 +98,16 @@ def test_busy_keys_are_sorted_in_stretches():
     assert [n for _, n in held] == list(range(1000))
     assert list(in_order(iter(rows[:5]), place=1, most=64)) == sorted(rows[:5], key=lambda r: r[1])
     assert list(in_order(iter([]))) == []
+
+
+def test_live_timer_is_set_once_for_a_micro_batch():
+    # Temperatures made up for the test: they rise and fall many times, and rise at the end.
+    rows = pd.DataFrame({"seq": range(100), "temperature": [float(i % 2) for i in range(100)]})
+    clock, state = Mock(), Mock()
+    clock.getCurrentProcessingTimeInMs.return_value = 1000
+    state.exists.return_value, state.get.return_value = True, (5.0, 1200)
+    rise = LiveSustainedRise(500)
+    rise.handle, rise.state = Mock(), state
+    assert list(rise.handleInputRows(("a",), iter([rows[50:], rows[:50]]), clock)) == []
+    assert rise.handle.mock_calls == [call.deleteTimer(1200), call.registerTimer(1500)]
+    state.update.assert_called_once_with((1.0, 1500))
