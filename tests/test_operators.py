@@ -256,4 +256,5 @@ def test_runs_too_short_for_a_timer_leave_no_marks(spark):
 
 def test_copies_of_readings_are_collapsed_after_they_meet(spark):
     plan = t.valid_readings(t.read_table(spark, os.path.join(data_dir(), "sf0.001"), t.READINGS))._jdf.queryExecution().sparkPlan().toString()
-    assert "partial_first" not in plan
+    collapsed, dealt_out, scanned = plan.partition("Exchange")
+    assert "Aggregate" in collapsed and dealt_out and "Aggregate" not in scanned
