@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from conftest import assert_same_rows, data_dir, write_tables
-from seqflow.operators.alerts import readings_with_runs, run_marks
+from seqflow.operators.alerts import readings_with_runs, rise_marks, run_marks
 from seqflow.operators.custom import rolling_fold, two_input_process, window_apply
 from seqflow.operators.ordered import Blocking, Prefix, fit_blocks, ordered_prefix
 from seqflow.plans import alerts, control, custom, ingest, lateness, rolling, windows
@@ -254,6 +254,13 @@ def test_runs_too_short_for_a_timer_leave_no_marks(spark):
     assert [(m.run.seq, m.clock, m.end_ms) for m in marks] == [(995, 9960, None)]
 
 
+def test_sensors_that_fit_a_block_take_two_windows(spark):
+    log = spark.range(1000).selectExpr("struct(id AS seq) AS at", "id AS position", "'a' AS sensor_id", "double(id % 5) AS v", "id * 10 AS clock")
+    marks = rise_marks(log.union(log.limit(9)), 500, None, True, Blocking())
+    assert [(m.run.seq, m.clock, m.end_ms) for m in marks.collect()] == [(995, 9960, None)]
+    assert marks._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 2
+
+
 def test_copies_of_readings_are_collapsed_after_they_meet(spark):
     plan = t.valid_readings(t.read_table(spark, os.path.join(data_dir(), "sf0.001"), t.READINGS))._jdf.queryExecution().sparkPlan().toString()
     collapsed, dealt_out, scanned = plan.partition("Exchange")
