@@ -13,7 +13,7 @@ from conftest import assert_same_rows, data_dir, write_tables
 from seqflow.operators.alerts import readings_with_runs, rise_marks, run_marks
 from seqflow.operators.custom import rolling_fold, two_input_process, window_apply
 from seqflow.operators.ordered import Blocking, Prefix, fit_blocks, ordered_prefix
-from seqflow.plans import alerts, control, custom, ingest, lateness, rolling, windows
+from seqflow.plans import alerts, control, custom, ingest, lateness, rolling, transforms, windows
 from seqflow.sources import tables as t
 from seqflow.sources.sinks import UpsertTable
 
@@ -265,3 +265,12 @@ def test_copies_of_readings_are_collapsed_after_they_meet(spark):
     plan = t.valid_readings(t.read_table(spark, os.path.join(data_dir(), "sf0.001"), t.READINGS))._jdf.queryExecution().sparkPlan().toString()
     collapsed, dealt_out, scanned = plan.partition("Exchange")
     assert "Aggregate" in collapsed and dealt_out and "Aggregate" not in scanned
+
+
+def test_freezing_alarms_collapse_copies_of_cold_readings_only(spark, scratch, capsys):
+    rows = [(1, "a", 1, 1, 20.0), (1, "a", 1, 1, 20.0), (2, "a", 2, 2, 40.0), (3, None, 3, 3, 10.0), (4, "b", 4, 4, 32.0)]
+    root = write_tables(spark, scratch, sensor_readings=rows)
+    alarms = transforms.freezing_alarm_rows(spark, root)
+    assert [(r.seq, r.sensor_id) for r in alarms.collect()] == [(1, "a")]
+    alarms.explain()
+    assert "LessThan(temperature,32.0)" in capsys.readouterr().out  # left out as the log is read
