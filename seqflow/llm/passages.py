@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from seqflow.llm.repeats import STRETCHES, covered, rows_of, settle, stretches, with_spans, with_stretches
 from seqflow.llm.text import PrefixHashes, mix, pieces, words
+from seqflow.session import store
 
 WINDOW = 35
 #: The most words that a symbol may stand for after each round.
@@ -129,7 +130,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = WINDOW, key: str = "do
     rows = rows_of(docs, key, text)
     settled = settle(rows.mapInArrow(_find(size), STRETCHES), keep_first=False)
     windows = with_stretches(rows, settled.open, ["at", "n"]).mapInArrow(_windows(size), "doc long, twin long, at int, window long")
-    windows = windows.checkpoint()
+    windows = store(windows)
     again = windows.groupBy("window").count().filter("count > 1").select("window")
     single = windows.join(again, "window").select("doc", "twin", "at", F.lit(1).alias("n"))
     left = with_spans(rows, settled.repeated.unionByName(single), size)

@@ -14,15 +14,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seqflow.llm.text import PrefixHashes, mix
+from seqflow.session import store
 
 ROW = ["doc", "twin"]
 PLACE = "doc long, twin long, at int, n int, anchor int"
 STRETCHES = f"{PLACE}, whole long, core long"
-BROADCAST_PLACES = 500_000
 
 
 def rows_of(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -78,20 +78,25 @@ class Settled(NamedTuple):
 
 def settle(found: DataFrame, keep_first: bool) -> Settled:
     """Match stretches by fingerprint. With ``keep_first``, the first occurrence
-    in the order of rows and places is no repeat."""
-    shared = found.groupBy("core").count().filter("count > 1").select("core")
-    live = found.join(shared, "core").checkpoint()
-    place = F.struct("doc", "twin", "at", "n", "anchor")
-    kinds = live.groupBy("whole", "core").agg(F.min(place).alias("first"), F.count("*").alias("count")).checkpoint()
-    copied = live.join(kinds.filter("count > 1").select("whole", "core", "first"), ["whole", "core"])
-    repeated = copied.filter(place != F.col("first")) if keep_first else copied
-    several = kinds.groupBy("core").agg(F.count("*").alias("kinds")).filter("kinds > 1").select("core")
-    return Settled(repeated.select("doc", "twin", "at", "n"), kinds.join(several, "core").select("core", "first.*").checkpoint())
+    in the order of rows and places is no repeat.
+
+    Stretches are dealt out once, by core; most share theirs with no other and are
+    dropped there."""
+    core, kind = Window.partitionBy("core"), Window.partitionBy("core", "whole")
+    place = ["doc", "twin", "at", "n", "anchor"]
+    live = (found.repartition("core")
+            .select("*", F.count("*").over(core).alias("sharing"), (F.min("whole").over(core) != F.max("whole").over(core)).alias("differ"))
+            .filter("sharing > 1"))
+    in_order = kind.orderBy(*place)
+    repeated = F.rank().over(in_order) > 1 if keep_first else F.count("*").over(kind) > 1
+    marked = live.select("core", *place, repeated.alias("repeated"), (F.col("differ") & (F.row_number().over(in_order) == 1)).alias("open"))
+    marked = store(marked.filter("repeated OR open"))
+    return Settled(marked.filter("repeated").select("doc", "twin", "at", "n"), marked.filter("open").select("core", *place))
 
 
 def with_stretches(rows: DataFrame, places: DataFrame, columns: list[str]) -> DataFrame:
     """Each text with the list ``places`` of its open stretches; texts without any are left out."""
-    by_row = places.groupBy(*ROW).agg(F.collect_list(F.struct(*columns)).alias("places")).checkpoint()
+    by_row = store(places.groupBy(*ROW).agg(F.collect_list(F.struct(*columns)).alias("places")))
     return _joined(rows, by_row, "inner")
 
 
@@ -112,14 +117,14 @@ def with_spans(rows: DataFrame, places: DataFrame, size: int) -> DataFrame:
                 [batch.column(0), batch.column(1), pa.array(spans, pa.list_(pa.struct({"at": pa.int32(), "end": pa.int32()})))], [*ROW, "places"])
 
     by_row = places.groupBy(*ROW).agg(F.collect_list(F.struct("at", "n")).alias("places"))
-    by_row = by_row.mapInArrow(merge, "doc long, twin long, places array<struct<at:int,end:int>>").checkpoint()
+    by_row = store(by_row.mapInArrow(merge, "doc long, twin long, places array<struct<at:int,end:int>>"))
     return _joined(rows, by_row, "left")
 
 
 def _joined(rows: DataFrame, by_row: DataFrame, how: str) -> DataFrame:
-    size = by_row.agg(F.sum(F.size("places"))).first()[0] or 0
-    joined = rows.join(F.broadcast(by_row) if size <= BROADCAST_PLACES else by_row, ROW, how)
-    return joined.select(*ROW, "text", "places")
+    """Places can be as many as the corpus is large, so they are never sent to every task:
+    any corpus is joined in the same way, and the disk that takes is in proportion to it."""
+    return rows.join(by_row.hint("merge"), ROW, how).select(*ROW, "text", "places")
 
 
 def covered(n: int, spans: list[dict] | None) -> np.ndarray:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from seqflow.llm.repeats import STRETCHES, covered, rows_of, settle, stretches, with_spans, with_stretches
 from seqflow.llm.text import PrefixHashes, byte_hashes, mix, pieces
+from seqflow.session import store
 
 SIZE = 100
 GRAM = 32
@@ -204,8 +205,8 @@ def remove_repeated_strings(docs: DataFrame, size: int = SIZE, key: str = "doc_i
     rows = rows_of(docs, key, text)
     settled = settle(rows.mapInArrow(_find(size), STRETCHES), keep_first=True)
     contexts = with_stretches(rows, settled.open, ["core", "at", "n", "anchor"]).mapInArrow(_cut(size), CONTEXTS)
-    contexts = contexts.distinct()  # repeated rows are one document
-    single = contexts.repartition("core").sortWithinPartitions("core", "doc", "twin", "at").mapInArrow(_sort(size), "doc long, twin long, at int, n int").checkpoint()
+    contexts = contexts.repartition("core").distinct()  # repeated rows are one document
+    single = store(contexts.sortWithinPartitions("core", "doc", "twin", "at").mapInArrow(_sort(size), "doc long, twin long, at int, n int"))
     left = with_spans(rows, settled.repeated.unionByName(single), size)
     out = left.mapInArrow(_remove, "key long, n_bytes long, n_removed long, n_spans long, kept binary")
     return out.withColumn("key", F.when(F.col("key") != -1 << 62, F.col("key"))).withColumnRenamed("key", key)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: UTC so epoch-ms <-> timestamp conversions never
 # depend on the host zone, and adaptive execution so joins of small carry or
@@ -68,6 +69,26 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+REMOVE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def store(df: DataFrame) -> DataFrame:
+    """Write a large intermediate to the shared folder and read it back.
+
+    Like :func:`materialize`, but for rows that grow with the corpus: they are written
+    as compressed columns, and the shuffle files that led to them are removed at once,
+    so a job of several steps needs the disk of its largest step, not of all together."""
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/intermediates/{uuid.uuid4().hex}"
+    before = spark.conf.get(REMOVE_SHUFFLE_FILES, "false")
+    spark.conf.set(REMOVE_SHUFFLE_FILES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(REMOVE_SHUFFLE_FILES, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever file system holds it."""
     jvm = spark.sparkContext._jvm

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from seqflow.llm import (bpe, decontaminate, language, minhash, passages, range_coder, sanitise, sharding, suffixes,
+from seqflow.llm import (bpe, decontaminate, language, minhash, passages, range_coder, repeats, sanitise, sharding, suffixes,
                          text, token_files, vectors)
 from seqflow.llm.components import connected_components
 
@@ -317,3 +317,20 @@ def test_text_pieces_cover_all_rows():
     import pyarrow as pa
     column = pa.array(["ab c", None, "", " d", "e"] * 10)
     assert sum(p.n_texts for p in text.pieces(column, 7)) == 50
+
+
+def test_stretches_are_cut_once(spark):
+    found = spark.sparkContext.accumulator(0)
+    # core, whole and place of made-up stretches: a pair of copies, two kinds that share a core, a single one.
+    places = [(1, 0, 0, 5, 2, 7, 70), (2, 0, 9, 5, 2, 7, 70), (3, 0, 4, 6, 2, 8, 71), (4, 0, 4, 6, 2, 9, 71), (5, 0, 1, 1, 0, 10, 72)]
+
+    def seen(batches):
+        for batch in batches:
+            found.add(len(batch))
+            yield batch
+
+    stretches = spark.createDataFrame(places, repeats.STRETCHES).mapInArrow(seen, repeats.STRETCHES)
+    settled = repeats.settle(stretches, keep_first=True)
+    assert [tuple(r) for r in settled.repeated.collect()] == [(2, 0, 9, 5)]
+    assert sorted(tuple(r)[:2] for r in settled.open.collect()) == [(71, 3), (71, 4)]
+    assert found.value == len(places)
