@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain, repeat
 
 import ahocorasick
 import numpy as np
@@ -36,7 +37,7 @@ SPACE, LETTER, NUMBER, OTHER = range(4)
 ENDINGS = ["s", "t", "re", "ve", "m", "ll", "d"]
 
 
-def _byte_alphabet() -> dict[str, int]:
+def byte_alphabet() -> dict[str, int]:
     """Byte-level vocabularies write each byte as one printable character:
     printable Latin-1 as itself, the others from U+0100 on, in byte order."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -46,7 +47,7 @@ def _byte_alphabet() -> dict[str, int]:
 
 def spellings(spec: dict) -> dict[int, bytes]:
     """Bytes of every token of a tokenizer file, special ones included."""
-    alphabet = _byte_alphabet()
+    alphabet = byte_alphabet()
     words = {i: bytes(alphabet[c] for c in token) for token, i in spec["model"]["vocab"].items()}
     return words | {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
 
@@ -172,7 +173,7 @@ class Encoder:
     """Texts to token ids. Each distinct piece is encoded once, and its ids are kept
     until the known pieces take ``CACHE_BYTES``."""
 
-    def __init__(self, special: dict[str, int], encode_pieces: Callable[[list[str]], list[list[int]]]):
+    def __init__(self, special: dict[str, int], encode_pieces: Callable[[list[bytes]], list[list[int]]]):
         self.encode_pieces = encode_pieces
         self.special = special
         longest_first = sorted(special, key=len, reverse=True)
@@ -186,17 +187,18 @@ class Encoder:
         self.ends = np.zeros(1 << 16, np.int64)  # of piece i: ids[ends[i]:ends[i + 1]]
 
     def _learn(self, pieces: list[bytes]) -> None:
-        for piece, ids in zip(pieces, self.encode_pieces([piece.decode() for piece in pieces]), strict=True):
-            n = len(self.known)
-            end = self.ends[n] + len(ids)
-            if n + 2 > len(self.ends):
-                self.ends = np.resize(self.ends, 2 * len(self.ends))
-            while end > len(self.ids):
-                self.ids = np.resize(self.ids, 2 * len(self.ids))
-            self.ids[self.ends[n]:end] = ids
-            self.ends[n + 1] = end
-            self.known[piece] = n
-            self.known_bytes += ENTRY_BYTES + len(piece) + 4 * len(ids)
+        encoded = self.encode_pieces(pieces)
+        n, end = len(self.known), self.ends[len(self.known)]
+        ends = end + np.cumsum(np.fromiter(map(len, encoded), np.int64, len(encoded)))
+        added = int(ends[-1] - end)
+        while n + len(pieces) + 1 > len(self.ends):
+            self.ends = np.resize(self.ends, 2 * len(self.ends))
+        while end + added > len(self.ids):
+            self.ids = np.resize(self.ids, 2 * len(self.ids))
+        self.ids[end:end + added] = np.fromiter(chain.from_iterable(encoded), np.uint32, added)
+        self.ends[n + 1:n + 1 + len(pieces)] = ends
+        self.known.update(zip(pieces, range(n, n + len(pieces)), strict=True))
+        self.known_bytes += ENTRY_BYTES * len(pieces) + sum(map(len, pieces)) + 4 * added
 
     def _plain(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of texts without special tokens, and where each text's begin."""
@@ -212,9 +214,13 @@ class Encoder:
         pieces = pieces.dictionary_encode()
         if self.known_bytes > CACHE_BYTES:
             self._forget()
-        distinct = pieces.dictionary.to_pylist()
-        self._learn([piece for piece in distinct if piece not in self.known])
-        entry = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[pieces.indices.to_numpy()]
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
+        entry = np.fromiter(map(self.known.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(entry < 0)
+        if len(new):
+            entry[new] = np.arange(len(self.known), len(self.known) + len(new))
+            self._learn(distinct[new].tolist())
+        entry = entry[pieces.indices.to_numpy()]
         size = self.ends[entry + 1] - self.ends[entry]
         done = np.concatenate([[0], np.cumsum(size)])
         ids = self.ids[np.arange(done[-1]) + np.repeat(self.ends[entry] - done[:-1], size)]
@@ -283,7 +289,7 @@ class Decoder:
 @lru_cache(1)
 def _encoder(tokenizer_json: str) -> Encoder:
     vocabulary = Vocabulary(tokenizer_json)
-    return Encoder(vocabulary.special, lambda pieces: [vocabulary.encode_piece(piece) for piece in pieces])
+    return Encoder(vocabulary.special, lambda pieces: [vocabulary.encode_piece(piece.decode()) for piece in pieces])
 
 
 @lru_cache(1)

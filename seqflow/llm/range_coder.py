@@ -29,72 +29,110 @@ STANDING = 8
 #: An interval can be little wider than 2 ** 32, and each part of the total needs a share of it.
 FREQUENCY_BITS = 23
 TOTAL_BITS = 30
+INDEX_BITS = 6
 _U = np.uint64
 _LOW = _U(0xFFFFFFFF)
+#: Next standing of a guess, by its standing, and ``STANDING`` more if it came true.
+_NEXT_STANDING = np.array([t >> 1 for t in range(STANDING)] + [min(t + 1, STANDING - 1) for t in range(STANDING)], np.uint32)
 
 
 class _Model:
-    """What the ids coded so far tell about the next one, for all lanes at once."""
+    """What the ids coded so far tell about the next one, for all lanes at once.
+
+    All weights and sums fit 32 bits, on which NumPy is several times as fast as on 64;
+    only what serves as an index is wider."""
 
     def __init__(self, n_ids: int, lanes: int):
         self.counts = np.ones(n_ids, np.int64)
-        self.guess1 = np.zeros(n_ids, np.int64)
-        self.guess2 = np.zeros(CONTEXTS, np.int64)
-        self.trust1 = np.zeros(n_ids, np.int64)
-        self.trust2 = np.zeros(CONTEXTS, np.int64)
+        # The guess of every context, times ``STANDING``, plus its standing.
+        self.guess1 = np.zeros(n_ids, np.uint32)
+        self.guess2 = np.zeros(CONTEXTS, np.uint32)
         # For every standing of the two guesses: times both were wrong, order 2 right, order 1 right.
         self.seen = np.full((STANDING * STANDING, 3), [1.6, 0.2, 0.2])
         self.last = np.zeros(lanes, np.int64)
         self.context = np.zeros(lanes, np.int64)
         self.step, self.refresh = 0, 0
+        self.uncounted: list[np.ndarray] = []
+
+    def _refresh(self) -> None:
+        """Count the latest ids and set the cumulative frequencies."""
+        if self.uncounted:
+            self.counts += SEEN_WEIGHT * np.bincount(np.concatenate(self.uncounted), minlength=len(self.counts))
+            self.uncounted = []
+        excess = (int(self.counts.sum()) >> FREQUENCY_BITS).bit_length()
+        self.frequency = np.maximum(self.counts >> excess, 1).astype(np.int32)
+        self.below = np.concatenate([[0], np.cumsum(self.frequency)]).astype(np.int32)
+        self.sum = int(self.below[-1])
+        self.index = None
+        self.refresh += 1 + self.step // 8
 
     def predict(self) -> None:
-        """Set the weights of the guesses and the cumulative frequencies."""
+        """Set the weights of the guesses."""
         if self.step == self.refresh:
-            excess = (int(self.counts.sum()) >> FREQUENCY_BITS).bit_length()
-            self.frequency = np.maximum(self.counts >> excess, 1)
-            self.below = np.concatenate([[0], np.cumsum(self.frequency)])
-            self.refresh += 1 + self.step // 8
-        self.first, self.second = self.guess1[self.last], self.guess2[self.context]
-        self.standing = self.trust2[self.context] * STANDING + self.trust1[self.last]
-        total = self.below[-1]
+            self._refresh()
+        self.known1, self.known2 = self.guess1[self.last], self.guess2[self.context]
+        self.first, self.second = (self.known1 // STANDING).view(np.int32), (self.known2 // STANDING).view(np.int32)
+        self.trust1, self.trust2 = self.known1 & (STANDING - 1), self.known2 & (STANDING - 1)
+        self.standing = self.trust2 * STANDING + self.trust1
         odds = np.minimum(self.seen[:, 1:] / self.seen[:, :1], 64.0)
-        weights = np.minimum((odds * total).astype(np.int64), ((1 << TOTAL_BITS) - total) // 2) + 1
-        self.weight2 = weights[self.standing, 0]
-        self.weight1 = weights[self.standing, 1] * (self.first != self.second)
-        self.total = total + self.weight1 + self.weight2
+        weights = np.minimum((odds * self.sum).astype(np.int64), ((1 << TOTAL_BITS) - self.sum) // 2) + 1
+        weight2, weight1 = weights.T.astype(np.int32)
+        standing = self.standing.astype(np.int64)
+        self.weight2 = weight2[standing]
+        self.weight1 = weight1[standing] * (self.first != self.second)
+        self.total = self.weight1 + self.weight2 + self.sum
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and width of the ids in the mixed distribution."""
-        start = self.below[ids] + self.weight1 * (self.first < ids) + self.weight2 * (self.second < ids)
-        width = self.frequency[ids] + self.weight1 * (self.first == ids) + self.weight2 * (self.second == ids)
+        narrow = ids.astype(np.int32)
+        self.right1, self.right2 = self.first == narrow, self.second == narrow
+        start = self.below[ids] + self.weight1 * (self.first < narrow) + self.weight2 * (self.second < narrow)
+        width = self.frequency[ids] + self.weight1 * self.right1 + self.weight2 * self.right2
         return start, width
 
     def find(self, value: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold the values."""
-        start1 = self.below[self.first] + self.weight2 * (self.second < self.first)
-        start2 = self.below[self.second] + self.weight1 * (self.first < self.second)
-        end1 = start1 + self.frequency[self.first] + self.weight1
-        end2 = start2 + self.frequency[self.second] + self.weight2
+        first, second = self.first.astype(np.int64), self.second.astype(np.int64)
+        start1 = self.below[first] + self.weight2 * (self.second < self.first)
+        start2 = self.below[second] + self.weight1 * (self.first < self.second)
+        past1 = value >= start1 + self.frequency[first] + self.weight1
+        past2 = value >= start2 + self.frequency[second] + self.weight2
+        in2 = (value >= start2) & ~past2
+        ids = (self.first + (self.second - self.first) * in2).astype(np.int64)
+        other = np.flatnonzero(((value < start1) | past1) & ~in2)
         # Take out the guesses' weights below the value; what is left is order 0.
-        rest = value - self.weight1 * (value >= end1) - self.weight2 * (value >= end2)
-        ids = np.where((value >= start2) & (value < end2), self.second, self.first)
-        other = np.flatnonzero(((value < start1) | (value >= end1)) & ((value < start2) | (value >= end2)))
-        ids[other] = np.searchsorted(self.below, rest[other], "right") - 1
+        rest = value - self.weight1 * past1 - self.weight2 * past2
+        ids[other] = self._find_by_frequency(rest[other])
+        return ids
+
+    def _find_by_frequency(self, value: np.ndarray) -> np.ndarray:
+        """The ids whose order-0 intervals hold the values: a table gives the id at the
+        last multiple of ``2 ** INDEX_BITS``, halving steps lead on from there."""
+        if self.index is None:
+            at = np.bincount((self.below[:-1] + (1 << INDEX_BITS) - 1) >> INDEX_BITS, minlength=(self.sum >> INDEX_BITS) + 2)
+            self.index = (np.cumsum(at) - 1).astype(np.int32)
+            self.stride = 1 << int(at.max()).bit_length() - 1
+            self.starts = np.append(self.below[:-1], np.full(2 * self.stride, self.sum, np.int32))
+        ids, stride = self.index[(value >> INDEX_BITS).astype(np.int64)], self.stride
+        while stride:
+            ids += np.int32(stride) * (self.starts[(ids + stride).astype(np.int64)] <= value)
+            stride >>= 1
         return ids
 
     def learn(self, ids: np.ndarray) -> None:
-        right2, right1 = self.second == ids, (self.first == ids) & (self.first != self.second)
-        self.seen += np.bincount(self.standing * 3 + np.where(right2, 1, np.where(right1, 2, 0)),
-                                 minlength=self.seen.size).reshape(-1, 3)
-        np.add.at(self.counts, ids, SEEN_WEIGHT)
-        for guess, trust, at, right in (
-                (self.guess1, self.trust1, self.last, self.first == ids), (self.guess2, self.trust2, self.context, right2)):
-            known = trust[at]
+        """Take in the ids for which :meth:`interval` was asked last."""
+        only1 = self.right1 > self.right2
+        self.seen += np.bincount((self.standing * 3 + self.right2 + only1 + only1).astype(np.int64), minlength=self.seen.size).reshape(-1, 3)
+        self.uncounted.append(ids)
+        narrow = ids.astype(np.uint32)
+        for guess, at, known, trust, right in ((self.guess1, self.last, self.known1, self.trust1, self.right1),
+                                               (self.guess2, self.context, self.known2, self.trust2, self.right2)):
+            new = narrow * STANDING
+            new += (known - trust - new) * (right | (trust > 1))
             # Of lanes with the same context, the last one counts: the same on both sides.
-            guess[at] = np.where(right | (known > 1), guess[at], ids)
-            trust[at] = np.where(right, np.minimum(known + 1, STANDING - 1), known >> 1)
-        self.context = (self.last * 40_503 + ids * 2_654_435_761 >> 7) & (CONTEXTS - 1)
+            guess[at] = new + _NEXT_STANDING[(trust + right * np.uint32(STANDING)).astype(np.int64)]
+        # Of the sum, bits 7 to 24 count.
+        self.context = ((self.last.astype(np.uint32) * 40_503 + narrow * 2_654_435_761 >> 7) & (CONTEXTS - 1)).astype(np.int64)
         self.last = ids
         self.step += 1
 
@@ -163,8 +201,8 @@ def decompress(block: bytes) -> np.ndarray:
     for step in range(steps):
         model.predict()
         unit = width // model.total.astype(_U)
-        value = np.minimum(offset // unit, model.total.astype(_U) - _U(1)).astype(np.int64)
-        ids = np.clip(model.find(value), 0, n_ids - 1)
+        value = np.minimum(offset // unit, model.total.astype(_U) - _U(1)).astype(np.int32)
+        ids = model.find(value)
         start, size = model.interval(ids)
         offset -= unit * start.astype(_U)
         width = unit * size.astype(_U)

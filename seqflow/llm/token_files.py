@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from seqflow.llm.bpe import Encoder
+from seqflow.llm.bpe import Encoder, byte_alphabet
 from seqflow.llm.range_coder import compress, decompress
 
 BLOCK_IDS = 1 << 21
@@ -36,7 +37,15 @@ def _library_encoder(tokenizer_json: str) -> tuple[Encoder, int]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
-    encode = lambda pieces: [e.ids for e in tokenizer.encode_batch(pieces, add_special_tokens=False)]
+    model, alphabet = tokenizer.model, {byte: char for char, byte in byte_alphabet().items()}
+
+    def encode(pieces: list[bytes]) -> list[list[int]]:
+        # The texts are cut already, so the library's model takes the pieces as they are,
+        # in the letters of the vocabulary.
+        letters = b"".join(pieces).decode("latin-1").translate(alphabet)
+        ends = list(accumulate(map(len, pieces), initial=0))
+        return [[token.id for token in model.tokenize(letters[a:b])] for a, b in pairwise(ends)]
+
     return Encoder(special, encode), tokenizer.get_vocab_size()
 
 

@@ -105,6 +105,27 @@ def test_range_coder_round_trips_long_repetitive_blocks():
     assert (range_coder.decompress(range_coder.compress(ids, 50_000)) == ids).all()
 
 
+def test_range_coder_finds_ids_by_their_frequency():
+    rng = np.random.default_rng(5)
+    model = range_coder._Model(3_000, 64)
+    for weights in (np.ones(3_000), rng.integers(1, 9, 3_000), rng.pareto(0.3, 3_000).clip(1, 1 << 30)):
+        model.counts, model.refresh = weights.astype(np.int64), 0
+        model.predict()
+        values = np.append(rng.integers(0, model.sum, 5_000), [0, model.sum - 1]).astype(np.int32)
+        assert (model._find_by_frequency(values) == np.searchsorted(model.below, values, "right") - 1).all()
+
+
+def test_token_files_spell_pieces_as_the_library_does():
+    with open(FILE, encoding="utf-8") as file:
+        encoder, _ = token_files._library_encoder(file.read())
+    library, rng = Tokenizer.from_file(FILE), random.Random(3)
+    # Characters of one to four bytes in UTF-8, made up for the test.
+    odd = ["".join(chr(rng.choice([rng.randrange(1, 0x250), rng.randrange(0x3000, 0xD000), rng.randrange(0x1F300, 0x1F700)]))
+                   for _ in range(rng.randint(0, 40))) for _ in range(300)]
+    ids, bounds = encoder(odd)
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [library.encode(t, add_special_tokens=False).ids for t in odd]
+
+
 @pytest.mark.parametrize("block_ids", [token_files.BLOCK_IDS, 40])
 def test_token_files_hold_documents_in_order(spark, docs, texts, scratch, block_ids):
     token_files.write_token_files(docs, f"{scratch}/tokens", bpe.share_tokenizer(spark, FILE), 2, block_ids=block_ids)
