@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from seqflow.functions.columns import window_end_ms
 from seqflow.operators.alerts import sustained_rise_alerts
-from seqflow.operators.ordered import DEFAULT_BLOCKING, Blocking, Prefix, fit_blocks, ordered_prefix
+from seqflow.operators.ordered import DEFAULT_BLOCKING, KEY, Blocking, Blocks, Prefix, fit_blocks, keys_to_cut, ordered_prefix
 from seqflow.plans import inputs
 from seqflow.plans.alerts import RISE_TIMER_MS, RISING_TEMPERATURE_ALERTS_SQL
 from seqflow.plans.sql_common import VALID_READINGS, window_end
@@ -35,8 +35,12 @@ def _stretches(raw: DataFrame, goes_on: Callable[[Column, Column], Column], bloc
     """Valid readings with ``before``, the sensor's previous one, and ``first``, the
     one that began their stretch. ``goes_on`` says of the temperature before and the
     present one whether a stretch continues."""
-    blocking = replace(blocking, fitted=fit_blocks(raw.select("seq"), "seq", blocking))
     rows = t.valid_reading_rows(raw).select("seq", "sensor_id", "ts_ms", "recv_ms", "temperature")
+    return _stretches_by_block(rows, goes_on, replace(blocking, fitted=fit_blocks(raw.select("seq"), "seq", blocking)))
+
+
+def _stretches_by_block(rows: DataFrame, goes_on: Callable[[Column, Column], Column], blocking: Blocking) -> DataFrame:
+    """As :func:`_stretches`, for valid readings whose blocks are fitted."""
     reading = F.struct("seq", "recv_ms", "temperature")
     rows = ordered_prefix(rows, "seq", [Prefix("before", "max", reading, inclusive=False)], ["sensor_id"],
                           dedup=True, keep_blocks=True, blocking=blocking)
@@ -126,15 +130,60 @@ def sustained_rises(spark: SparkSession, root: str, timer_ms: int = RISE_TIMER_M
     where it began and ended, its readings and its alerts. A stuck sensor shows as a long
     stretch that ends at the temperature with which it began."""
     raw = inputs.raw_readings(spark, root)
-    rows = _stretches(raw, lambda before, now: now >= before, blocking)
-    alerts = sustained_rise_alerts(t.valid_reading_rows(raw).select("seq", "sensor_id", "temperature", "recv_ms"),
-                                   timer_ms=timer_ms, stats=raw.select("seq"), dedup=True, blocking=blocking)
-    # A timer that fired was set at its time less the delay. Of several stretches with a
-    # reading at that time, all but the last had theirs cancelled by the drop that ended them.
+    readings = t.valid_reading_rows(raw).select("seq", "sensor_id", "temperature", "recv_ms")
+    blocks = fit_blocks(raw.select("seq"), "seq", blocking)
+    blocking = replace(blocking, fitted=blocks)
+    busy = keys_to_cut(readings, ["sensor_id"], blocks, blocking) if blocking.hot_keys_only else None
+    if busy is None and (blocking.hot_keys_only or not blocks.starts):
+        blocking = replace(blocking, fitted=Blocks(blocks.rows))
+    alerts = sustained_rise_alerts(readings, timer_ms=timer_ms, dedup=True, busy=busy, blocking=blocking)
+    # A timer that fired was set at its time less the delay.
+    alerts = alerts.select("sensor_id", (F.col("fire_ms") - timer_ms).alias("set_ms"))
+    if not blocking.fitted.starts:
+        return _rises_of_whole_sensors(readings, alerts)
+    if busy is None:
+        return _rises_by_block(readings, alerts, blocking)
+    of = lambda rows, how: rows.withColumn(KEY, F.struct("sensor_id")).join(F.broadcast(busy), KEY, how).drop(KEY)
+    return (_rises_by_block(of(readings, "left_semi"), of(alerts, "left_semi"), blocking)
+            .unionByName(_rises_of_whole_sensors(of(readings, "left_anti"), of(alerts, "left_anti"))))
+
+
+def _rises_of_whole_sensors(readings: DataFrame, alerts: DataFrame) -> DataFrame:
+    """The rises of sensors whose readings one task can sort. The last reading of a rise
+    tells all about it, so that no readings are grouped or joined."""
+    # Ids often begin alike; by their hashes first, sorting seldom compares them.
+    sensor = [F.xxhash64("sensor_id").alias("id_hash"), F.col("sensor_id")]
+    by_sensor = Window.partitionBy("id_hash", "sensor_id")
+    in_order = by_sensor.orderBy("seq")
+    rows = readings.select(*sensor, "seq", "recv_ms", "temperature").withColumn("before", F.lag(F.struct("seq", "temperature")).over(in_order))
+    rows = rows.filter(F.col("before").isNull() | (F.col("before.seq") != F.col("seq")))
+    rows = rows.select("id_hash", "sensor_id", "seq", "recv_ms", "temperature",
+                       F.coalesce(F.col("temperature") < F.col("before.temperature"), F.lit(True)).alias("begins"),
+                       F.row_number().over(in_order).cast("long").alias("n"), F.lead(F.struct("recv_ms", "temperature")).over(in_order).alias("next"))
+    first = F.when(F.col("begins"), F.struct("seq", "recv_ms", "temperature", "n", F.col("next.recv_ms").alias("rose_ms")))
+    rows = rows.withColumn("first", F.last(first, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    ends = ~F.col("begins") & F.coalesce(F.col("next.temperature") < F.col("temperature"), F.lit(True))
+    rises = rows.filter(ends).select(
+        "id_hash", "sensor_id", F.col("first.rose_ms").alias("set_ms"), F.col("first.seq").alias("start_seq"), F.col("first.recv_ms").alias("start_ms"),
+        F.col("recv_ms").alias("end_ms"), (F.col("n") - F.col("first.n") + 1).alias("readings"),
+        F.col("first.temperature").alias("first_temperature"), F.col("temperature").alias("last_temperature"))
+    # Latest first, a rise comes after its own alerts and those of all later rises.
+    latest_first = by_sensor.orderBy(F.desc("set_ms"), F.desc_nulls_first("start_seq"))
+    both = rises.unionByName(alerts.select(*sensor, "set_ms"), allowMissingColumns=True)
+    since = F.count(F.when(F.col("start_seq").isNull(), 1)).over(latest_first.rowsBetween(Window.unboundedPreceding, 0))
+    rises = both.withColumn("since", since).filter("start_seq IS NOT NULL")
+    rises = rises.withColumn("alerts", F.col("since") - F.lag("since", 1, 0).over(latest_first))
+    return rises.filter("alerts > 0").select("start_seq", "sensor_id", "start_ms", "end_ms", "readings", "alerts", "first_temperature", "last_temperature")
+
+
+def _rises_by_block(readings: DataFrame, alerts: DataFrame, blocking: Blocking) -> DataFrame:
+    """The rises of sensors with more readings than one task can sort."""
+    rows = _stretches_by_block(readings, lambda before, now: now >= before, blocking)
+    # Of several stretches with a reading at the time a timer was set, all but the last
+    # had theirs cancelled by the drop that ended them.
     set_by = (rows.filter(F.col("seq") > F.col("first.seq")).groupBy("sensor_id", F.col("recv_ms").alias("set_ms"))
               .agg(F.max("first.seq").alias("start_seq")))
-    raised = (alerts.select("sensor_id", (F.col("fire_ms") - timer_ms).alias("set_ms")).join(set_by, ["sensor_id", "set_ms"])
-              .groupBy("start_seq").agg(F.count(F.lit(1)).alias("alerts")))
+    raised = alerts.join(set_by, ["sensor_id", "set_ms"]).groupBy("start_seq").agg(F.count(F.lit(1)).alias("alerts"))
     rises = rows.groupBy("sensor_id", "first").agg(F.count(F.lit(1)).alias("readings"), F.max(F.struct("seq", "recv_ms", "temperature")).alias("last"))
     return rises.withColumn("start_seq", F.col("first.seq")).join(raised, "start_seq").select(
         "start_seq", "sensor_id", F.col("first.recv_ms").alias("start_ms"), F.col("last.recv_ms").alias("end_ms"), "readings", "alerts",

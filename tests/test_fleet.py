@@ -1,5 +1,8 @@
 """The fleet reports on small invented logs, whole and cut into blocks."""
 
+import random
+from collections import Counter
+
 import pytest
 
 from conftest import assert_same_rows, duck, write_tables
@@ -34,6 +37,20 @@ def test_reports_of_a_small_log(spark, log, blocking):
     assert [m[3] for m in minutes] == pytest.approx([both, both, (42 + 120 + 20 - 96) / 3 * 5 / 9, float("inf")])
 
 
+@pytest.mark.parametrize("rows_per_block", [10_000, 300, 100, 10])
+def test_rises_of_sensors_that_fit_a_block_take_no_join(spark, tmp_path, rows_per_block):
+    """Made-up sensors of 20 to 220 readings with equal times, equal temperatures and copies."""
+    rng, ms, rows = random.Random(4), 0, []
+    for seq in range(600):
+        ms += rng.choice([0, 0, 50, 120, 300])
+        rows.append({"seq": seq, "sensor_id": rng.choice("aaaaaabbbccd"), "ts_ms": ms, "recv_ms": ms, "temperature": float(rng.randint(60, 64) + seq // 100)})
+    root = write_tables(spark, str(tmp_path), sensor_readings=rows + rows[::9])
+    rises = fleet.sustained_rises(spark, root, blocking=Blocking(rows_per_block=rows_per_block))
+    assert_same_rows(rises.toPandas(), duck(root, fleet.SUSTAINED_RISES_SQL))
+    busiest = max(Counter(r["sensor_id"] for r in rows + rows[::9]).values())
+    assert ("Join" in rises._jdf.queryExecution().optimizedPlan().toString()) == (busiest > rows_per_block)
+
+
 def test_reports_of_an_empty_log(spark, tmp_path):
     root = str(tmp_path)
     spark.createDataFrame([], "seq long, sensor_id string, ts_ms long, recv_ms long, temperature double").write.parquet(f"{root}/sensor_readings.parquet")
