@@ -113,10 +113,14 @@ class _Model:
             self.index = (np.cumsum(at) - 1).astype(np.int32)
             self.stride = 1 << int(at.max()).bit_length() - 1
             self.starts = np.append(self.below[:-1], np.full(2 * self.stride, self.sum, np.int32))
-        ids, stride = self.index[(value >> INDEX_BITS).astype(np.int64)], self.stride
+        ids = self.index[(value >> INDEX_BITS).astype(np.int64)]
+        # Frequent ids begin before that multiple; only rare ones are looked for.
+        rare = np.flatnonzero(self.starts[ids.astype(np.int64) + 1] <= value)
+        value, found, stride = value[rare], ids[rare], self.stride
         while stride:
-            ids += np.int32(stride) * (self.starts[(ids + stride).astype(np.int64)] <= value)
+            found += np.int32(stride) * (self.starts[(found + stride).astype(np.int64)] <= value)
             stride >>= 1
+        ids[rare] = found
         return ids
 
     def learn(self, ids: np.ndarray) -> None:
@@ -149,15 +153,15 @@ def compress(ids: np.ndarray, n_ids: int) -> bytes:
     if len(ids) and int(ids.max()) >= n_ids:
         raise ValueError(f"id {int(ids.max())} is not below {n_ids}")
     lanes, steps = _shape(len(ids))
-    grid = np.zeros(lanes * steps, np.int64)
+    grid = np.zeros(lanes * steps, np.uint32)
     grid[:len(ids)] = ids
-    grid = np.ascontiguousarray(grid.reshape(lanes, steps).T)
     model = _Model(n_ids, lanes)
     words = np.zeros((steps + 3, lanes), _U)
     used = np.zeros(lanes, np.int64)
     low, width = np.zeros(lanes, _U), np.full(lanes, (1 << 64) - 1, _U)
     every = np.arange(lanes)
-    for row in grid:
+    for column in grid.reshape(lanes, steps).T:
+        row = column.astype(np.int64)
         model.predict()
         start, size = model.interval(row)
         unit = width // model.total.astype(_U)
@@ -175,9 +179,10 @@ def compress(ids: np.ndarray, n_ids: int) -> bytes:
         words[used, every] = low >> _U(32)
         used += 1
         low <<= _U(32)
+    words = words[:used.max()]
     for i in range(len(words) - 1, 0, -1):
         words[i - 1] += words[i] >> _U(32)
-    body = (words.T & _LOW).astype("<u4")[np.arange(len(words)) < used[:, None]]
+    body = (words & _LOW).astype("<u4").T[np.arange(len(words)) < used[:, None]]
     checksum = zlib.crc32(ids.astype("<u4").tobytes())
     header = np.array([MAGIC, len(ids), lanes, n_ids, checksum], "<u4")
     return header.tobytes() + used.astype("<u4").tobytes() + body.tobytes()
@@ -195,7 +200,7 @@ def decompress(block: bytes) -> np.ndarray:
     at = np.cumsum(used) - used
     model = _Model(n_ids, lanes)
     steps = _shape(n)[1]
-    grid = np.empty((steps, lanes), np.int64)
+    grid = np.empty((lanes, steps), np.uint32)
     offset, width = (body[at] << _U(32)) | body[at + 1], np.full(lanes, (1 << 64) - 1, _U)
     at += 2
     for step in range(steps):
@@ -211,8 +216,8 @@ def decompress(block: bytes) -> np.ndarray:
         at[more] += 1
         width[more] <<= _U(32)
         model.learn(ids)
-        grid[step] = ids
-    ids = grid.T.reshape(-1)[:n]
+        grid[:, step] = ids
+    ids = grid.reshape(-1)[:n]
     if zlib.crc32(ids.astype("<u4").tobytes()) != checksum:
         raise ValueError("the block's checksum doesn't match")
     return ids
